@@ -31,17 +31,19 @@ CSV_OPTIONS = {
 FILE_PATH = F.col("_metadata.file_path")
 
 
-def read_trip_csv(spark: SparkSession, path, with_source: bool = False) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path, file_column: Column | None = None,
+                  with_source: bool = False) -> DataFrame:
     """Typed raw trips from headed CSV files under ``path``.
 
     The first line of each file is its header and is dropped; empty lines
     are skipped. Short rows are padded with nulls and extra fields ignored.
-    A missing path is an error. ``with_source`` adds ``source_path``.
+    A missing path is an error. ``with_source`` adds ``file``, the file a
+    row came from (``file_column``, by default the file's path).
     """
     df = spark.read.options(**CSV_OPTIONS).schema(RAW_SCHEMA).csv(path)
     cols = [F.col(c) for c in RAW_COLUMNS]
     if with_source:
-        cols.append(FILE_PATH.alias("source_path"))
+        cols.append((FILE_PATH if file_column is None else file_column).alias("file"))
     return df.select(*cols)
 
 
