@@ -280,3 +280,40 @@ def vendor_kpis(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> Da
 
 def hour_profile(spark: SparkSession, data_dir: str, start_date="2026-01-05", end_date="2026-01-11") -> DataFrame:
     return serving.hour_profile(date_hour_metrics(spark, data_dir), start_date, end_date)
+
+
+# Estimates and models.
+
+def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterline.operators import estimates
+
+    return estimates.approx_distinct(landed_trips(spark, data_dir), "id")
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterline.operators import estimates
+
+    return estimates.approx_quantiles(strict_silver(spark, data_dir), "trip_duration", value_name="duration_sec")
+
+
+def approx_median_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterline.operators import estimates
+
+    return estimates.approx_median_by(strict_silver(spark, data_dir), "pickup_hour", "trip_speed_kmh",
+                                      value_name="median_speed_kmh")
+
+
+def pickup_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterline.operators import clustering
+    from meterline.sources.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    return clustering.pickup_hotspots(strict_silver(spark, data_dir), k=8)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on strict Silver and time every pending request."""
+    from meterline.operators import duration_model
+
+    model = duration_model.fit_duration_model(strict_silver(spark, data_dir))
+    return duration_model.predict_durations(model, read_table(spark, data_dir, TRIP_REQUESTS))

@@ -27,8 +27,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Lineage of a row read from files: the file it came from.
-FILE_PATH = F.col("_metadata.file_path")
+
+
+def file_path() -> Column:
+    """Lineage of a row read from files: the path of the file it came from."""
+    return F.col("_metadata.file_path")
 
 
 def read_trip_csv(spark: SparkSession, path, file_column: Column | None = None,
@@ -43,7 +46,7 @@ def read_trip_csv(spark: SparkSession, path, file_column: Column | None = None,
     df = spark.read.options(**CSV_OPTIONS).schema(RAW_SCHEMA).csv(path)
     cols = [F.col(c) for c in RAW_COLUMNS]
     if with_source:
-        cols.append((FILE_PATH if file_column is None else file_column).alias("file"))
+        cols.append((file_path() if file_column is None else file_column).alias("file"))
     return df.select(*cols)
 
 
@@ -72,7 +75,7 @@ def read_numbered_lines(spark: SparkSession, path, file_column: Column | None =
     and taken straight off the scan. The per-split table has one row per
     split, so Spark broadcasts it when small and sort-merges it otherwise.
     """
-    file_col = FILE_PATH if file_column is None else file_column
+    file_col = file_path() if file_column is None else file_column
     raw = spark.read.text(path).select(
         file_col.alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -18,7 +18,10 @@ from meterline.operators import metrics, rules
 from meterline.schema import LANDING_COLUMNS, MEASURE_COLUMNS, RAW_COLUMNS
 from meterline.sources.csv import CSV_OPTIONS, RAW_SCHEMA
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -143,12 +146,12 @@ def wall_clock_instant(ts: Column) -> Column:
     Event-time watermarks need instants; this conversion is exact and
     independent of the session time zone and its DST shifts.
     """
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH_NTZ, ts))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_ntz(), ts))
 
 
 def instant_wall_clock(ts: Column) -> Column:
     """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("SECOND", F.unix_seconds(ts), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), _epoch_ntz())
 
 
 def hourly_demand_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, schema: StructType,
