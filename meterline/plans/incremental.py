@@ -14,19 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 from meterline.operators import dedup, rules
 from meterline.schema import SILVER_COLUMNS
+from meterline.sources.tables import path_exists
 
 ARRIVAL = "received_at"
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/_commits")
-    except AnalysisException:
-        return None
+    path = f"{root}/_commits"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def last_commit(spark: SparkSession, root: str):
