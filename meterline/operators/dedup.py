@@ -20,9 +20,11 @@ def exact_duplicates_removed(df: DataFrame) -> DataFrame:
 
 
 def _pick(df: DataFrame, key: str, order_cols: list[str], newest: bool) -> DataFrame:
+    # Rows tied on ``order_cols`` are ordered by the whole row, so the pick is
+    # the same on every run however the input is partitioned.
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(*[F.col(c) for c in order_cols])
+    order = F.struct(*[F.col(c) for c in order_cols], row)
     chooser = F.max_by if newest else F.min_by
     picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(chooser(row, order).alias("_row"))
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

@@ -212,9 +212,10 @@ FROM (SELECT {_RAW}, count(*) AS n, min(received_at) AS f, max(received_at) AS l
 GROUP BY id HAVING sum(n) >= 2
 """
 
-LATEST_TRIP_PER_ID_SQL = """
+LATEST_TRIP_PER_ID_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC,
+         {", ".join(f"{c} DESC NULLS LAST" for c in _RAW.split(", "))}) AS rn
   FROM trip_records WHERE id IS NOT NULL)
 WHERE rn = 1
 """

@@ -118,7 +118,8 @@ def served_daily_metrics(spark: SparkSession, served: str) -> DataFrame:
 def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint: str, schema: StructType,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Keep each trip id's first arrival: smallest ``received_at``, then ``source_file``.
+    """Keep each trip id's first arrival: smallest ``received_at``, then ``source_file``
+    (then the whole row, so ties resolve the same way on every run).
 
     The state store holds one row per seen id across batches and restarts.
     The minimum is an aggregate that Spark pre-reduces before the shuffle,
@@ -128,7 +129,7 @@ def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint
     stream = landed_stream(spark, landing, schema, max_files_per_trigger).where(F.col("id").isNotNull())
     others = [c for c in LANDING_COLUMNS if c != "id"]
     first = stream.groupBy("id").agg(
-        F.min_by(F.struct(*others), F.struct("received_at", "source_file")).alias("_first")
+        F.min_by(F.struct(*others), F.struct("received_at", "source_file", F.struct(*others))).alias("_first")
     ).select("id", *[F.col(f"_first.{c}").alias(c) for c in others])
     writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _update_log_sink(served)
