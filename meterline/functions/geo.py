@@ -1,4 +1,9 @@
-"""Distance and speed of a trip."""
+"""Distance and speed of a trip, as Spark SQL expressions.
+
+Builders return SQL text over column names; ``F.expr`` turns the text into
+a Column with a single call, which keeps plan construction cheap when a
+predicate combines many terms.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +13,36 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def haversine_km(lat1, lon1, lat2, lon2) -> Column:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """Great-circle distance in km between two points given in degrees.
 
+    ``2R * asin(sqrt(a))`` with ``a = sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)``.
     The haversine term is not clamped: a null coordinate gives null and a
     term above one gives NaN, both of which the plausibility rule rejects.
     """
-    lat1, lon1, lat2, lon2 = (_col(c) for c in (lat1, lon1, lat2, lon2))
-    dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
-        F.sin(dlon / 2), 2
+    a = (
+        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    return f"(CAST({2 * EARTH_RADIUS_KM!r} AS DOUBLE) * asin(sqrt({a})))"
+
+
+def trip_distance_sql() -> str:
+    return haversine_sql("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
+
+
+def speed_sql(distance: str, duration: str) -> str:
+    """Distance over the reported duration in hours; null unless the duration is positive."""
+    return f"(CASE WHEN {duration} > 0 THEN {distance} / ({duration} / CAST(3600 AS DOUBLE)) END)"
+
+
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    return F.expr(haversine_sql(lat1, lon1, lat2, lon2))
 
 
 def trip_distance_km() -> Column:
-    return haversine_km("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
+    return F.expr(trip_distance_sql())
 
 
-def speed_kmh(distance_km, duration_sec) -> Column:
-    """Distance over the reported duration; null unless the duration is positive."""
-    distance_km, duration_sec = _col(distance_km), _col(duration_sec)
-    return F.when(duration_sec > 0, distance_km / (duration_sec / F.lit(3600.0)))
+def speed_kmh(distance: str, duration: str) -> Column:
+    return F.expr(speed_sql(distance, duration))

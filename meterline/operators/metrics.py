@@ -28,15 +28,18 @@ GOLD_GRAINS = ["daily", "date_hour", "hour_of_day", "vendor"]
 GOLD_KEYS = ["pickup_date", "pickup_hour", "vendor_id"]
 
 
+TRIP_MEASURES_SQL = [
+    "count(1) AS total_trips",
+    "CAST(sum(passenger_count) AS BIGINT) AS total_passengers",
+    "avg(trip_duration) AS avg_trip_duration_sec",
+    "avg(trip_distance_km) AS avg_trip_distance_km",
+    "avg(trip_speed_kmh) AS avg_trip_speed_kmh",
+]
+
+
 def trip_measures() -> list[Column]:
     """Row count, passenger sum and plain means of duration, distance and per-trip speed."""
-    return [
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("passenger_count").cast("bigint").alias("total_passengers"),
-        F.avg("trip_duration").alias("avg_trip_duration_sec"),
-        F.avg("trip_distance_km").alias("avg_trip_distance_km"),
-        F.avg("trip_speed_kmh").alias("avg_trip_speed_kmh"),
-    ]
+    return [F.expr(m) for m in TRIP_MEASURES_SQL]
 
 
 def aggregate_trips(silver: DataFrame, keys: list[str]) -> DataFrame:

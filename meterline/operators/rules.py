@@ -1,22 +1,24 @@
 """Silver cleaning rules.
 
-A rule is a name and a boolean Column that is true for rows that pass.
-One ordered rule list drives the Silver filters, the cleaning funnel, the
-per-rule violation report and the quarantine's reject reason, so the four
-can never disagree. A null operand never passes a rule.
+A rule is a name and a Spark SQL predicate that is true for rows that
+pass. One ordered rule list drives the Silver filters, the cleaning
+funnel, the per-rule violation report and the quarantine's reject
+reason, so the four can never disagree. A null operand never passes.
+
+Rules are SQL text so a conjunction of all of them becomes one Column
+with one call; Catalyst plans it exactly as the equivalent Column tree.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import time_features
-from meterline.functions.geo import speed_kmh, trip_distance_km
-from meterline.schema import COORDINATE_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, require_columns
+from meterline.functions.calendar import time_feature_sql
+from meterline.functions.geo import speed_sql, trip_distance_sql
+from meterline.schema import COORDINATE_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, require_columns
 
 # Bounds of the cleaning rules.
 MAX_PASSENGERS = 8
@@ -28,65 +30,40 @@ MAX_SPEED_KMH = 200.0
 @dataclass(frozen=True)
 class Rule:
     name: str
-    passes: Column
+    sql: str
     # Stage of the funnel the rule belongs to.
     stage: str
 
-
-def _all(cols) -> Column:
-    return reduce(lambda a, b: a & b, cols)
-
-
-def complete() -> Column:
-    """Every required column present and no coordinate NaN."""
-    not_null = [F.col(c).isNotNull() for c in REQUIRED_COLUMNS]
-    not_nan = [~F.isnan(F.col(c)) for c in COORDINATE_COLUMNS]
-    return _all(not_null + not_nan)
-
-
-def positive_vendor() -> Column:
-    return F.col("vendor_id") > 0
+    @property
+    def passes(self) -> Column:
+        return F.expr(self.sql)
 
 
-def passenger_range() -> Column:
-    c = F.col("passenger_count")
-    return (c > 0) & (c <= MAX_PASSENGERS)
+def _and(parts) -> str:
+    return " AND ".join(f"({p})" for p in parts)
 
 
-def duration_range() -> Column:
-    c = F.col("trip_duration")
-    return (c > 0) & (c <= MAX_DURATION_SEC)
+def complete_sql() -> str:
+    """Every required column present and no coordinate NaN."""
+    return _and([f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS] + [f"NOT isnan({c})" for c in COORDINATE_COLUMNS])
 
 
-def coordinate_range() -> Column:
-    return _all(
-        [
-            F.col("pickup_latitude").between(-90.0, 90.0),
-            F.col("dropoff_latitude").between(-90.0, 90.0),
-            F.col("pickup_longitude").between(-180.0, 180.0),
-            F.col("dropoff_longitude").between(-180.0, 180.0),
-        ]
+def plausible_sql(distance: str = "trip_distance_km", speed: str = "trip_speed_kmh") -> str:
+    """Distance in [0, 500] km and speed in [0, 200] km/h; NaN and null fail."""
+    return (
+        f"{distance} BETWEEN CAST(0 AS DOUBLE) AND CAST({MAX_DISTANCE_KM!r} AS DOUBLE) AND "
+        f"{speed} BETWEEN CAST(0 AS DOUBLE) AND CAST({MAX_SPEED_KMH!r} AS DOUBLE)"
     )
 
 
-def chronology() -> Column:
-    return F.col("dropoff_datetime") > F.col("pickup_datetime")
-
-
-def plausible(distance: Column | None = None, speed: Column | None = None) -> Column:
-    """Distance in [0, 500] km and speed in [0, 200] km/h; NaN and null fail.
-
-    Works on Silver columns by default; pass expressions to test raw rows.
-    """
-    d = F.col("trip_distance_km") if distance is None else distance
-    s = F.col("trip_speed_kmh") if speed is None else speed
-    return d.between(0.0, MAX_DISTANCE_KM) & s.between(0.0, MAX_SPEED_KMH)
+def raw_plausible_sql() -> str:
+    """``plausible_sql`` evaluated from the raw columns, for rows without features."""
+    d = trip_distance_sql()
+    return plausible_sql(d, speed_sql(d, "trip_duration"))
 
 
-def raw_plausible() -> Column:
-    """``plausible`` evaluated from the raw columns, for rows without features."""
-    d = trip_distance_km()
-    return plausible(d, speed_kmh(d, "trip_duration"))
+def plausible() -> Column:
+    return F.expr(plausible_sql())
 
 
 def silver_rules(strict: bool = True, on_raw: bool = True) -> list[Rule]:
@@ -96,37 +73,55 @@ def silver_rules(strict: bool = True, on_raw: bool = True) -> list[Rule]:
     plausibility rule over raw columns, so the list applies to rows that do
     not yet carry distance and speed.
     """
-    rules = [Rule("missing_required", complete(), "completeness")]
+    rules = [Rule("missing_required", complete_sql(), "completeness")]
     if strict:
-        rules.append(Rule("nonpositive_vendor", positive_vendor(), "rules"))
+        rules.append(Rule("nonpositive_vendor", "vendor_id > 0", "rules"))
     rules += [
-        Rule("passenger_range", passenger_range(), "rules"),
-        Rule("duration_range", duration_range(), "rules"),
-        Rule("coordinate_range", coordinate_range(), "rules"),
-        Rule("chronology", chronology(), "rules"),
-        Rule("implausible", raw_plausible() if on_raw else plausible(), "plausibility"),
+        Rule("passenger_range", f"passenger_count > 0 AND passenger_count <= {MAX_PASSENGERS}", "rules"),
+        Rule("duration_range", f"trip_duration > 0 AND trip_duration <= {MAX_DURATION_SEC}", "rules"),
+        Rule(
+            "coordinate_range",
+            _and(
+                [
+                    "pickup_latitude BETWEEN -90.0D AND 90.0D",
+                    "dropoff_latitude BETWEEN -90.0D AND 90.0D",
+                    "pickup_longitude BETWEEN -180.0D AND 180.0D",
+                    "dropoff_longitude BETWEEN -180.0D AND 180.0D",
+                ]
+            ),
+            "rules",
+        ),
+        Rule("chronology", "dropoff_datetime > pickup_datetime", "rules"),
+        Rule("implausible", raw_plausible_sql() if on_raw else plausible_sql(), "plausibility"),
     ]
     return rules
 
 
+def passing_sql(rules: list[Rule]) -> str:
+    """True when a row passes every rule (a null result counts as failing)."""
+    return _and([f"coalesce({r.sql}, false)" for r in rules])
+
+
 def passes_all(rules: list[Rule]) -> Column:
-    return _all([F.coalesce(r.passes, F.lit(False)) for r in rules])
+    return F.expr(passing_sql(rules))
 
 
-def first_failed_rule(rules: list[Rule]) -> Column:
+def first_failed_rule_sql(rules: list[Rule]) -> str:
     """Name of the first rule a row breaks, or null when it passes them all."""
-    expr = None
-    for r in rules:
-        broken = ~F.coalesce(r.passes, F.lit(False))
-        expr = F.when(broken, F.lit(r.name)) if expr is None else expr.when(broken, F.lit(r.name))
-    return expr
+    branches = " ".join(f"WHEN NOT coalesce({r.sql}, false) THEN '{r.name}'" for r in rules)
+    return f"CASE {branches} END"
 
 
-def add_trip_features(df: DataFrame) -> DataFrame:
-    """Distance, speed and pickup calendar fields."""
-    return df.withColumn("trip_distance_km", trip_distance_km()).withColumns(
-        {"trip_speed_kmh": speed_kmh("trip_distance_km", "trip_duration"), **time_features()}
-    )
+def first_failed_rule(rules: list[Rule]) -> Column:
+    return F.expr(first_failed_rule_sql(rules))
+
+
+def add_trip_features(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw columns plus distance, speed and pickup calendar fields (and any ``keep`` columns)."""
+    with_distance = df.selectExpr(*RAW_COLUMNS, *keep, f"{trip_distance_sql()} AS trip_distance_km")
+    derived = [f"{speed_sql('trip_distance_km', 'trip_duration')} AS trip_speed_kmh"]
+    derived += [f"{sql} AS {name}" for name, sql in time_feature_sql().items()]
+    return with_distance.selectExpr(*RAW_COLUMNS, "trip_distance_km", *derived, *keep)
 
 
 def clean_trips(df: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -141,8 +136,13 @@ def clean_trips(df: DataFrame, strict: bool = True, keep: tuple[str, ...] = ())
     rules = silver_rules(strict=strict, on_raw=False)
     early = [r for r in rules if r.stage != "plausibility"]
     late = [r for r in rules if r.stage == "plausibility"]
-    kept = df.where(passes_all(early))
-    return add_trip_features(kept).where(passes_all(late)).select(*SILVER_COLUMNS, *keep)
+    kept = df.where(passing_sql(early))
+    return add_trip_features(kept, keep).where(passing_sql(late)).select(*SILVER_COLUMNS, *keep)
+
+
+def _stack(pairs: list[tuple[str, str]], names: tuple[str, str]) -> str:
+    body = ", ".join(f"'{label}', {expr}" for label, expr in pairs)
+    return f"stack({len(pairs)}, {body}) AS ({names[0]}, {names[1]})"
 
 
 def rule_violation_counts(df: DataFrame, strict: bool = True) -> DataFrame:
@@ -151,19 +151,10 @@ def rule_violation_counts(df: DataFrame, strict: bool = True) -> DataFrame:
     Output: ``rule``, ``violations``.
     """
     rules = silver_rules(strict=strict)
-    counts = df.agg(
-        *[F.count_if(~F.coalesce(r.passes, F.lit(False))).alias(r.name) for r in rules]
-    )
-    return counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(r.name).alias("rule"), F.col(r.name).cast("bigint").alias("violations"))
-                    for r in rules
-                ]
-            )
-        )
+    counts = df.selectExpr(
+        *[f"CAST(count_if(NOT coalesce({r.sql}, false)) AS BIGINT) AS {r.name}" for r in rules]
     )
+    return counts.selectExpr(_stack([(r.name, r.name) for r in rules], ("rule", "violations")))
 
 
 def cleaning_funnel(df: DataFrame, strict: bool = True) -> DataFrame:
@@ -173,23 +164,23 @@ def cleaning_funnel(df: DataFrame, strict: bool = True) -> DataFrame:
     ``silver_rows``, ``removed_rows``.
     """
     rules = silver_rules(strict=strict)
-    completeness = passes_all([r for r in rules if r.stage == "completeness"])
-    valid = passes_all([r for r in rules if r.stage != "plausibility"])
-    silver = passes_all(rules)
-    out = df.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(completeness).cast("bigint").alias("after_completeness"),
-        F.count_if(valid).cast("bigint").alias("after_rules"),
-        F.count_if(silver).cast("bigint").alias("silver_rows"),
+    completeness = passing_sql([r for r in rules if r.stage == "completeness"])
+    valid = passing_sql([r for r in rules if r.stage != "plausibility"])
+    silver = passing_sql(rules)
+    out = df.selectExpr(
+        "count(1) AS bronze_rows",
+        f"CAST(count_if({completeness}) AS BIGINT) AS after_completeness",
+        f"CAST(count_if({valid}) AS BIGINT) AS after_rules",
+        f"CAST(count_if({silver}) AS BIGINT) AS silver_rows",
     )
-    return out.withColumn("removed_rows", F.col("bronze_rows") - F.col("silver_rows"))
+    return out.selectExpr("*", "bronze_rows - silver_rows AS removed_rows")
 
 
 def reject_reasons(df: DataFrame, strict: bool = True) -> DataFrame:
     """Rows strict Silver rejects, unchanged, with ``reject_reason`` = first broken rule."""
     rules = silver_rules(strict=strict)
-    return df.withColumn("reject_reason", first_failed_rule(rules)).where(
-        F.col("reject_reason").isNotNull()
+    return df.selectExpr("*", f"{first_failed_rule_sql(rules)} AS reject_reason").where(
+        "reject_reason IS NOT NULL"
     )
 
 
@@ -199,17 +190,11 @@ def reject_share(df: DataFrame, max_reject_share: float, strict: bool = True) ->
     Output: ``input_rows``, ``rejected_rows``, ``reject_share``,
     ``max_reject_share``, ``passed``.
     """
-    silver = passes_all(silver_rules(strict=strict))
-    out = df.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(~silver).cast("bigint").alias("rejected_rows"),
-    )
-    share = F.when(F.col("input_rows") > 0, F.col("rejected_rows") / F.col("input_rows")).otherwise(
-        F.lit(0.0)
+    silver = passing_sql(silver_rules(strict=strict))
+    limit = f"CAST({float(max_reject_share)!r} AS DOUBLE)"
+    counts = df.selectExpr("count(1) AS input_rows", f"CAST(count_if(NOT ({silver})) AS BIGINT) AS rejected_rows")
+    share = "CASE WHEN input_rows > 0 THEN CAST(rejected_rows AS DOUBLE) / input_rows ELSE CAST(0 AS DOUBLE) END"
+    return counts.selectExpr(
+        "input_rows", "rejected_rows", f"{share} AS reject_share", f"{limit} AS max_reject_share",
+        f"{share} <= {limit} AS passed",
     )
-    return out.select(
-        "input_rows",
-        "rejected_rows",
-        share.cast("double").alias("reject_share"),
-        F.lit(float(max_reject_share)).alias("max_reject_share"),
-    ).withColumn("passed", F.col("reject_share") <= F.col("max_reject_share"))

@@ -62,6 +62,10 @@ def write_silver(bronze: DataFrame, path: str, strict: bool = True,
         rules.passes_all([r for r in stage_rules if r.stage == "plausibility"])
     ).select(*SILVER_COLUMNS)
     df, observations["silver_rows"] = _observed(df, "silver_rows")
+    if partition_by:
+        # Rebalance lets adaptive execution split a hot date across tasks and
+        # merge small ones, so each stored partition gets a few right-sized files.
+        df = df.hint("rebalance", *partition_by)
     overwrite_layer(df, path, partition_by)
     counts = {k: o.get["rows"] for k, o in observations.items()}
     counts["removed_rows"] = counts["bronze_rows"] - counts["silver_rows"]
