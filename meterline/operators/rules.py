@@ -98,8 +98,12 @@ def silver_rules(strict: bool = True, on_raw: bool = True) -> list[Rule]:
 
 
 def passing_sql(rules: list[Rule]) -> str:
-    """True when a row passes every rule (a null result counts as failing)."""
-    return _and([f"coalesce({r.sql}, false)" for r in rules])
+    """True when a row passes every rule; null (an unknown) when an operand is missing.
+
+    Filters and ``count_if`` keep only true rows, so a null result fails the
+    row, and the plain conjunction stays pushable into the Parquet scan.
+    """
+    return _and([r.sql for r in rules])
 
 
 def passes_all(rules: list[Rule]) -> Column:
@@ -192,7 +196,9 @@ def reject_share(df: DataFrame, max_reject_share: float, strict: bool = True) ->
     """
     silver = passing_sql(silver_rules(strict=strict))
     limit = f"CAST({float(max_reject_share)!r} AS DOUBLE)"
-    counts = df.selectExpr("count(1) AS input_rows", f"CAST(count_if(NOT ({silver})) AS BIGINT) AS rejected_rows")
+    counts = df.selectExpr(
+        "count(1) AS input_rows", f"CAST(count_if(NOT coalesce({silver}, false)) AS BIGINT) AS rejected_rows"
+    )
     share = "CASE WHEN input_rows > 0 THEN CAST(rejected_rows AS DOUBLE) / input_rows ELSE CAST(0 AS DOUBLE) END"
     return counts.selectExpr(
         "input_rows", "rejected_rows", f"{share} AS reject_share", f"{limit} AS max_reject_share",

@@ -22,9 +22,12 @@ COMPLETE_SQL = " AND ".join(
 )
 VALID_SQL = (
     "passenger_count > 0 AND passenger_count <= 8 AND trip_duration > 0 AND trip_duration <= 86400 "
-    "AND pickup_latitude BETWEEN -90 AND 90 AND dropoff_latitude BETWEEN -90 AND 90 "
-    "AND pickup_longitude BETWEEN -180 AND 180 AND dropoff_longitude BETWEEN -180 AND 180 "
-    "AND dropoff_datetime > pickup_datetime"
+    "AND " + " AND ".join(
+        f"NOT isnan({c}) AND {c} BETWEEN {lo} AND {hi}"
+        for c, lo, hi in (("pickup_latitude", -90, 90), ("dropoff_latitude", -90, 90),
+                          ("pickup_longitude", -180, 180), ("dropoff_longitude", -180, 180))
+    )
+    + " AND dropoff_datetime > pickup_datetime"
 )
 DISTANCE_SQL = (
     "12742e0 * asin(sqrt(pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2) "
@@ -344,3 +347,37 @@ SELECT 'trip_requests', coalesce(bool_or(id IS NULL OR vendor_id IS NULL OR pick
        OR passenger_count IS NULL OR pickup_longitude IS NULL OR pickup_latitude IS NULL OR dropoff_longitude IS NULL
        OR dropoff_latitude IS NULL OR store_and_fwd_flag IS NULL), FALSE) FROM trip_requests
 """
+
+
+DROP_INCOMPLETE_SQL = f"SELECT {_RAW} FROM trip_records WHERE {COMPLETE_SQL}"
+
+BUSINESS_RULES_SQL = f"SELECT {_RAW} FROM trip_records WHERE vendor_id > 0 AND {VALID_SQL}"
+
+MEASURE_RANGES_SQL = f"""
+SELECT {_RAW} FROM trip_records
+WHERE passenger_count > 0 AND passenger_count <= 8 AND trip_duration > 0 AND trip_duration <= 86400
+"""
+
+COORDINATE_RANGES_SQL = f"""
+SELECT {_RAW} FROM trip_records
+WHERE NOT isnan(pickup_latitude) AND pickup_latitude BETWEEN -90 AND 90
+  AND NOT isnan(dropoff_latitude) AND dropoff_latitude BETWEEN -90 AND 90
+  AND NOT isnan(pickup_longitude) AND pickup_longitude BETWEEN -180 AND 180
+  AND NOT isnan(dropoff_longitude) AND dropoff_longitude BETWEEN -180 AND 180
+"""
+
+CHRONOLOGY_SQL = f"SELECT {_RAW} FROM trip_records WHERE dropoff_datetime > pickup_datetime"
+
+TRIP_FEATURES_SQL = f"""
+SELECT {_RAW}, {DISTANCE_SQL} AS trip_distance_km,
+       CASE WHEN trip_duration > 0 THEN ({DISTANCE_SQL}) / (trip_duration / 3600e0) END AS trip_speed_kmh,
+       CAST(pickup_datetime AS DATE) AS pickup_date, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS pickup_day_of_week,
+       CAST(month(pickup_datetime) AS INTEGER) AS pickup_month
+FROM trip_records
+"""
+
+PLAUSIBLE_TRIPS_SQL = f"""
+SELECT * FROM ({TRIP_FEATURES_SQL})
+WHERE trip_distance_km BETWEEN 0 AND 500 AND trip_speed_kmh BETWEEN 0 AND 200
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import checks, dedup, metrics, profiling, rules, serving
 from meterline.plans import layers
-from meterline.schema import LANDING_COLUMNS, RAW_COLUMNS
+from meterline.schema import LANDING_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from meterline.sources.tables import TRIP_LINES, TRIP_RECORDS, TRIP_REQUESTS, read_layer, read_table
 from meterline.sources.workspace import new_output_dir
 
@@ -317,3 +317,50 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = duration_model.fit_duration_model(strict_silver(spark, data_dir))
     return duration_model.predict_durations(model, read_table(spark, data_dir, TRIP_REQUESTS))
+
+
+# Single cleaning steps over the landed rows, each on its own.
+
+def _raw(spark, data_dir):
+    return landed_trips(spark, data_dir).select(*RAW_COLUMNS)
+
+
+def _rule(name, strict=True):
+    return [r for r in rules.silver_rules(strict=strict) if r.name == name]
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with every required column present and no NaN coordinate."""
+    return _raw(spark, data_dir).where(rules.passing_sql(_rule("missing_required")))
+
+
+def business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows passing the vendor, passenger, duration, coordinate and chronology rules."""
+    chosen = [r for r in rules.silver_rules(strict=True) if r.stage == "rules"]
+    return _raw(spark, data_dir).where(rules.passing_sql(chosen))
+
+
+def measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with passengers in (0, 8] and duration in (0, 86400] seconds."""
+    return _raw(spark, data_dir).where(rules.passing_sql(_rule("passenger_range") + _rule("duration_range")))
+
+
+def coordinate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose latitudes and longitudes are within their ranges."""
+    return _raw(spark, data_dir).where(rules.passing_sql(_rule("coordinate_range")))
+
+
+def chronology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose dropoff comes strictly after pickup."""
+    return _raw(spark, data_dir).where(rules.passing_sql(_rule("chronology")))
+
+
+def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row in the 17-column Silver layout: raw fields plus distance,
+    speed and calendar fields, unfiltered."""
+    return rules.add_trip_features(_raw(spark, data_dir)).select(*SILVER_COLUMNS)
+
+
+def plausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with features whose distance and speed are plausible, no other rule applied."""
+    return trip_features(spark, data_dir).where(rules.plausible_sql())

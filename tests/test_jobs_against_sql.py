@@ -52,6 +52,13 @@ CASES = [
     ("exact_duplicate_removal", sql.EXACT_DUPLICATE_REMOVAL_SQL, False),
     ("duplicate_id_report", sql.DUPLICATE_ID_REPORT_SQL, False),
     ("duration_clock_disagreement", sql.DURATION_CLOCK_DISAGREEMENT_SQL, False),
+    ("drop_incomplete", sql.DROP_INCOMPLETE_SQL, False),
+    ("business_rules", sql.BUSINESS_RULES_SQL, False),
+    ("measure_ranges", sql.MEASURE_RANGES_SQL, False),
+    ("coordinate_ranges", sql.COORDINATE_RANGES_SQL, False),
+    ("chronology", sql.CHRONOLOGY_SQL, False),
+    ("trip_features", sql.TRIP_FEATURES_SQL, False),
+    ("plausible_trips", sql.PLAUSIBLE_TRIPS_SQL, False),
 ]
 
 
