@@ -113,8 +113,8 @@ class FlowResult:
     bronze: LayerRun
     silver: LayerRun
     gold: dict[str, str]
-    bronze_profile: DataFrame
-    silver_profile: DataFrame
+    bronze_profile: list
+    silver_profile: list
     report_path: str
     passed: bool
 
@@ -140,9 +140,11 @@ def run_flow(spark: SparkSession, csv_path, out_root: str, raise_on_failure: boo
     overwrite_layer(report.coalesce(1), report_path)
     stored = read_layer(spark, report_path)
     passed = checks.verdict(stored)
+    # The profiles are a few rows each (one per column); collecting them records
+    # the layer shapes with the run.
     result = FlowResult(
         bronze, silver, gold,
-        profiling.layer_profile(bronze_df), profiling.layer_profile(silver_df),
+        profiling.layer_profile(bronze_df).collect(), profiling.layer_profile(silver_df).collect(),
         report_path, passed,
     )
     if raise_on_failure and not passed:
