@@ -21,6 +21,7 @@ GRAINS: dict[str, list[str]] = {
     "vendor_day": ["vendor_id", "pickup_date"],
     "weekday_hour": ["pickup_day_of_week", "pickup_hour"],
     "monthly": ["pickup_month"],
+    "vendor_hour": ["vendor_id", "pickup_hour"],
 }
 
 # The Gold tables stored by the batch flow, and the keys of their union.

@@ -74,6 +74,7 @@ VENDOR_METRICS_SQL = _measures_over("vendor_id")
 VENDOR_DAY_METRICS_SQL = _measures_over("vendor_id, pickup_date")
 WEEKDAY_HOUR_METRICS_SQL = _measures_over("pickup_day_of_week, pickup_hour")
 MONTHLY_METRICS_SQL = _measures_over("pickup_month")
+VENDOR_HOUR_METRICS_SQL = _measures_over("vendor_id, pickup_hour")
 ORDERED_DAILY_METRICS_SQL = DAILY_METRICS_SQL + " ORDER BY pickup_date"
 
 GOLD_TABLES_SQL = f"""

@@ -60,6 +60,11 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grain(spark, data_dir, "monthly")
 
 
+def vendor_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures per vendor and hour of day: each fleet's daily demand profile."""
+    return _grain(spark, data_dir, "vendor_hour")
+
+
 def ordered_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ordered(daily_metrics(spark, data_dir), ["pickup_date"])
 
@@ -116,10 +121,16 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows with their first broken rule, stored beside Silver."""
+    """Rejected rows with their first broken rule, stored beside Silver.
+
+    Rows per reject reason are logged from the stored table.
+    """
     out = new_output_dir(spark, "quarantine")
     layers.overwrite_layer(rules.reject_reasons(landed_trips(spark, data_dir)), out)
-    return read_layer(spark, out)
+    stored = read_layer(spark, out)
+    per_reason = {r["reject_reason"]: r["count"] for r in stored.groupBy("reject_reason").count().collect()}
+    layers.log.info("quarantine at %s: %s", out, per_reason)
+    return stored
 
 
 def quality_threshold_gate(spark: SparkSession, data_dir: str, max_reject_share: float = 0.10) -> DataFrame:

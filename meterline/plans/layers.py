@@ -7,6 +7,7 @@ last stored layer rather than from the raw files.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,6 +20,9 @@ from meterline.sources.csv import read_trip_csv
 from meterline.sources.tables import overwrite_layer, read_layer
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class LayerRun:
     """Where a layer was written and the row counts observed while writing it."""
@@ -36,7 +40,9 @@ def write_bronze(raw: DataFrame, path: str) -> LayerRun:
     """Store raw trips unfiltered with the eleven raw columns, replacing the previous Bronze."""
     df, obs = _observed(raw.select(*RAW_COLUMNS), "bronze")
     overwrite_layer(df, path)
-    return LayerRun(path, {"bronze_rows": obs.get["rows"]})
+    run = LayerRun(path, {"bronze_rows": obs.get["rows"]})
+    log.info("Bronze at %s: %d rows", path, run.counts["bronze_rows"])
+    return run
 
 
 def ingest_csv(spark: SparkSession, csv_path, bronze_path: str) -> LayerRun:
@@ -69,6 +75,7 @@ def write_silver(bronze: DataFrame, path: str, strict: bool = True,
     overwrite_layer(df, path, partition_by)
     counts = {k: o.get["rows"] for k, o in observations.items()}
     counts["removed_rows"] = counts["bronze_rows"] - counts["silver_rows"]
+    log.info("Silver at %s: %s", path, counts)
     return LayerRun(path, counts)
 
 
@@ -123,15 +130,36 @@ class VerificationFailed(RuntimeError):
     pass
 
 
-def run_flow(spark: SparkSession, csv_path, out_root: str, raise_on_failure: bool = True) -> FlowResult:
+class QualityGateFailed(RuntimeError):
+    pass
+
+
+def check_reject_share(silver: LayerRun, max_reject_share: float) -> float:
+    """Stop the run when Silver rejected more than ``max_reject_share`` of its input.
+
+    Uses the counts observed while Silver was written, so it costs no job.
+    """
+    total = silver.counts["bronze_rows"]
+    share = silver.counts["removed_rows"] / total if total else 0.0
+    if share > max_reject_share:
+        raise QualityGateFailed(f"rejected share {share:.4f} exceeds {max_reject_share}")
+    return share
+
+
+def run_flow(spark: SparkSession, csv_path, out_root: str, raise_on_failure: bool = True,
+             max_reject_share: float | None = None) -> FlowResult:
     """CSV exports to Bronze, strict Silver and Gold, then Gold verification.
 
-    Each stage reads the layer the previous one stored. The verification
-    report is written before the run fails on any failed check.
+    Each stage reads the layer the previous one stored. With
+    ``max_reject_share`` the run stops before Gold when Silver rejected a
+    larger share of Bronze. The verification report is written before the
+    run fails on any failed check.
     """
     bronze = ingest_csv(spark, csv_path, f"{out_root}/bronze")
     bronze_df = read_layer(spark, bronze.path)
     silver = write_silver(bronze_df, f"{out_root}/silver")
+    if max_reject_share is not None:
+        check_reject_share(silver, max_reject_share)
     silver_df = read_layer(spark, silver.path)
     gold = write_gold(silver_df, f"{out_root}/gold", ["daily", "date_hour", "vendor"])
     g = read_gold(spark, gold)

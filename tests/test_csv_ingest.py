@@ -92,3 +92,30 @@ def test_missing_folder_is_an_error(spark, scratch):
 
     with pytest.raises(Exception):
         ingest.bronze_ingest(spark, os.path.join(scratch, "absent"), os.path.join(scratch, "bronze"))
+
+
+def test_flow_from_files_verifies_gold(spark, scratch):
+    from meterline.plans import layers
+
+    folder = _exports(scratch)
+    result = layers.run_flow(spark, folder, os.path.join(scratch, "flow"))
+    assert result.passed
+    assert result.bronze.counts["bronze_rows"] == 8
+    # Complete and valid: id1, id4 (its extra field is ignored) and idy.
+    assert result.silver.counts == dict(bronze_rows=8, after_completeness=3, after_rules=3, silver_rows=3,
+                                        removed_rows=5)
+    assert [r.column_name for r in result.silver_profile][-1] == "pickup_month"
+
+
+def test_quality_gate_stops_before_gold(spark, scratch):
+    import pytest
+
+    from meterline.plans import layers
+    from meterline.sources.tables import path_exists
+
+    folder = _exports(scratch)
+    out = os.path.join(scratch, "gated")
+    with pytest.raises(layers.QualityGateFailed):
+        layers.run_flow(spark, folder, out, max_reject_share=0.10)
+    assert path_exists(spark, os.path.join(out, "silver"))
+    assert not path_exists(spark, os.path.join(out, "gold"))

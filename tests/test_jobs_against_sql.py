@@ -15,6 +15,7 @@ CASES = [
     ("vendor_day_metrics", sql.VENDOR_DAY_METRICS_SQL, False),
     ("weekday_hour_metrics", sql.WEEKDAY_HOUR_METRICS_SQL, False),
     ("monthly_metrics", sql.MONTHLY_METRICS_SQL, False),
+    ("vendor_hour_metrics", sql.VENDOR_HOUR_METRICS_SQL, False),
     ("ordered_metrics", sql.ORDERED_DAILY_METRICS_SQL, True),
     ("cleaning_funnel", sql.CLEANING_FUNNEL_SQL, False),
     ("reconcile_totals", sql.RECONCILE_TOTALS_SQL, False),
