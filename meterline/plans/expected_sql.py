@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``meterline.plans.jobs``.
+"""Expected results of the jobs in ``meterline.plans.jobs``, as SQL.
 
 Plain SQL (DuckDB dialect) over the raw tables registered as views under
 their table names. Each statement restates what one job returns, written

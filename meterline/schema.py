@@ -1,4 +1,4 @@
-"""Column contracts of the trip layers."""
+"""Column layouts of the trip layers."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ RAW_SCHEMA = T.StructType(
 # Landing metadata carried by landed trip rows next to the raw fields.
 LANDING_COLUMNS = RAW_COLUMNS + ["source_file", "received_at"]
 
-# Columns Silver needs, in contract order (the flag is optional).
+# Columns Silver needs, in the order reports list them (the flag is optional).
 REQUIRED_COLUMNS = [
     "id",
     "vendor_id",
@@ -82,7 +82,7 @@ AVERAGE_COLUMNS = MEASURE_COLUMNS[2:]
 
 
 def missing_required_columns(columns, required=REQUIRED_COLUMNS) -> list[str]:
-    """Required names absent from ``columns``, in contract order, case-sensitively."""
+    """Required names absent from ``columns``, in required order, case-sensitively."""
     present = set(columns)
     return [c for c in required if c not in present]
 

@@ -1,4 +1,4 @@
-"""Every job over the data folder against its reference SQL, run by DuckDB."""
+"""Every job over the data folder against its expected-result SQL, run by DuckDB."""
 
 import pytest
 
