@@ -37,3 +37,18 @@ def test_measure_reads_prune_columns(spark, data_dir):
     plan = _plan(jobs.vendor_metrics(spark, data_dir))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "store_and_fwd_flag" not in scan and "source_file" not in scan
+
+
+def test_keyed_reductions_aggregate_before_the_shuffle(spark, data_dir):
+    from meterline.operators import dedup, profiling
+
+    landed = jobs.landed_trips(spark, data_dir)
+    for df, partial in [
+        (dedup.latest_per_key(landed), "partial_max_by"),
+        (dedup.earliest_per_key(landed), "partial_min_by"),
+        (profiling.key_uniqueness(landed), "partial_count"),
+        (dedup.duplicate_id_report(landed), "partial_count"),
+    ]:
+        plan = _plan(df)
+        assert partial in plan
+        assert "collect_list" not in plan and "collect_set" not in plan
