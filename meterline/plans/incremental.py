@@ -16,23 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from meterline.operators import dedup, rules
 from meterline.schema import SILVER_COLUMNS
-from meterline.sources.tables import path_exists
+from meterline.sources.tables import list_folder
 
 ARRIVAL = "received_at"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/_commits"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+COMMIT_SCHEMA = "run int, upper timestamp, rows long"
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[int]:
+    """Committed run numbers, from the commit log's folder names (no Spark job)."""
+    names = list_folder(spark, f"{root}/_commits")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
 
 
 def last_commit(spark: SparkSession, root: str):
     """``(run, upper_bound)`` of the last committed run, or ``(0, None)``."""
-    log = _commits(spark, root)
-    if log is None:
+    runs = committed_runs(spark, root)
+    if not runs:
         return 0, None
-    row = log.orderBy(F.col("run").desc()).select("run", "upper").first()
-    return (0, None) if row is None else (row["run"], row["upper"])
+    row = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits/run={runs[-1]}").first()
+    return runs[-1], row["upper"]
 
 
 def _commit(spark: SparkSession, root: str, run: int, upper, rows: int) -> None:
@@ -75,7 +79,8 @@ def run_silver_increment(spark: SparkSession, landed: DataFrame, root: str, uppe
 
 def read_committed(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """The stored table as of the last commit; uncommitted run folders are ignored."""
-    run, _ = last_commit(spark, root)
+    runs = committed_runs(spark, root)
+    run = runs[-1] if runs else 0
     data = spark.read.parquet(f"{root}/data").where(F.col("run") <= run).drop("run")
     return data if columns is None else data.select(*columns)
 
@@ -103,7 +108,8 @@ def merge_increment(spark: SparkSession, batch: DataFrame, root: str, key: str =
     and written whole; readers keep reading the previous version until the
     commit log names the new one.
     """
-    run, _ = last_commit(spark, root)
+    runs = committed_runs(spark, root)
+    run = runs[-1] if runs else 0
     current = spark.read.parquet(f"{root}/data/run={run}") if run else None
     merged = dedup.merge_latest(current, batch, key)
     path = f"{root}/data/run={run + 1}"
@@ -118,7 +124,8 @@ def upsert_by_arrival_day(spark: SparkSession, landed: DataFrame, root: str, run
     for upper in split_points(landed, runs):
         merge_increment(spark, arrivals_after(landed, lower, upper), root)
         lower = upper
-    run, _ = last_commit(spark, root)
+    runs = committed_runs(spark, root)
+    run = runs[-1] if runs else 0
     if run == 0:
         return dedup.latest_per_key(landed)
     return spark.read.parquet(f"{root}/data/run={run}")
