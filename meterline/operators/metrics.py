@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.schema import MEASURE_COLUMNS
 
@@ -86,3 +87,20 @@ def gold_grain_sets(silver: DataFrame, grains: list[str] = GOLD_GRAINS) -> DataF
 def split_grain(combined: DataFrame, grain: str) -> DataFrame:
     """One grain's rows and columns from ``gold_grain_sets`` output."""
     return combined.where(F.col("grain") == grain).select(*GRAINS[grain], *MEASURE_COLUMNS)
+
+
+_KEY_TYPES = {
+    "pickup_date": T.DateType(),
+    "pickup_hour": T.IntegerType(),
+    "vendor_id": T.IntegerType(),
+    "pickup_day_of_week": T.IntegerType(),
+    "pickup_month": T.IntegerType(),
+}
+_MEASURE_TYPES = [T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType(), T.DoubleType()]
+
+
+def grain_schema(grain: str) -> T.StructType:
+    """Schema of a stored Gold table: the grain's keys, then the five measures."""
+    fields = [T.StructField(k, _KEY_TYPES[k]) for k in GRAINS[grain]]
+    fields += [T.StructField(m, t) for m, t in zip(MEASURE_COLUMNS, _MEASURE_TYPES)]
+    return T.StructType(fields)

@@ -382,3 +382,5 @@ PLAUSIBLE_TRIPS_SQL = f"""
 SELECT * FROM ({TRIP_FEATURES_SQL})
 WHERE trip_distance_km BETWEEN 0 AND 500 AND trip_speed_kmh BETWEEN 0 AND 200
 """
+
+BRONZE_SNAPSHOT_SQL = f"SELECT {_RAW} FROM trip_records"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import checks, dedup, metrics, profiling, rules, serving
 from meterline.plans import layers
-from meterline.schema import LANDING_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from meterline.schema import LANDING_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from meterline.sources.tables import TRIP_LINES, TRIP_RECORDS, TRIP_REQUESTS, read_layer, read_table
 from meterline.sources.workspace import new_output_dir
 
@@ -74,19 +74,19 @@ def ordered_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "bronze")
     run = layers.write_bronze(landed_trips(spark, data_dir), out)
-    return read_layer(spark, run.path)
+    return read_layer(spark, run.path, RAW_SCHEMA)
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "silver")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=True)
-    return read_layer(spark, run.path)
+    return read_layer(spark, run.path, SILVER_SCHEMA)
 
 
 def silver_trips_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "silver-lenient")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=False)
-    return read_layer(spark, run.path)
+    return read_layer(spark, run.path, SILVER_SCHEMA)
 
 
 def silver_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

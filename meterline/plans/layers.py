@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import checks, metrics, profiling, rules
-from meterline.schema import RAW_COLUMNS, SILVER_COLUMNS, require_columns
+from meterline.schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, require_columns
 from meterline.sources.csv import read_trip_csv
 from meterline.sources.tables import overwrite_layer, read_layer
 
@@ -94,14 +94,14 @@ def write_gold(silver: DataFrame, root: str, grains=metrics.GOLD_GRAINS) -> dict
 
 
 def read_gold(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {g: read_layer(spark, p) for g, p in paths.items()}
+    return {g: read_layer(spark, p, metrics.grain_schema(g)) for g, p in paths.items()}
 
 
 def gold_union(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Stored Gold tables as one frame: ``grain``, every key (null where unused), measures."""
     parts = []
     for g, p in paths.items():
-        df = read_layer(spark, p)
+        df = read_layer(spark, p, metrics.grain_schema(g))
         keys = {k: (F.col(k) if k in df.columns else F.lit(None)) for k in metrics.GOLD_KEYS}
         parts.append(
             df.select(
@@ -156,11 +156,11 @@ def run_flow(spark: SparkSession, csv_path, out_root: str, raise_on_failure: boo
     run fails on any failed check.
     """
     bronze = ingest_csv(spark, csv_path, f"{out_root}/bronze")
-    bronze_df = read_layer(spark, bronze.path)
+    bronze_df = read_layer(spark, bronze.path, RAW_SCHEMA)
     silver = write_silver(bronze_df, f"{out_root}/silver")
     if max_reject_share is not None:
         check_reject_share(silver, max_reject_share)
-    silver_df = read_layer(spark, silver.path)
+    silver_df = read_layer(spark, silver.path, SILVER_SCHEMA)
     gold = write_gold(silver_df, f"{out_root}/gold", ["daily", "date_hour", "vendor"])
     g = read_gold(spark, gold)
     report = checks.verify_gold(silver_df, g["daily"], g["date_hour"], g["vendor"])

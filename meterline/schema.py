@@ -70,6 +70,18 @@ DERIVED_COLUMNS = [
 
 SILVER_COLUMNS = RAW_COLUMNS + DERIVED_COLUMNS
 
+SILVER_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields
+    + [
+        T.StructField("trip_distance_km", T.DoubleType()),
+        T.StructField("trip_speed_kmh", T.DoubleType()),
+        T.StructField("pickup_date", T.DateType()),
+        T.StructField("pickup_hour", T.IntegerType()),
+        T.StructField("pickup_day_of_week", T.IntegerType()),
+        T.StructField("pickup_month", T.IntegerType()),
+    ]
+)
+
 MEASURE_COLUMNS = [
     "total_trips",
     "total_passengers",

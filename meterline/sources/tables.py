@@ -36,9 +36,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """A stored layer. A missing layer is an error."""
-    return spark.read.parquet(path)
+def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A stored layer. A missing layer is an error.
+
+    Passing the layer's known ``schema`` skips reading Parquet footers to infer it.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def overwrite_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -19,6 +19,7 @@ CASES = [
     ("ordered_metrics", sql.ORDERED_DAILY_METRICS_SQL, True),
     ("cleaning_funnel", sql.CLEANING_FUNNEL_SQL, False),
     ("reconcile_totals", sql.RECONCILE_TOTALS_SQL, False),
+    ("bronze_snapshot", sql.BRONZE_SNAPSHOT_SQL, False),
     ("silver_trips", sql.STRICT_SILVER_SQL, False),
     ("silver_trips_lenient", sql.LENIENT_SILVER_SQL, False),
     ("gold_tables", sql.GOLD_TABLES_SQL, False),
