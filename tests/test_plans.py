@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from meterline.operators import metrics, rules, serving
+from meterline.operators import metrics, serving
 from meterline.plans import jobs, layers
 
 
