@@ -65,3 +65,26 @@ def test_wall_clock_instants_round_trip(spark):
                                "t timestamp_ntz")
     out = df.select(streaming.instant_wall_clock(streaming.wall_clock_instant(F.col("t"))).alias("u"))
     assert [r.u for r in out.collect()] == [r.t for r in df.collect()]
+
+
+def test_watermark_closes_hours_and_drops_later_arrivals(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
+
+    def at(i, day, hour):
+        t = trip(id=f"w{i}", pickup_datetime=dt.datetime(2026, 1, day, hour, 5),
+                 dropoff_datetime=dt.datetime(2026, 1, day, hour, 15))
+        return tuple(t[c] for c in LANDING_COLUMNS[:11]) + ("f", dt.datetime(2026, 1, day, 23))
+
+    waves = [
+        [at(1, 1, 10), at(2, 1, 10), at(3, 1, 11)],
+        [at(4, 2, 10)],                 # moves the watermark past day 1
+        [at(5, 1, 10), at(6, 2, 10)],   # day 1 arrives too late; day 2, hour 10 is still open
+        [at(7, 3, 12)],                 # closes day 2, hour 10
+    ]
+    schema = _wave(spark, waves[0]).schema
+    for rows in waves:
+        _wave(spark, rows).write.parquet(landing, mode="append")
+        streaming.hourly_demand_stream(spark, landing, out, ckpt, schema, lateness="2 hours")
+    got = {(r.hour_start.day, r.hour_start.hour): r.trips for r in spark.read.parquet(out).collect()}
+    assert got == {(1, 10): 2, (1, 11): 1, (2, 10): 2}
