@@ -110,7 +110,7 @@ def merge_increment(spark: SparkSession, batch: DataFrame, root: str, key: str =
     """
     runs = committed_runs(spark, root)
     run = runs[-1] if runs else 0
-    current = spark.read.parquet(f"{root}/data/run={run}") if run else None
+    current = spark.read.schema(batch.schema).parquet(f"{root}/data/run={run}") if run else None
     merged = dedup.merge_latest(current, batch, key)
     path = f"{root}/data/run={run + 1}"
     merged.write.mode("overwrite").parquet(path)
@@ -128,4 +128,4 @@ def upsert_by_arrival_day(spark: SparkSession, landed: DataFrame, root: str, run
     run = runs[-1] if runs else 0
     if run == 0:
         return dedup.latest_per_key(landed)
-    return spark.read.parquet(f"{root}/data/run={run}")
+    return spark.read.schema(landed.schema).parquet(f"{root}/data/run={run}")
