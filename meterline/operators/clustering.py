@@ -14,6 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.sources.workspace import checkpoint_root
+
 POSITION = ["pickup_latitude", "pickup_longitude"]
 
 
@@ -24,6 +26,7 @@ def pickup_hotspots(silver: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     checkpointed to the shared checkpoint folder so the iterations reread
     stored points instead of recomputing Silver, and survive lost executors.
     """
+    checkpoint_root(silver.sparkSession)
     points = VectorAssembler(inputCols=POSITION, outputCol="features").transform(
         silver.select(*POSITION)
     ).checkpoint(eager=True)

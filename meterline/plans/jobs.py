@@ -316,9 +316,7 @@ def approx_median_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pickup_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterline.operators import clustering
-    from meterline.sources.workspace import checkpoint_root
 
-    checkpoint_root(spark)
     return clustering.pickup_hotspots(strict_silver(spark, data_dir), k=8)
 
 

@@ -18,6 +18,7 @@ from meterline.operators import checks, metrics, profiling, rules
 from meterline.schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, require_columns
 from meterline.sources.csv import read_trip_csv
 from meterline.sources.tables import overwrite_layer, read_layer
+from meterline.sources.workspace import checkpoint_root
 
 
 log = logging.getLogger(__name__)
@@ -85,6 +86,7 @@ def write_gold(silver: DataFrame, root: str, grains=metrics.GOLD_GRAINS) -> dict
     The grouping-sets aggregate is checkpointed once; Gold is small, so the
     per-grain writes then read the checkpoint instead of Silver again.
     """
+    checkpoint_root(silver.sparkSession)
     combined = metrics.gold_grain_sets(silver, list(grains)).checkpoint(eager=True)
     paths = {}
     for g in grains:
