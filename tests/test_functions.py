@@ -52,3 +52,21 @@ def test_period_labels(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 5), 7), (dt.date(2026, 12, 31), 23)], "d date, h int")
     got = [tuple(r) for r in df.select(date_label("d"), hour_label("h")).collect()]
     assert got == [("2026-01-05", "07:00"), ("2026-12-31", "23:00")]
+
+
+def test_calendar_and_clock_ignore_session_time_zone(spark):
+    from meterline.operators.profiling import duration_clock_disagreement
+
+    rows = [("a", dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30), 600)]
+    df = spark.createDataFrame(rows, "id string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
+                                     "trip_duration int")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        feats = df.select(*[c.alias(n) for n, c in time_features().items()]).first()
+        clock = duration_clock_disagreement(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (feats.pickup_date, feats.pickup_hour) == (dt.date(2026, 3, 8), 1)
+    # Two wall-clock hours, although the zone skips an hour that night.
+    assert clock.clock_seconds == 7200 and clock.difference == 600 - 7200
