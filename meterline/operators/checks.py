@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.schema import MEASURE_COLUMNS, REQUIRED_COLUMNS, missing_required_columns
@@ -114,18 +114,40 @@ def gold_trip_total(gold: DataFrame) -> Column:
     return F.coalesce(F.sum("total_trips"), F.lit(0)).cast("bigint")
 
 
+def _with_silver_rows(reports: DataFrame, silver: DataFrame, label_column: str) -> DataFrame:
+    """Attach the Silver row count to every row of a small report.
+
+    The count travels as one extra report row and a window over the report
+    (a handful of rows) copies it to the others, so no join is needed.
+    """
+    silver_row = silver.agg(F.count(F.lit(1)).alias("_value")).select(
+        F.lit(None).cast("string").alias(label_column), F.lit("silver").alias("_kind"), "_value"
+    )
+    everything = reports.unionByName(silver_row, allowMissingColumns=True)
+    silver_rows = F.max(F.when(F.col("_kind") == "silver", F.col("_value"))).over(Window.partitionBy())
+    return everything.withColumn("silver_rows", silver_rows).where(F.col("_kind") != "silver")
+
+
 def reconcile_totals(silver: DataFrame, golds: dict[str, DataFrame]) -> DataFrame:
     """Whether each Gold table's trip total equals the Silver row count.
 
     Output: ``gold_table``, ``gold_trips``, ``silver_rows``, ``matches``.
     """
-    silver_rows = silver.agg(F.count(F.lit(1)).alias("silver_rows")).withColumn("_k", F.lit(1))
-    totals = None
-    for name, gold in golds.items():
-        t = gold.agg(gold_trip_total(gold).alias("gold_trips")).select(F.lit(name).alias("gold_table"), "gold_trips")
-        totals = t if totals is None else totals.unionByName(t)
-    out = totals.withColumn("_k", F.lit(1)).join(silver_rows, "_k").drop("_k")
-    return out.withColumn("matches", F.col("gold_trips") == F.col("silver_rows"))
+    totals = reduce(
+        DataFrame.unionByName,
+        [
+            gold.agg(gold_trip_total(gold).alias("_value")).select(
+                F.lit(name).alias("gold_table"), F.lit("gold").alias("_kind"), "_value"
+            )
+            for name, gold in golds.items()
+        ],
+    )
+    out = _with_silver_rows(totals, silver, "gold_table")
+    return out.select(
+        "gold_table",
+        F.col("_value").alias("gold_trips"),
+        F.coalesce(F.col("silver_rows"), F.lit(0)).cast("bigint").alias("silver_rows"),
+    ).withColumn("matches", F.col("gold_trips") == F.col("silver_rows"))
 
 
 def verify_gold(silver: DataFrame, daily: DataFrame, date_hour: DataFrame, vendor: DataFrame) -> DataFrame:
@@ -135,7 +157,6 @@ def verify_gold(silver: DataFrame, daily: DataFrame, date_hour: DataFrame, vendo
     reconciliation, invalid_or_null_metrics and null_values on each table,
     invalid_hours on date_hour and null_vendors on vendor.
     """
-    silver_rows = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
     tables = {"daily": daily, "date_hour": date_hour, "vendor": vendor}
     extra = {"date_hour": [("invalid_hours", invalid_hour())], "vendor": [("null_vendors", F.col("vendor_id").isNull())]}
     parts = []
@@ -144,18 +165,18 @@ def verify_gold(silver: DataFrame, daily: DataFrame, date_hour: DataFrame, vendo
         checks += extra.get(name, [])
         row = gold.agg(gold_trip_total(gold).alias("gold_trips"), *[_count(p, c) for c, p in checks])
         structs = [F.struct(F.lit("reconciliation").alias("check"), F.lit(name).alias("gold_table"),
-                            F.col("gold_trips").alias("violations"))]
-        structs += [F.struct(F.lit(c).alias("check"), F.lit(name).alias("gold_table"), F.col(c).alias("violations"))
+                            F.col("gold_trips").alias("_value"))]
+        structs += [F.struct(F.lit(c).alias("check"), F.lit(name).alias("gold_table"), F.col(c).alias("_value"))
                     for c, _ in checks]
-        parts.append(row.select(F.inline(F.array(*structs))))
-    checks_df = reduce(DataFrame.unionByName, parts).withColumn("_k", F.lit(1))
-    joined = checks_df.join(silver_rows.withColumn("_k", F.lit(1)), "_k")
-    violations = F.when(
-        F.col("check") == "reconciliation", F.abs(F.col("violations") - F.col("silver_rows"))
-    ).otherwise(F.col("violations"))
-    return joined.select(
-        "check", "gold_table", violations.cast("bigint").alias("violations")
-    ).withColumn("passed", F.col("violations") == 0)
+        parts.append(row.select(F.inline(F.array(*structs))).withColumn("_kind", F.lit("check")))
+    out = _with_silver_rows(reduce(DataFrame.unionByName, parts), silver, "check")
+    silver_rows = F.coalesce(F.col("silver_rows"), F.lit(0))
+    violations = F.when(F.col("check") == "reconciliation", F.abs(F.col("_value") - silver_rows)).otherwise(
+        F.col("_value")
+    )
+    return out.select("check", "gold_table", violations.cast("bigint").alias("violations")).withColumn(
+        "passed", F.col("violations") == 0
+    )
 
 
 def verdict(report: DataFrame) -> bool:

@@ -197,25 +197,27 @@ def hour_profile(hourly: DataFrame, start=None, end=None, single_day: bool = Fal
 
     Totals are summed and averages weighted by trips (0.0 for a zero
     weight); an hour without rows is all zeros; an empty slice gives no rows.
+    The slice is grouped by hour first, so everything after that works on
+    at most one row per distinct hour value.
     """
     lo, hi = resolve_date_range(hourly, start, end, single_day)
     rows = _date_filter(hourly, lo, hi)
     spark = hourly.sparkSession
-    per_hour = (
-        rows.where(F.col("pickup_hour").between(0, 23))
-        .groupBy("pickup_hour")
-        .agg(
-            F.sum("total_trips").cast("bigint").alias("total_trips"),
-            F.sum("total_passengers").cast("bigint").alias("total_passengers"),
-            *[weighted_average(m, fallback_to_mean=False).alias(m) for m in AVERAGE_COLUMNS],
-        )
+    per_hour = rows.groupBy("pickup_hour").agg(
+        F.sum("total_trips").cast("bigint").alias("total_trips"),
+        F.sum("total_passengers").cast("bigint").alias("total_passengers"),
+        *[weighted_average(m, fallback_to_mean=False).alias(m) for m in AVERAGE_COLUMNS],
+        F.count(F.lit(1)).alias("_rows"),
     )
-    hours = spark.range(24).select(F.col("id").cast("int").alias("pickup_hour"))
-    # One row when the slice holds any row; an equi-join on a constant key
-    # keeps all 24 hours exactly when it does.
-    nonempty = rows.select(F.lit(1).alias("_k")).limit(1)
-    spine = hours.withColumn("_k", F.lit(1)).join(nonempty, "_k", "left_semi").drop("_k")
-    out = spine.join(per_hour, "pickup_hour", "left")
+    hours = spark.range(24).select(F.col("id").cast("int").alias("_hour"))
+    # A full join keeps the slice's hours outside 0-23 long enough to count
+    # them towards "the slice is not empty", then only the 24 hours remain.
+    joined = hours.join(per_hour, hours["_hour"] == per_hour["pickup_hour"], "full_outer")
+    slice_rows = F.sum(F.coalesce(F.col("_rows"), F.lit(0))).over(Window.partitionBy())
+    kept = joined.withColumn("_slice_rows", slice_rows).where(
+        F.col("_hour").isNotNull() & (F.col("_slice_rows") > 0)
+    )
+    out = kept.drop("pickup_hour").withColumnRenamed("_hour", "pickup_hour")
     return zero_fill(out).select("pickup_hour", *MEASURE_COLUMNS).orderBy("pickup_hour")
 
 

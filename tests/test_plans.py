@@ -52,3 +52,30 @@ def test_keyed_reductions_aggregate_before_the_shuffle(spark, data_dir):
         plan = _plan(df)
         assert partial in plan
         assert "collect_list" not in plan and "collect_set" not in plan
+
+
+READ_ONLY_JOBS = [
+    "daily_metrics", "date_hour_metrics", "vendor_day_metrics", "cleaning_funnel", "rule_violation_counts",
+    "key_uniqueness", "value_frequencies", "column_summary", "longest_trips", "null_counts", "landing_file_audit",
+    "duplicate_id_report", "exact_duplicate_removal", "duration_clock_disagreement", "demand_heatmap",
+    "vendor_table", "weighted_mean", "hour_profile", "approx_duration_quantiles", "approx_median_speed_by_hour",
+    "network_kpis", "vendor_kpis", "daily_slice", "missing_columns", "has_nulls", "quality_threshold_gate",
+]
+
+
+def test_read_only_jobs_stay_in_the_jvm(spark, data_dir):
+    for name in READ_ONLY_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, data_dir))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_gold_checks_need_no_join(spark, data_dir):
+    from meterline.operators import checks
+
+    silver = jobs.strict_silver(spark, data_dir)
+    golds = {g: metrics.grain_metrics(silver, g) for g in ("daily", "date_hour", "vendor")}
+    for df in (checks.reconcile_totals(silver, golds),
+               checks.verify_gold(silver, golds["daily"], golds["date_hour"], golds["vendor"])):
+        plan = _plan(df)
+        assert "Join" not in plan and "CartesianProduct" not in plan
