@@ -36,24 +36,25 @@ DISTANCE_SQL = (
 )
 
 
-def _silver(vendor_rule: str) -> str:
+def silver_sql(vendor_rule: str, extra: str = "", source: str = "trip_records") -> str:
+    """Silver over ``source`` (a table name or a parenthesised query with the raw columns)."""
     return f"""
-SELECT {_RAW}, trip_distance_km, trip_speed_kmh, pickup_date, pickup_hour, pickup_day_of_week, pickup_month
+SELECT {_RAW}, trip_distance_km, trip_speed_kmh, pickup_date, pickup_hour, pickup_day_of_week, pickup_month{extra}
 FROM (
   SELECT *, trip_distance_km / (trip_duration / 3600e0) AS trip_speed_kmh,
          CAST(pickup_datetime AS DATE) AS pickup_date,
          CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
          CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS pickup_day_of_week,
          CAST(month(pickup_datetime) AS INTEGER) AS pickup_month
-  FROM (SELECT {_RAW}, {DISTANCE_SQL} AS trip_distance_km FROM trip_records
+  FROM (SELECT {_RAW}{extra}, {DISTANCE_SQL} AS trip_distance_km FROM {source} AS raw_rows
         WHERE {COMPLETE_SQL} AND {vendor_rule} AND {VALID_SQL})
 )
 WHERE trip_distance_km BETWEEN 0 AND 500 AND trip_speed_kmh BETWEEN 0 AND 200
 """
 
 
-STRICT_SILVER_SQL = _silver("vendor_id > 0")
-LENIENT_SILVER_SQL = _silver("TRUE")
+STRICT_SILVER_SQL = silver_sql("vendor_id > 0")
+LENIENT_SILVER_SQL = silver_sql("TRUE")
 
 
 def _measures_over(keys: str, source: str = STRICT_SILVER_SQL) -> str:
@@ -384,3 +385,70 @@ WHERE trip_distance_km BETWEEN 0 AND 500 AND trip_speed_kmh BETWEEN 0 AND 200
 """
 
 BRONZE_SNAPSHOT_SQL = f"SELECT {_RAW} FROM trip_records"
+
+INCREMENTAL_SILVER_SQL = silver_sql("vendor_id > 0", ", received_at")
+
+_LANDED_TYPES = [
+    ("id", "string"), ("vendor_id", "int"), ("pickup_datetime", "timestamp_ntz"),
+    ("dropoff_datetime", "timestamp_ntz"), ("passenger_count", "int"), ("pickup_longitude", "double"),
+    ("pickup_latitude", "double"), ("dropoff_longitude", "double"), ("dropoff_latitude", "double"),
+    ("store_and_fwd_flag", "string"), ("trip_duration", "int"), ("source_file", "string"),
+    ("received_at", "timestamp"),
+]
+_SILVER_TYPES = _LANDED_TYPES[:11] + [
+    ("trip_distance_km", "double"), ("trip_speed_kmh", "double"), ("pickup_date", "date"),
+    ("pickup_hour", "int"), ("pickup_day_of_week", "int"), ("pickup_month", "int"),
+]
+
+
+def _profile(columns, count_sql: str) -> str:
+    values = ", ".join(f"({i + 1}, '{n}', '{t}')" for i, (n, t) in enumerate(columns))
+    return (f"SELECT CAST(p AS INTEGER) AS position, c AS column_name, t AS data_type, "
+            f"CAST(({count_sql}) AS BIGINT) AS row_count, {len(columns)} AS column_count "
+            f"FROM (VALUES {values}) AS s(p, c, t)")
+
+
+LAYER_PROFILE_SQL = _profile(_LANDED_TYPES, "SELECT count(*) FROM trip_records")
+VERIFY_SILVER_SQL = _profile(_SILVER_TYPES, f"SELECT count(*) FROM ({STRICT_SILVER_SQL})")
+
+MISSING_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, c AS column_name, CAST(p AS INTEGER) AS position "
+    f"FROM (VALUES {', '.join(f'({i + 1}, {chr(39)}{c}{chr(39)})' for i, c in enumerate(_REQUIRED))}) AS r(p, c) "
+    f"WHERE c NOT IN (SELECT column_name FROM information_schema.columns WHERE table_name = '{t}')"
+    for t in ("trip_records", "trip_requests")
+)
+
+_MEASURES = ["total_trips", "total_passengers", "avg_trip_duration_sec", "avg_trip_distance_km", "avg_trip_speed_kmh"]
+_INVALID_OR_NULL = (
+    "coalesce(total_trips <= 0 OR total_passengers <= 0 OR avg_trip_duration_sec <= 0 "
+    "OR avg_trip_distance_km < 0 OR avg_trip_speed_kmh < 0, FALSE) OR "
+    + " OR ".join(f"{m} IS NULL" for m in _MEASURES)
+)
+
+
+def _gold_checks(name: str, source: str, keys: list[str], extra: list[tuple[str, str]], silver_count: str) -> str:
+    any_null = " OR ".join(f"{c} IS NULL" for c in keys + _MEASURES)
+    parts = [
+        f"SELECT 'reconciliation' AS check, '{name}' AS gold_table, "
+        f"CAST(abs(coalesce(sum(total_trips), 0) - {silver_count}) AS BIGINT) AS violations FROM ({source})",
+        f"SELECT 'invalid_or_null_metrics', '{name}', CAST(count(*) FILTER (WHERE {_INVALID_OR_NULL}) AS BIGINT) "
+        f"FROM ({source})",
+        f"SELECT 'null_values', '{name}', CAST(count(*) FILTER (WHERE {any_null}) AS BIGINT) FROM ({source})",
+    ]
+    parts += [f"SELECT '{c}', '{name}', CAST(count(*) FILTER (WHERE {p}) AS BIGINT) FROM ({source})" for c, p in extra]
+    return " UNION ALL ".join(parts)
+
+
+def verify_gold_sql(silver: str) -> str:
+    """The eleven Gold checks over Gold built from the Silver query ``silver``."""
+    count = f"(SELECT count(*) FROM ({silver}))"
+    return "SELECT *, violations = 0 AS passed FROM (" + " UNION ALL ".join([
+        _gold_checks("daily", _measures_over("pickup_date", silver), ["pickup_date"], [], count),
+        _gold_checks("date_hour", _measures_over("pickup_date, pickup_hour", silver), ["pickup_date", "pickup_hour"],
+                     [("invalid_hours", "pickup_hour IS NULL OR pickup_hour < 0 OR pickup_hour > 23")], count),
+        _gold_checks("vendor", _measures_over("vendor_id", silver), ["vendor_id"],
+                     [("null_vendors", "vendor_id IS NULL")], count),
+    ]) + ")"
+
+
+VERIFY_GOLD_SQL = verify_gold_sql(STRICT_SILVER_SQL)

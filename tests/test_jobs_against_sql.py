@@ -20,6 +20,11 @@ CASES = [
     ("cleaning_funnel", sql.CLEANING_FUNNEL_SQL, False),
     ("reconcile_totals", sql.RECONCILE_TOTALS_SQL, False),
     ("bronze_snapshot", sql.BRONZE_SNAPSHOT_SQL, False),
+    ("incremental_silver", sql.INCREMENTAL_SILVER_SQL, False),
+    ("layer_profile", sql.LAYER_PROFILE_SQL, False),
+    ("verify_silver", sql.VERIFY_SILVER_SQL, False),
+    ("missing_columns", sql.MISSING_COLUMNS_SQL, False),
+    ("verify_gold", sql.VERIFY_GOLD_SQL, False),
     ("silver_trips", sql.STRICT_SILVER_SQL, False),
     ("silver_trips_lenient", sql.LENIENT_SILVER_SQL, False),
     ("gold_tables", sql.GOLD_TABLES_SQL, False),
@@ -68,7 +73,3 @@ CASES = [
 def test_job_matches_sql(spark, data_dir, name, statement, ordered):
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, statement, ordered=ordered)
 
-
-def test_incremental_silver_equals_strict_silver(spark, data_dir):
-    got = jobs.incremental_silver(spark, data_dir).drop("received_at")
-    assert_same(got, data_dir, sql.STRICT_SILVER_SQL)
