@@ -19,10 +19,12 @@ from meterline.sources.workspace import new_output_dir
 
 
 def landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed trip rows of the data folder, unfiltered."""
     return read_table(spark, data_dir, TRIP_RECORDS)
 
 
 def strict_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict Silver computed from the landed rows (lazy; nothing is stored)."""
     return rules.clean_trips(landed_trips(spark, data_dir), strict=True)
 
 
@@ -33,30 +35,37 @@ def _grain(spark, data_dir, grain):
 # Gold measures at each grain, computed from strict Silver.
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per pickup date: the flagship Gold table."""
     return _grain(spark, data_dir, "daily")
 
 
 def date_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per pickup date and hour, the hourly Gold table."""
     return _grain(spark, data_dir, "date_hour")
 
 
 def hour_of_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per hour of day across all dates."""
     return _grain(spark, data_dir, "hour_of_day")
 
 
 def vendor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per fleet vendor across all dates."""
     return _grain(spark, data_dir, "vendor")
 
 
 def vendor_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per vendor and pickup date."""
     return _grain(spark, data_dir, "vendor_day")
 
 
 def weekday_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per day of week (1 = Sunday) and hour: a weekly demand profile."""
     return _grain(spark, data_dir, "weekday_hour")
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip measures per pickup month."""
     return _grain(spark, data_dir, "monthly")
 
 
@@ -66,24 +75,28 @@ def vendor_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Gold sorted ascending by date, the order consumers read it in."""
     return metrics.ordered(daily_metrics(spark, data_dir), ["pickup_date"])
 
 
 # Layers.
 
 def bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows stored as Bronze (eleven raw columns, unfiltered), replacing any earlier copy."""
     out = new_output_dir(spark, "bronze")
     run = layers.write_bronze(landed_trips(spark, data_dir), out)
     return read_layer(spark, run.path, RAW_SCHEMA)
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict Silver stored as Parquet; the rows after each cleaning stage are observed and logged."""
     out = new_output_dir(spark, "silver")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=True)
     return read_layer(spark, run.path, SILVER_SCHEMA)
 
 
 def silver_trips_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient Silver (no positive-vendor rule) stored as Parquet."""
     out = new_output_dir(spark, "silver-lenient")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=False)
     return read_layer(spark, run.path, SILVER_SCHEMA)
@@ -98,6 +111,7 @@ def silver_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, date-and-hour, hour-of-day and vendor Gold stored as separate tables, returned as one frame."""
     out = new_output_dir(spark, "gold")
     paths = layers.write_gold(strict_silver(spark, data_dir), out)
     return layers.gold_union(spark, paths)
@@ -113,10 +127,12 @@ def _stored_gold(spark, data_dir, grains=("daily", "date_hour", "vendor")):
 # Quality checks and reconciliation.
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows surviving each cleaning stage from Bronze to strict Silver, in one pass."""
     return rules.cleaning_funnel(landed_trips(spark, data_dir))
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each cleaning rule, each rule counted on its own."""
     return rules.rule_violation_counts(landed_trips(spark, data_dir))
 
 
@@ -134,88 +150,114 @@ def rejected_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_threshold_gate(spark: SparkSession, data_dir: str, max_reject_share: float = 0.10) -> DataFrame:
+    """Whether the share of landed rows strict Silver rejects stays within ``max_reject_share``."""
     return rules.reject_share(landed_trips(spark, data_dir), max_reject_share)
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored Gold table's trip total equals the Silver row count."""
     silver, gold = _stored_gold(spark, data_dir)
     return checks.reconcile_totals(silver, gold)
 
 
 def verify_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven checks of stored Gold against Silver.
+
+    Reconciliation, invalid or null measures and nulls on each table, hours
+    on hourly Gold and vendors on vendor Gold.
+    """
     silver, gold = _stored_gold(spark, data_dir)
     return checks.verify_gold(silver, gold["daily"], gold["date_hour"], gold["vendor"])
 
 
 def verify_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored strict Silver profiled; a sample is shown first.
+
+    One row per column: position, name and type, with the row count.
+    """
     silver = silver_trips(spark, data_dir)
     silver.show(10, truncate=False)
     return profiling.layer_profile(silver)
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required trip columns each input table lacks, in required order."""
     tables = {name: read_table(spark, data_dir, name).columns for name in (TRIP_RECORDS, TRIP_REQUESTS)}
     return checks.missing_columns(spark, tables)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in every column of the landed rows (NaN is a value)."""
     return checks.null_counts(landed_trips(spark, data_dir))
 
 
 def has_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each input table holds any null at all."""
     parts = [checks.has_nulls(read_table(spark, data_dir, t), t) for t in (TRIP_RECORDS, TRIP_LINES, TRIP_REQUESTS)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def invalid_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose vendor id is missing, zero or negative."""
     return checks.invalid_vendors(landed_trips(spark, data_dir))
 
 
 def null_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose vendor id is missing."""
     return checks.null_vendors(landed_trips(spark, data_dir))
 
 
 def nonpositive_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose reported duration is zero or negative."""
     return checks.nonpositive_durations(landed_trips(spark, data_dir))
 
 
 # Exploration and profiling of the raw rows.
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed row count against distinct trip ids (null counted once), exposing repeated ids."""
     return profiling.key_uniqueness(landed_trips(spark, data_dir))
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows per passenger count, the null group first."""
     return profiling.value_frequencies(landed_trips(spark, data_dir))
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed summary of the reported duration: count, mean, sample deviation, min and max."""
     return profiling.column_summary(landed_trips(spark, data_dir))
 
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 landed trips with the longest reported duration, to inspect stuck meters."""
     return profiling.longest_trips(landed_trips(spark, data_dir))
 
 
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed table profiled: each column's position, name and type with the row count."""
     return profiling.layer_profile(landed_trips(spark, data_dir))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct ids, null ids and arrival span per landing file."""
     return profiling.landing_file_audit(landed_trips(spark, data_dir))
 
 
 def duration_clock_disagreement(spark: SparkSession, data_dir: str, tolerance_sec: int = 60) -> DataFrame:
+    """Trips whose reported duration differs from the clock gap by more than ``tolerance_sec``."""
     return profiling.duration_clock_disagreement(landed_trips(spark, data_dir), tolerance_sec)
 
 
 # Repeats.
 
 def exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with repeated deliveries collapsed to one copy."""
     return dedup.exact_duplicates_removed(landed_trips(spark, data_dir).select(*LANDING_COLUMNS))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids landed more than once, with row and version counts and arrival span."""
     return dedup.duplicate_id_report(landed_trips(spark, data_dir))
 
 
@@ -238,76 +280,93 @@ def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serving views over Gold.
 
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per date and hour pivoted to 24 zero-filled hour columns."""
     return serving.demand_heatmap(date_hour_metrics(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest pickup date of daily Gold, the default range of date filters."""
     return serving.date_bounds(daily_metrics(spark, data_dir))
 
 
 def vendor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor filter choices: text keys of the smallest vendor ids in natural order, with their count."""
     return serving.vendor_keys(vendor_metrics(spark, data_dir))
 
 
 def vendor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled, zero-filled vendor Gold in natural key order."""
     return serving.vendor_table(vendor_metrics(spark, data_dir))
 
 
 def vendor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical text key and display label of every vendor."""
     return serving.vendor_labels(vendor_metrics(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500 rows of hourly Gold in key order."""
     return serving.preview(date_hour_metrics(spark, data_dir), ["pickup_date", "pickup_hour"])
 
 
 def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels of hourly Gold periods: dates as YYYY-MM-DD, hours as HH:00."""
     return serving.period_labels(date_hour_metrics(spark, data_dir))
 
 
 def weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall averages recombined from daily averages, weighted by trips."""
     return serving.weighted_means(daily_metrics(spark, data_dir))
 
 
 def daily_slice(spark: SparkSession, data_dir: str, start_date="2026-02-01", end_date="2026-02-28") -> DataFrame:
+    """Daily Gold within an inclusive date range, zero-filled, in date order."""
     return serving.daily_slice(daily_metrics(spark, data_dir), start_date, end_date)
 
 
 def hourly_slice(spark: SparkSession, data_dir: str, start_date="2026-02-01", end_date="2026-02-28") -> DataFrame:
+    """Hourly Gold within an inclusive date range, in date and hour order."""
     return serving.hourly_slice(date_hour_metrics(spark, data_dir), start_date, end_date)
 
 
 def vendor_slice(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> DataFrame:
+    """Vendor Gold rows for one vendor key, or all of them for ``ALL``."""
     return serving.vendor_slice(vendor_metrics(spark, data_dir), vendor_key)
 
 
 def network_kpis(spark: SparkSession, data_dir: str, start_date="2026-03-01", end_date="2026-03-31") -> DataFrame:
+    """Headline KPIs over a date range: totals and trip-weighted averages."""
     return serving.network_kpis(daily_metrics(spark, data_dir), start_date, end_date)
 
 
 def vendor_kpis(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> DataFrame:
+    """The five headline KPIs of one vendor."""
     return serving.vendor_kpis(vendor_metrics(spark, data_dir), vendor_key)
 
 
 def hour_profile(spark: SparkSession, data_dir: str, start_date="2026-01-05", end_date="2026-01-11") -> DataFrame:
+    """A date range of hourly Gold rolled up to a 24-hour profile."""
     return serving.hour_profile(date_hour_metrics(spark, data_dir), start_date, end_date)
 
 
 # Estimates and models.
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct trip ids (HyperLogLog, 1% relative error)."""
     from meterline.operators import estimates
 
     return estimates.approx_distinct(landed_trips(spark, data_dir), "id")
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration quartiles and upper percentiles over strict Silver."""
     from meterline.operators import estimates
 
     return estimates.approx_quantiles(strict_silver(spark, data_dir), "trip_duration", value_name="duration_sec")
 
 
 def approx_median_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median trip speed per hour of day over strict Silver."""
     from meterline.operators import estimates
 
     return estimates.approx_median_by(strict_silver(spark, data_dir), "pickup_hour", "trip_speed_kmh",
@@ -315,6 +374,7 @@ def approx_median_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def pickup_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight pickup hot spots by k-means over strict Silver pickup positions."""
     from meterline.operators import clustering
 
     return clustering.pickup_hotspots(strict_silver(spark, data_dir), k=8)
