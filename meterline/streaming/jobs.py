@@ -124,13 +124,28 @@ def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint
     The state store holds one row per seen id across batches and restarts.
     The minimum is an aggregate that Spark pre-reduces before the shuffle,
     so an id repeated across a large share of a batch stays cheap, and the
-    result does not depend on how rows were split into batches.
+    result does not depend on how rows were split into batches. Repeats and
+    resends of a known id are not passed downstream again.
     """
     stream = landed_stream(spark, landing, schema, max_files_per_trigger).where(F.col("id").isNotNull())
     others = [c for c in LANDING_COLUMNS if c != "id"]
-    first = stream.groupBy("id").agg(
-        F.min_by(F.struct(*others), F.struct("received_at", "source_file", F.struct(*others))).alias("_first")
-    ).select("id", *[F.col(f"_first.{c}").alias(c) for c in others])
+    order = F.struct("received_at", "source_file", F.struct(*others))
+    # In a stream, current_timestamp() is the micro-batch's own timestamp, kept
+    # in the offset log, so a replayed batch sees the same value. Comparing the
+    # batch that delivered the current first row with the latest batch that
+    # touched the id passes a row on only when it is new (or an earlier arrival
+    # replaced it), never when a later repeat merely touched the id.
+    first = (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy("id")
+        .agg(
+            F.min_by(F.struct(*others), order).alias("_first"),
+            F.min_by(F.col("_batch"), order).alias("_first_batch"),
+            F.max("_batch").alias("_latest_batch"),
+        )
+        .where(F.col("_first_batch") == F.col("_latest_batch"))
+        .select("id", *[F.col(f"_first.{c}").alias(c) for c in others])
+    )
     writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _update_log_sink(served)
     )

@@ -88,3 +88,23 @@ def test_watermark_closes_hours_and_drops_later_arrivals(spark, scratch):
         streaming.hourly_demand_stream(spark, landing, out, ckpt, schema, lateness="2 hours")
     got = {(r.hour_start.day, r.hour_start.hour): r.trips for r in spark.read.parquet(out).collect()}
     assert got == {(1, 10): 2, (1, 11): 1, (2, 10): 2}
+
+
+def test_first_seen_passes_each_id_downstream_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    served, ckpt = os.path.join(scratch, "served"), os.path.join(scratch, "ckpt")
+    first = [_row(i, 1, dt.datetime(2026, 1, 2, 1), "a") for i in range(3)]
+    resends = [_row(i, 1, dt.datetime(2026, 1, 5, 1), "b") for i in range(3)]
+    earlier = [_row(7, 1, dt.datetime(2026, 1, 1, 1), "z")]   # arrives late but was received first
+    schema = _wave(spark, first).schema
+    for rows in (first, resends, earlier):
+        _wave(spark, rows).write.parquet(landing, mode="append")
+        streaming.first_seen_stream(spark, landing, served, ckpt, schema)
+    log = spark.read.parquet(served)
+    per_batch = sorted((r.batch_id, r.id) for r in log.select("batch_id", "id").collect())
+    ids = [i for _, i in per_batch]
+    # id0..id2 once from the first wave, nothing for the resends, and id2's
+    # replacement (row 7 maps to id2) when the earlier-received row shows up.
+    assert sorted(ids) == ["id0", "id1", "id2", "id2"]
+    final = {r.id: r.source_file for r in streaming.served_first_seen(spark, served).collect()}
+    assert final == {"id0": "a", "id1": "a", "id2": "z"}
