@@ -119,3 +119,15 @@ def test_quality_gate_stops_before_gold(spark, scratch):
         layers.run_flow(spark, folder, out, max_reject_share=0.10)
     assert path_exists(spark, os.path.join(out, "silver"))
     assert not path_exists(spark, os.path.join(out, "gold"))
+
+
+def test_inferred_scan_takes_names_from_the_header(spark, scratch):
+    folder = os.path.join(scratch, "clean")
+    os.makedirs(folder)
+    _write(folder, "c.csv", [HEADER, GOOD, GOOD.replace("id1", "id2")])
+    df = ingest.explore_csv(spark, folder)
+    assert df.columns == HEADER.split(",")
+    types = dict(df.dtypes)
+    assert types["vendor_id"] == "int" and types["pickup_latitude"] == "double"
+    assert types["pickup_datetime"].startswith("timestamp")
+    assert df.count() == 2

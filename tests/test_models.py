@@ -57,3 +57,18 @@ def test_approximate_statistics_within_bounds(spark, data_dir):
         target = row.p * n
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
     assert [r.value for r in q] == sorted(r.value for r in q)
+
+
+def test_approximate_hourly_medians_within_rank_bound(spark, data_dir):
+    silver = jobs.strict_silver(spark, data_dir)
+    medians = {r.pickup_hour: r.median_speed_kmh for r in jobs.approx_median_speed_by_hour(spark, data_dir).collect()}
+    speeds = {}
+    for r in silver.select("pickup_hour", "trip_speed_kmh").collect():
+        speeds.setdefault(r.pickup_hour, []).append(r.trip_speed_kmh)
+    assert set(medians) == set(speeds)
+    for hour, values in speeds.items():
+        n, m = len(values), medians[hour]
+        below = sum(1 for v in values if v < m)
+        at_most = sum(1 for v in values if v <= m)
+        assert m in values
+        assert below - 0.001 * n <= 0.5 * n <= at_most + 0.001 * n
