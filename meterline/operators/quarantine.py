@@ -52,6 +52,17 @@ def malformed_line(line: Column) -> Column:
     return ~well_formed
 
 
+def data_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
+    """Numbered CSV lines without each file's first line (its header, whatever
+    it holds) and without empty lines."""
+    return lines.where((F.col(line_no) > 1) & (F.col(line) != ""))
+
+
+def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Typed raw trips parsed from CSV lines, by the same rules as the file reader."""
+    return lines.select(parse_trip_line(F.col(line)).alias("_t")).select("_t.*")
+
+
 def split_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line"):
     """Data lines of numbered CSV lines, split into malformed ones and typed Bronze rows.
 
@@ -60,9 +71,7 @@ def split_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line"):
     line's location and text unchanged; bronze parses the remaining lines
     with the same rules as the file reader.
     """
-    data = lines.where((F.col(line_no) > 1) & (F.col(line) != ""))
-    flagged = data.withColumn("_bad", malformed_line(F.col(line)))
+    flagged = data_lines(lines, line_no, line).withColumn("_bad", malformed_line(F.col(line)))
     malformed = flagged.where("_bad").drop("_bad")
-    good = flagged.where(~F.col("_bad")).select(parse_trip_line(F.col(line)).alias("_t"))
-    bronze = good.select("_t.*")
+    bronze = parse_lines(flagged.where(~F.col("_bad")), line)
     return malformed, bronze

@@ -131,3 +131,17 @@ def test_inferred_scan_takes_names_from_the_header(spark, scratch):
     assert types["vendor_id"] == "int" and types["pickup_latitude"] == "double"
     assert types["pickup_datetime"].startswith("timestamp")
     assert df.count() == 2
+
+
+def test_exact_first_line_keeps_a_trip_after_a_blank_first_line(spark, scratch):
+    folder = os.path.join(scratch, "blank-first")
+    os.makedirs(folder)
+    _write(folder, "d.csv", ["", GOOD, GOOD.replace("id1", "id2")])
+    exact = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "exact"), exact_first_line=True)
+    assert sorted(r.id for r in spark.read.parquet(exact.path).collect()) == ["id1", "id2"]
+    # The same files through both paths agree whenever no file starts with a blank line.
+    folder = _exports(scratch)
+    fast = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "fast"))
+    exact = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "exact2"), exact_first_line=True)
+    a, b = spark.read.parquet(fast.path), spark.read.parquet(exact.path)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
