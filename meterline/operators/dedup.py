@@ -1,7 +1,7 @@
 """Repeated deliveries and repeated trip ids.
 
 Every operator here reduces with aggregates that Spark computes partially
-before the shuffle (count, min_by, max_by, distinct), so an id or a row
+before the shuffle (count, min, max, distinct), so an id or a row
 repeated across a large share of the input shrinks to one partial row per
 task instead of landing whole in one task.
 """
@@ -20,14 +20,16 @@ def exact_duplicates_removed(df: DataFrame) -> DataFrame:
 
 
 def _pick(df: DataFrame, key: str, order_cols: list[str], newest: bool) -> DataFrame:
-    # Rows tied on ``order_cols`` are ordered by the whole row, so the pick is
-    # the same on every run however the input is partitioned.
+    # One struct with the ordering columns first and the rest of the row after
+    # them: its max (or min) is the wanted row, rows tied on ``order_cols`` are
+    # decided by the whole row (the same pick on every run), and the
+    # aggregation buffer holds a single copy of the row.
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(*[F.col(c) for c in order_cols], row)
-    chooser = F.max_by if newest else F.min_by
-    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(chooser(row, order).alias("_row"))
-    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    rest = [c for c in cols if c not in order_cols]
+    ordered = F.struct(*[F.col(c) for c in order_cols + rest])
+    chooser = F.max if newest else F.min
+    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(chooser(ordered).alias("_row"))
+    return picked.select(*[(F.col(key) if c == key else F.col(f"_row.{c}")).alias(c) for c in cols])
 
 
 def latest_per_key(df: DataFrame, key: str = "id", order_cols=("received_at", "source_file")) -> DataFrame:

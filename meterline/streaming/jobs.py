@@ -128,23 +128,23 @@ def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint
     resends of a known id are not passed downstream again.
     """
     stream = landed_stream(spark, landing, schema, max_files_per_trigger).where(F.col("id").isNotNull())
-    others = [c for c in LANDING_COLUMNS if c != "id"]
-    order = F.struct("received_at", "source_file", F.struct(*others))
+    rest = [c for c in LANDING_COLUMNS if c not in ("id", "received_at", "source_file")]
     # In a stream, current_timestamp() is the micro-batch's own timestamp, kept
-    # in the offset log, so a replayed batch sees the same value. Comparing the
-    # batch that delivered the current first row with the latest batch that
-    # touched the id passes a row on only when it is new (or an earlier arrival
-    # replaced it), never when a later repeat merely touched the id.
+    # in the offset log, so a replayed batch sees the same value. The smallest
+    # struct (arrival time, file, the rest of the row, then the batch) is the
+    # first row; an identical resend keeps the earlier batch. A row is passed
+    # on only when the batch that delivered the current first row is the
+    # latest batch that touched the id: when it is new, or an earlier-received
+    # row replaced it, never when a later repeat merely touched the id.
     first = (
         stream.withColumn("_batch", F.current_timestamp())
         .groupBy("id")
         .agg(
-            F.min_by(F.struct(*others), order).alias("_first"),
-            F.min_by(F.col("_batch"), order).alias("_first_batch"),
+            F.min(F.struct("received_at", "source_file", *rest, "_batch")).alias("_first"),
             F.max("_batch").alias("_latest_batch"),
         )
-        .where(F.col("_first_batch") == F.col("_latest_batch"))
-        .select("id", *[F.col(f"_first.{c}").alias(c) for c in others])
+        .where(F.col("_first._batch") == F.col("_latest_batch"))
+        .select(*[(F.col("id") if c == "id" else F.col(f"_first.{c}")).alias(c) for c in LANDING_COLUMNS])
     )
     writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _update_log_sink(served)

@@ -44,8 +44,8 @@ def test_keyed_reductions_aggregate_before_the_shuffle(spark, data_dir):
 
     landed = jobs.landed_trips(spark, data_dir)
     for df, partial in [
-        (dedup.latest_per_key(landed), "partial_max_by"),
-        (dedup.earliest_per_key(landed), "partial_min_by"),
+        (dedup.latest_per_key(landed), "partial_max("),
+        (dedup.earliest_per_key(landed), "partial_min("),
         (profiling.key_uniqueness(landed), "partial_count"),
         (dedup.duplicate_id_report(landed), "partial_count"),
     ]:
