@@ -118,9 +118,15 @@ def gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_gold(spark, data_dir, grains=("daily", "date_hour", "vendor")):
-    out = new_output_dir(spark, "gold")
-    silver = strict_silver(spark, data_dir)
-    paths = layers.write_gold(silver, out, list(grains))
+    """Store strict Silver, then Gold built from the stored Silver.
+
+    The raw rows are scanned once; the checks then count stored Silver (from
+    Parquet metadata) and read stored Gold.
+    """
+    out = new_output_dir(spark, "layers")
+    run = layers.write_silver(landed_trips(spark, data_dir), f"{out}/silver", strict=True)
+    silver = read_layer(spark, run.path, SILVER_SCHEMA)
+    paths = layers.write_gold(silver, f"{out}/gold", list(grains))
     return silver, layers.read_gold(spark, paths)
 
 
