@@ -118,8 +118,8 @@ def merge_increment(spark: SparkSession, batch: DataFrame, root: str, key: str =
     return path
 
 
-def upsert_by_arrival_day(spark: SparkSession, landed: DataFrame, root: str, runs: int = 3) -> DataFrame:
-    """Merge landed rows into the keyed table in arrival-ordered batches; return the final table."""
+def upsert_in_arrival_runs(spark: SparkSession, landed: DataFrame, root: str, runs: int = 3) -> DataFrame:
+    """Merge landed rows into the keyed table in ``runs`` arrival-time batches; return the final table."""
     lower = None
     for upper in split_points(landed, runs):
         merge_increment(spark, arrivals_after(landed, lower, upper), root)

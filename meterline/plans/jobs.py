@@ -268,11 +268,11 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trip_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows upserted by arrival day into a keyed table of latest versions."""
+    """Landed rows upserted, in arrival-time batches, into a keyed table of latest versions."""
     from meterline.plans import incremental
 
     out = new_output_dir(spark, "latest-by-id")
-    return incremental.upsert_by_arrival_day(spark, landed_trips(spark, data_dir), out)
+    return incremental.upsert_in_arrival_runs(spark, landed_trips(spark, data_dir), out)
 
 
 def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:

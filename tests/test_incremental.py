@@ -46,7 +46,7 @@ def test_runs_with_a_stopped_run_lose_and_repeat_nothing(spark, scratch):
 def test_merge_latest_is_split_independent(spark, scratch):
     landed = _landed(spark)
     whole = dedup.latest_per_key(landed)
-    merged = incremental.upsert_by_arrival_day(spark, landed, scratch, runs=4)
+    merged = incremental.upsert_in_arrival_runs(spark, landed, scratch, runs=4)
     assert _sorted(merged) == _sorted(whole)
     one = dedup.merge_latest(None, landed)
     assert _sorted(one) == _sorted(whole)
