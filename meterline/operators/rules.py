@@ -116,10 +116,6 @@ def first_failed_rule_sql(rules: list[Rule]) -> str:
     return f"CASE {branches} END"
 
 
-def first_failed_rule(rules: list[Rule]) -> Column:
-    return F.expr(first_failed_rule_sql(rules))
-
-
 def add_trip_features(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw columns plus distance, speed and pickup calendar fields (and any ``keep`` columns)."""
     with_distance = df.selectExpr(*RAW_COLUMNS, *keep, f"{trip_distance_sql()} AS trip_distance_km")
