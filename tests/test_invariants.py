@@ -56,3 +56,17 @@ def test_heatmap_rows_sum_to_daily_trips(spark, data_dir):
     joined = heat.select("pickup_date", total.alias("t")).join(jobs.daily_metrics(spark, data_dir), "pickup_date")
     assert joined.where(F.col("t") != F.col("total_trips")).count() == 0
     assert joined.count() == heat.count()
+
+
+def test_date_partitioned_silver_reads_back_whole(spark, data_dir, scratch):
+    from meterline.schema import SILVER_COLUMNS
+
+    landed = jobs.landed_trips(spark, data_dir)
+    run = layers.write_silver(landed, f"{scratch}/by-date", partition_by=["pickup_date"])
+    stored = spark.read.parquet(run.path).select(*SILVER_COLUMNS)
+    silver = jobs.strict_silver(spark, data_dir)
+    assert stored.count() == run.counts["silver_rows"] == silver.count()
+    assert stored.exceptAll(silver).count() == 0 and silver.exceptAll(stored).count() == 0
+    # A date filter on the store prunes to that day's folder.
+    plan = stored.where("pickup_date = date'2026-02-01'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
