@@ -106,3 +106,23 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     for j in range(k if n > 0 else 0):
         h = h * np.uint64(_BASE) + words[j : j + n]
     return mixed(h)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Sorted 64-bit numbers as the bytes of their gaps, equal places together, so that they compress."""
+    gaps = np.diff(values, prepend=np.uint64(0))
+    return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(data, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+#: Rows of two numbers that a broadcast may hold.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it is counted to be small; else as it is."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df

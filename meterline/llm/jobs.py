@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.sources.tables import read_table
 
-from . import exact_dedup, fingerprints, languages, mixing, packing, personal_data, toxicity
+from . import exact_dedup, fingerprints, languages, mixing, near_dedup, packing, personal_data, toxicity
 
 
 def _ranks_path() -> str:
@@ -57,3 +57,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return personal_data.personal_data(read_table(spark, data_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by near copies, over all texts."""
+    return near_dedup.near_copies(read_table(spark, data_dir, "documents"))

@@ -80,18 +80,19 @@ def _slots(size: int, target: int, block: int) -> int:
 
 def mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
             weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, block: int = BLOCK_WORDS,
-            shards: int = SHARDS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+            shards: int = SHARDS, seed: int = 7, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents' sizes and targets, and the pieces of them that the mixture takes.
 
     First table: ``row`` (number of the input row), id, ``size``, ``source_size``, ``target``.
     Second: ``row``, ``first_word``, ``words``, ``pass`` (0 for a source's first), ``shard``,
-    ``slot``. Reruns on the same rows give the same mixture.
+    ``slot``. ``row`` names a column that numbers the rows; without it they are numbered here.
+    Reruns on the same rows give the same mixture.
     """
     spark = docs.sparkSession
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id().alias("row")
-    sizes = stored(docs.select(row, F.col(doc_id), F.struct(F.col(source).isNull().alias("unknown"), F.col(source).cast("string").alias("name")).alias("key"),
-                               F.coalesce(F.regexp_count(F.col(text), F.lit(WORDS)), F.lit(0)).cast("long").alias("size")),
-                   "document-sizes")
+    key = F.struct(F.col(source).isNull().alias("unknown"), F.col(source).cast("string").alias("name"))
+    size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORDS)), F.lit(0)).cast("long")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    sizes = stored(docs.select(number.alias("row"), F.col(doc_id), key.alias("key"), size.alias("size")), "document-sizes")
     # One row per source goes to the driver.
     found = sorted(sizes.groupBy("key").agg(F.sum("size").alias("n")).collect(), key=lambda r: (r.key[0], r.key[1] or ""))
     totals = [r.n for r in found]
@@ -137,16 +138,19 @@ def mixed_documents(docs: DataFrame, text: str = "text", length: str = "n_chars"
     """The mixture as documents: one row for each pass over a document, with its other columns.
 
     A pass that takes a whole document repeats its text; one that takes a part holds the words
-    taken, joined by single spaces. ``length`` is the new text's number of characters.
+    taken, joined by single spaces. ``length``, if there is such a column, is the new text's
+    number of characters.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    sizes, pieces = mixture(rows, text=text, **options)
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")), "numbered-documents")
+    others = [F.col("doc")[c].alias(c) for c in docs.columns if c != "row"]
+    sizes, pieces = mixture(numbered.select("row", *others), text=text, row="row", **options)
     taken = (pieces.groupBy("row", "pass").agg(
-        F.sum("words").alias("_taken"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_parts"))
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
         .join(sizes.select("row", "size"), "row"))
-    words = F.regexp_extract_all(F.col(text), F.lit(f"({WORDS})"), F.lit(1))
-    part = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, p.first_word.cast("int") + 1, p.words.cast("int")))), " ")
-    out = rows.join(taken, "row").withColumn(text, F.when(F.col("_taken") == F.col("size"), F.col(text)).otherwise(part))
-    if length in docs.columns:
-        out = out.withColumn(length, F.length(text).cast(docs.schema[length].dataType))
-    return out.select(docs.columns)
+    whole = F.col("taken") == F.col("size")
+    words = F.regexp_extract_all(F.col("doc")[text], F.lit(WORDS), F.lit(0))
+    part = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
+        "parts", lambda p: F.slice(w, p.first_word.cast("int") + 1, p.words.cast("int")))), " "))[0]
+    out = numbered.join(taken, "row").withColumn("mixed", F.when(whole, F.col("doc")[text]).otherwise(part))
+    changed = {text: F.col("mixed")} | ({length: F.length("mixed").cast(docs.schema[length].dataType)} if length in docs.columns else {})
+    return out.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

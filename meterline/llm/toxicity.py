@@ -94,7 +94,8 @@ def train(docs: DataFrame, grades: DataFrame, doc_id: str = "doc_id", text: str
           sample: int = SAMPLE, features: int = FEATURES) -> OrdinalModel:
     """Fit the model on the texts of at most ``sample`` graded documents, picked by a hash of the id."""
     picked = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_id"), "grade")
-    rows = docs.join(F.broadcast(picked), docs[doc_id] == F.col("_id")).select(F.col(text).alias("text"), "grade")
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(picked), "_id").select("text", "grade")
     toxic = F.sum(F.col("n") * F.col("toxic"))
     clean = F.sum(F.col("n") * (1 - F.col("toxic")))
     # How far a feature's share of toxic documents departs from chance, in standard errors.
