@@ -108,9 +108,11 @@ def _documents(group: pd.DataFrame) -> pd.DataFrame:
     maybe = (sizes > 0) & (4 * common >= 3 * sizes)
     kept = maybe[owner]
     tokens, owner = ((ranks << np.uint64(48)) | (values >> np.uint64(16)))[kept].astype(np.int64), owner[kept]
+    counts = np.bincount(owner * COUNTERS + tokens % COUNTERS, minlength=len(sizes) * COUNTERS).astype(np.int32)
     tokens = np.split(tokens[np.lexsort((tokens, owner))], np.cumsum(np.where(maybe, common, 0))[:-1])
+    known = lambda values: [v if m else None for v, m in zip(values, maybe)]
     return pd.DataFrame({"row": head["rows"], "id": pd.array(head["ids"], "Int64"), "n": sizes,
-                         "tokens": [t if m else None for t, m in zip(tokens, maybe)]})
+                         "tokens": known(tokens), "counts": known(counts.reshape(-1, COUNTERS))})
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -156,19 +158,18 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     number = F.col(row) if row else F.monotonically_increasing_id()
     sent = docs.select(number.alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(_send(ranges), _POSTINGS)
     sets = stored(sent.groupBy("range").applyInPandas(_shared, _POSTINGS).groupBy("chunk")
-                  .applyInPandas(_documents, "row long, id long, n int, tokens array<long>"), "common-sequences")
+                  .applyInPandas(_documents, "row long, id long, n int, tokens array<long>, counts array<int>"), "common-sequences")
     # Equal sets are one node, named by its smallest row. Sets with sequences of their own are unlike all others.
     same = F.when(F.size("tokens") == F.col("n"), F.sha2(F.array_join("tokens", ","), 256)).otherwise(F.col("row").cast("string"))
     keyed = stored(sets.where("tokens is not null").select("row", same.alias("same")), "set-digests")
     names = keyed.groupBy("same").agg(F.min("row").alias("node"))
     members = stored(keyed.join(names, "same").select("row", "node"), "members")
-    nodes = stored(sets.join(small_side(members.where("row = node").select("row")), "row").select(F.col("row").alias("node"), "n", "tokens"), "nodes")
+    nodes = stored(sets.join(small_side(members.where("row = node").select("row")), "row").select(F.col("row").alias("node"), "n", "tokens", "counts"), "nodes")
     groups = stored(nodes.select("node", F.col("node").alias("grp")), "groups")
 
     own = F.col("n") - F.size("tokens")  # sequences that no other document holds come first
     in_prefix = F.greatest(F.col("n") - F.ceil(F.col("n") * 0.75) + 1 - own, F.lit(0)).cast("int")
-    counters = F.transform(F.sequence(F.lit(0), F.lit(COUNTERS - 1)), lambda c: F.size(F.filter("tokens", lambda t: t % COUNTERS == c)))
-    prefix = stored(nodes.select("node", "n", own.alias("own"), counters.alias("counts"), F.posexplode(F.slice("tokens", 1, in_prefix)).alias("i", "token"))
+    prefix = stored(nodes.select("node", "n", own.alias("own"), "counts", F.posexplode(F.slice("tokens", 1, in_prefix)).alias("i", "token"))
                     .withColumn("at", F.col("own") + F.col("i")).drop("i"), "prefixes")
 
     for turn in range(HUB_ROUNDS):
