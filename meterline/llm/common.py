@@ -87,12 +87,12 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
-def in_chunks(texts: list[bytes], limit: int = 1 << 20):
-    """Slices of a list of texts that hold about ``limit`` bytes each, so that memory is bounded."""
+def in_chunks(texts: list, limit: int = 1 << 20, most: int = 1 << 20):
+    """Slices of a list of texts that hold about ``limit`` characters and ``most`` texts each."""
     first, size = 0, 0
     for i, t in enumerate(texts):
         size += len(t)
-        if size >= limit:
+        if size >= limit or i + 1 - first == most:
             yield slice(first, i + 1)
             first, size = i + 1, 0
     if first < len(texts):
@@ -119,6 +119,12 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def by_range(values: np.ndarray, ranges: int):
+    """The parts of sorted 64-bit numbers in each of as many equal ranges, without empty ones."""
+    edges = np.searchsorted(values, np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64))
+    return [(r, part) for r, part in enumerate(np.split(values, edges)) if len(part)]
+
+
 #: Rows of two numbers that a broadcast may hold.
 SMALL_ROWS = 1_000_000
 

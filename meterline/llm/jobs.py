@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.sources.tables import read_table
 
-from . import exact_dedup, fingerprints, languages, mixing, near_dedup, packing, personal_data, toxicity
+from . import exact_dedup, fingerprints, language_model, languages, mixing, near_dedup, packing, personal_data, substring_dedup, toxicity
 
 
 def _ranks_path() -> str:
@@ -62,3 +62,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by near copies, over all texts."""
     return near_dedup.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a word model learnt from six sevenths of them."""
+    return language_model.scored_documents(read_table(spark, data_dir, "documents"), held_out("doc_id", 7))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return substring_dedup.without_repeats(read_table(spark, data_dir, "documents"), keep_text=False)

@@ -26,11 +26,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import hashed_words, in_chunks, mixed, packed, partitions, shingle_hashes, small_side, stored, unpacked
+from .common import by_range, hashed_words, in_chunks, mixed, packed, partitions, shingle_hashes, small_side, stored, unpacked
 
 SHINGLE = 5
 #: Bytes of text whose postings a task packs together, and documents at most.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 HUB_ROUNDS = 2
 #: Groups of hashes whose counts bound how much two sets differ.
 COUNTERS = 16
@@ -60,17 +60,14 @@ def shingle_sets(texts: list[bytes], k: int = SHINGLE) -> tuple[np.ndarray, np.n
 def _send(ranges: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode("utf-8", "replace") for t in batch["text"]]
-            for part in in_chunks(texts, CHUNK_BYTES):
-                for first in range(part.start, part.stop, 0xFFFF):
-                    own = slice(first, min(first + 0xFFFF, part.stop))
-                    values, sizes = shingle_sets(texts[own])
-                    rows = batch["row"].iloc[own].tolist()
-                    edges = np.searchsorted(values, np.array([(r << 64) // ranges for r in range(ranges)], np.uint64))
-                    out = [(r, rows[0], packed(v), None, None, None, None) for r, v in enumerate(np.split(values, edges[1:])) if len(v)]
-                    ids = [None if pd.isna(i) else int(i) for i in batch["id"].iloc[own]]
-                    out.append((rows[0] % ranges, rows[0], None, None, rows, ids, sizes.tolist()))
-                    yield pd.DataFrame(out, columns=["range", "chunk", "hashes", "ranks", "rows", "ids", "sizes"])
+            texts = [t or "" for t in batch["text"]]
+            for own in in_chunks(texts, CHUNK_BYTES, 0xFFFF):
+                values, sizes = shingle_sets([t.encode("utf-8", "replace") for t in texts[own]])
+                rows = batch["row"].iloc[own].tolist()
+                out = [(r, rows[0], packed(v), None, None, None, None) for r, v in by_range(values, ranges)]
+                ids = [None if pd.isna(i) else int(i) for i in batch["id"].iloc[own]]
+                out.append((rows[0] % ranges, rows[0], None, None, rows, ids, sizes.tolist()))
+                yield pd.DataFrame(out, columns=["range", "chunk", "hashes", "ranks", "rows", "ids", "sizes"])
 
     return send
 
