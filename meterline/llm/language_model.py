@@ -30,7 +30,10 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 #: Sweeps whose seatings are dropped, and sweeps that are averaged.
 BURN_IN, SAMPLES = 2, 2
 
+SUMS = ("n_tokens", "n_known", "base_score", "score")
+
 _LOW = np.uint64(CLASS_BITS + TEXT_BITS)
+_TEXT = np.uint64((1 << TEXT_BITS) - 1)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -62,16 +65,18 @@ def _send(ranges: int, by_text: bool):
                 rows = batch["row"].iloc[own].to_numpy() if by_text else None
                 out, at = [], 0
                 for r, part in by_range(values, ranges):
-                    text = np.unique(part & np.uint64((1 << TEXT_BITS) - 1)).astype(int) if by_text else None
-                    dense = part if not by_text else part - (part & np.uint64((1 << TEXT_BITS) - 1)) + np.searchsorted(text, (part & np.uint64((1 << TEXT_BITS) - 1)).astype(int)).astype(np.uint64)
-                    out.append((r, packed(dense), counts[at : at + len(part)].astype(np.uint32).tobytes(), rows[text] if by_text else None))
+                    dense, text = part, None
+                    if by_text:  # number only the texts that have words in this range
+                        text, number = np.unique(part & _TEXT, return_inverse=True)
+                        dense, text = part - (part & _TEXT) + number.astype(np.uint64), text.astype(int)
+                    out.append((r, packed(dense), counts[at : at + len(part)].astype(np.uint32).tobytes(), int(rows[0]) if by_text else 0, rows[text] if by_text else None))
                     at += len(part)
-                yield pd.DataFrame(out, columns=["range", "tokens", "counts", "rows"])
+                yield pd.DataFrame(out, columns=["range", "tokens", "counts", "chunk", "rows"])
 
     return send
 
 
-_SENT = "range int, tokens binary, counts binary, rows array<long>"
+_SENT = "range int, tokens binary, counts binary, chunk long, rows array<long>"
 
 
 def _summed(group: pd.DataFrame) -> pd.DataFrame:
@@ -160,28 +165,35 @@ def _score(before: dict, totals: dict):
     new_word = (STRENGTH + DISCOUNT * totals["parent_tables"]) / (v + 1) / parent_all
 
     def score(model: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        seen, own, chance, count, words = (np.zeros(1), np.zeros(1), np.zeros(1), np.zeros(1, int), np.zeros(1, np.uint64))
-        seen = np.zeros(1, np.uint64)
+        seen = words = np.zeros(1, np.uint64)
+        own, chance, count = np.zeros((3, 1))
         if len(model):
             values, c, k, word, words, t, parent, parent_tables = _sweep(model["tokens"].iloc[0], model["counts"].iloc[0], before, 0)
             seen, own = values >> np.uint64(TEXT_BITS), (c - DISCOUNT * t) / (STRENGTH + totals["customers"][k])
             chance, count = (parent - DISCOUNT * parent_tables) / parent_all, np.bincount(word, weights=c)
         out = []
-        for tokens_, counts, rows in zip(sent["tokens"], sent["counts"], sent["rows"]):
+        for tokens_, counts, chunk, rows in zip(sent["tokens"], sent["counts"], sent["chunk"], sent["rows"]):
             values, times = unpacked(tokens_), np.frombuffer(counts, np.uint32)
-            text = (values & np.uint64((1 << TEXT_BITS) - 1)).astype(int)
+            text = (values & _TEXT).astype(int)
             pair, w = values >> np.uint64(TEXT_BITS), values >> _LOW
             i, j = np.minimum(np.searchsorted(seen, pair), len(seen) - 1), np.minimum(np.searchsorted(words, w), len(words) - 1)
             known = (words[j] == w) & (count[j] > 0)
             p = np.where(seen[i] == pair, own[i], 0) + back[(pair & np.uint64(CLASSES - 1)).astype(int)] * (np.where(known, chance[j], 0) + new_word)
             base = np.log10((np.where(known, count[j], 0) + 1) / (n + v + 1))
             add = lambda x: np.bincount(text, weights=times * x, minlength=len(rows))
-            out.append(pd.DataFrame({"row": rows, "n_tokens": add(1).astype(int), "n_known": add(known).astype(int), "base_score": add(base), "score": add(np.log10(p))}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["row", "n_tokens", "n_known", "base_score", "score"])
+            out.append((chunk, rows, add(1), add(known), add(base), add(np.log10(p))))
+        return pd.DataFrame(out, columns=["chunk", "rows", *SUMS])
 
     return score
 
 
+def _texts(group: pd.DataFrame) -> pd.DataFrame:
+    """Add up what the ranges found for the texts of a chunk."""
+    rows, at = np.unique(np.concatenate(group["rows"].tolist()), return_inverse=True)
+    total = lambda c: np.bincount(at, weights=np.concatenate(group[c].tolist()))
+    return pd.DataFrame({"row": rows} | {c: total(c) for c in SUMS})
+
+
 def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the log10 probability of its text, learnt from those not held out.
 
@@ -192,7 +204,7 @@ def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id",
     ids = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id), held_out.alias("held_out"), F.col(text).alias("text")), "numbered-documents")
     sent = ids.select("row", "text").mapInPandas(_send(partitions(docs.sparkSession), True), _SENT)
     parts = counted.select("range", "tokens", "counts").groupBy("range").cogroup(sent.groupBy("range")).applyInPandas(
-        _score(before, totals), "row long, n_tokens long, n_known long, base_score double, score double")
-    sums = parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+        _score(before, totals), "chunk long, rows array<long>, " + ", ".join(f"{c} array<double>" for c in SUMS))
+    sums = parts.groupBy("chunk").applyInPandas(_texts, "row long, " + ", ".join(f"{c} double" for c in SUMS))
     return ids.select("row", doc_id, "held_out").join(sums, "row").select(
-        doc_id, "held_out", "n_tokens", "n_known", F.lit(int(totals["customers"].sum())).cast("long").alias("train_tokens"), "base_score", "score")
+        doc_id, "held_out", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(int(totals["customers"].sum())).cast("long").alias("train_tokens"), "base_score", "score")
