@@ -86,7 +86,7 @@ def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, grade in zip(batch["text"], batch["grade"]):
             seen[grade > 0].update(text_features(text))
-    for toxic in (0, 1):
+    for toxic in filter(seen.__getitem__, (0, 1)):
         yield pd.DataFrame({"feature": list(seen[toxic]), "toxic": toxic, "n": list(seen[toxic].values())})
 
 
