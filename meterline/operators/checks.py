@@ -179,7 +179,11 @@ def verify_gold(silver: DataFrame, daily: DataFrame, date_hour: DataFrame, vendo
     )
 
 
-def verdict(report: DataFrame) -> bool:
-    """True only when every check of a report passed."""
-    row = report.agg(F.coalesce(F.bool_and("passed"), F.lit(True)).alias("ok")).first()
-    return bool(row["ok"])
+#: Checks of a whole Gold report.
+GOLD_CHECKS = 11
+
+
+def verdict(report: DataFrame, checks: int = GOLD_CHECKS) -> bool:
+    """True only when the report holds all its checks and every one passed."""
+    row = report.agg(F.count_if("passed").alias("passed"), F.count("*").alias("all")).first()
+    return row["passed"] == row["all"] == checks

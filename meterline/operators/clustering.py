@@ -19,7 +19,7 @@ from meterline.sources.workspace import checkpoint_root
 POSITION = ["pickup_latitude", "pickup_longitude"]
 
 
-def pickup_hotspots(silver: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def pickup_hotspots(silver: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """``k`` pickup clusters: ``cluster_id``, ``center_latitude``, ``center_longitude``, ``trips``.
 
     Points are positions in degrees, repeats counted. The point table is
@@ -32,6 +32,8 @@ def pickup_hotspots(silver: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     ).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="cluster_id").fit(points)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"centers still moved after {max_iter} iterations; allow more with max_iter")
     assigned = model.transform(points)
     return assigned.groupBy("cluster_id").agg(
         F.avg("pickup_latitude").alias("center_latitude"),

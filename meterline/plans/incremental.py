@@ -10,7 +10,7 @@ next attempt of that run replaces, so no row is lost or repeated.
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from meterline.sources.tables import list_folder
 ARRIVAL = "received_at"
 
 
-COMMIT_SCHEMA = "run int, upper timestamp, rows long"
+#: Arrival bounds are microseconds since 1970, which no time zone can shift.
+COMMIT_SCHEMA = "run int, upper long, rows long"
 
 
 def committed_runs(spark: SparkSession, root: str) -> list[int]:
@@ -40,14 +41,19 @@ def last_commit(spark: SparkSession, root: str):
 
 
 def _commit(spark: SparkSession, root: str, run: int, upper, rows: int) -> None:
-    entry = spark.createDataFrame([(run, upper, rows)], "run int, upper timestamp, rows long")
+    entry = spark.createDataFrame([(run, upper, rows)], COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/run={run}")
 
 
-def arrivals_after(landed: DataFrame, lower, upper) -> DataFrame:
-    cond = F.col(ARRIVAL) <= F.lit(upper)
+def _instant(micros: int):
+    return F.timestamp_micros(F.lit(micros))
+
+
+def arrivals_after(landed: DataFrame, lower: int | None, upper: int) -> DataFrame:
+    """Rows that arrived after ``lower`` (None: ever) and up to ``upper``, in microseconds."""
+    cond = F.col(ARRIVAL) <= _instant(upper)
     if lower is not None:
-        cond = cond & (F.col(ARRIVAL) > F.lit(lower))
+        cond = cond & (F.col(ARRIVAL) > _instant(lower))
     return landed.where(cond)
 
 
@@ -55,17 +61,24 @@ def run_silver_increment(spark: SparkSession, landed: DataFrame, root: str, uppe
                          commit: bool = True) -> int:
     """Clean the rows that arrived after the committed point (up to ``upper``) into Silver.
 
+    Rows that share the committed point's arrival time but landed after its run are taken too:
+    of that one instant, the landed rows are compared with the stored ones.
     Appends one run folder and records the new committed point; returns the
     number of rows appended. ``commit=False`` writes without committing, as
     a run stopped before its commit would.
     """
     run, lower = last_commit(spark, root)
     if upper is None:
-        pending = landed if lower is None else landed.where(F.col(ARRIVAL) > F.lit(lower))
-        upper = pending.agg(F.max(ARRIVAL)).first()[0]
+        pending = landed if lower is None else landed.where(F.col(ARRIVAL) > _instant(lower))
+        upper = pending.agg(F.unix_micros(F.max(ARRIVAL))).first()[0]
         if upper is None:
-            return 0
-    batch = rules.clean_trips(arrivals_after(landed, lower, upper), strict=True, keep=(ARRIVAL,))
+            upper = 0 if lower is None else lower
+    clean = lambda rows: rules.clean_trips(rows, strict=True, keep=(ARRIVAL,))
+    batch = clean(arrivals_after(landed, lower, upper))
+    if lower is not None:
+        at_bound = F.col(ARRIVAL) == _instant(lower)
+        stored = read_committed(spark, root, batch.columns).where(at_bound)
+        batch = batch.unionByName(clean(landed.where(at_bound)).exceptAll(stored))
     counted = F.count(F.lit(1)).alias("rows")
     from pyspark.sql import Observation
 
@@ -85,18 +98,17 @@ def read_committed(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return data if columns is None else data.select(*columns)
 
 
-def split_points(landed: DataFrame, runs: int) -> list:
-    """Upper bounds cutting the arrival span into ``runs`` equal time ranges."""
-    lo, hi = landed.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
+def split_points(landed: DataFrame, runs: int) -> list[int]:
+    """Upper bounds, in microseconds, cutting the arrival span into ``runs`` equal time ranges."""
+    lo, hi = landed.agg(F.unix_micros(F.min(ARRIVAL)), F.unix_micros(F.max(ARRIVAL))).first()
     if lo is None:
         return []
-    step = (hi - lo) / runs
-    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
+    return [lo + (hi - lo) * (i + 1) // runs for i in range(runs - 1)] + [hi]
 
 
 def catch_up(spark: SparkSession, landed: DataFrame, root: str, runs: int = 3) -> DataFrame:
     """Process everything landed in ``runs`` increments and return the committed Silver."""
-    for upper in split_points(landed, runs):
+    for upper in split_points(landed, runs) or [0]:  # an empty table gives an empty Silver
         run_silver_increment(spark, landed, root, upper)
     return read_committed(spark, root, [*SILVER_COLUMNS, ARRIVAL])
 
@@ -114,7 +126,7 @@ def merge_increment(spark: SparkSession, batch: DataFrame, root: str, key: str =
     merged = dedup.merge_latest(current, batch, key)
     path = f"{root}/data/run={run + 1}"
     merged.write.mode("overwrite").parquet(path)
-    _commit(spark, root, run + 1, dt.datetime.now(dt.timezone.utc), 0)
+    _commit(spark, root, run + 1, time.time_ns() // 1000, 0)
     return path
 
 

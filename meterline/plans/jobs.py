@@ -325,14 +325,16 @@ def weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.weighted_means(daily_metrics(spark, data_dir))
 
 
-def daily_slice(spark: SparkSession, data_dir: str, start_date="2026-02-01", end_date="2026-02-28") -> DataFrame:
+def daily_slice(spark: SparkSession, data_dir: str, start_date=None, end_date=None,
+                single_day: bool = False) -> DataFrame:
     """Daily Gold within an inclusive date range, zero-filled, in date order."""
-    return serving.daily_slice(daily_metrics(spark, data_dir), start_date, end_date)
+    return serving.daily_slice(daily_metrics(spark, data_dir), start_date, end_date, single_day)
 
 
-def hourly_slice(spark: SparkSession, data_dir: str, start_date="2026-02-01", end_date="2026-02-28") -> DataFrame:
+def hourly_slice(spark: SparkSession, data_dir: str, start_date=None, end_date=None,
+                 single_day: bool = False) -> DataFrame:
     """Hourly Gold within an inclusive date range, in date and hour order."""
-    return serving.hourly_slice(date_hour_metrics(spark, data_dir), start_date, end_date)
+    return serving.hourly_slice(date_hour_metrics(spark, data_dir), start_date, end_date, single_day)
 
 
 def vendor_slice(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> DataFrame:
@@ -340,9 +342,10 @@ def vendor_slice(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> D
     return serving.vendor_slice(vendor_metrics(spark, data_dir), vendor_key)
 
 
-def network_kpis(spark: SparkSession, data_dir: str, start_date="2026-03-01", end_date="2026-03-31") -> DataFrame:
+def network_kpis(spark: SparkSession, data_dir: str, start_date=None, end_date=None,
+                 single_day: bool = False) -> DataFrame:
     """Headline KPIs over a date range: totals and trip-weighted averages."""
-    return serving.network_kpis(daily_metrics(spark, data_dir), start_date, end_date)
+    return serving.network_kpis(daily_metrics(spark, data_dir), start_date, end_date, single_day)
 
 
 def vendor_kpis(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> DataFrame:
@@ -350,9 +353,10 @@ def vendor_kpis(spark: SparkSession, data_dir: str, vendor_key: str = "1") -> Da
     return serving.vendor_kpis(vendor_metrics(spark, data_dir), vendor_key)
 
 
-def hour_profile(spark: SparkSession, data_dir: str, start_date="2026-01-05", end_date="2026-01-11") -> DataFrame:
+def hour_profile(spark: SparkSession, data_dir: str, start_date=None, end_date=None,
+                 single_day: bool = False) -> DataFrame:
     """A date range of hourly Gold rolled up to a 24-hour profile."""
-    return serving.hour_profile(date_hour_metrics(spark, data_dir), start_date, end_date)
+    return serving.hour_profile(date_hour_metrics(spark, data_dir), start_date, end_date, single_day)
 
 
 # Estimates and models.

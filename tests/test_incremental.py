@@ -34,7 +34,7 @@ def test_runs_with_a_stopped_run_lose_and_repeat_nothing(spark, scratch):
     # A run stopped after writing but before committing is invisible and redone.
     incremental.run_silver_increment(spark, landed, scratch, cuts[1], commit=False)
     assert incremental.read_committed(spark, scratch).count() == rules.clean_trips(
-        landed.where(F.col("received_at") <= F.lit(cuts[0]))).count()
+        landed.where(F.col("received_at") <= F.timestamp_micros(F.lit(cuts[0])))).count()
     incremental.run_silver_increment(spark, landed, scratch, cuts[1])
     incremental.run_silver_increment(spark, landed, scratch)
     assert incremental.run_silver_increment(spark, landed, scratch) == 0
@@ -58,3 +58,18 @@ def test_duplicate_report_and_exact_removal(spark):
     report = {r.id: (r.row_count, r.versions) for r in dedup.duplicate_id_report(landed).collect()}
     assert report["id0"] == (3, 2) and report["id3"] == (2, 2) and "id4" not in report
     assert dedup.exact_duplicates_removed(landed).count() == 12
+
+
+def test_rows_that_land_late_with_the_committed_arrival_time_are_taken(spark, scratch):
+    landed = _landed(spark)
+    last = landed.agg(F.max("received_at")).first()[0]
+    late = landed.where(F.col("received_at") == F.lit(last)).limit(1)
+    incremental.run_silver_increment(spark, landed, scratch)
+    before = incremental.read_committed(spark, scratch).count()
+    assert incremental.run_silver_increment(spark, landed.unionByName(late), scratch) == 1
+    assert incremental.run_silver_increment(spark, landed.unionByName(late), scratch) == 0
+    assert incremental.read_committed(spark, scratch).count() == before + 1
+
+
+def test_an_empty_table_gives_an_empty_silver(spark, scratch):
+    assert incremental.catch_up(spark, _landed(spark).limit(0), scratch).count() == 0

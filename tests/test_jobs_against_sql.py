@@ -69,7 +69,12 @@ CASES = [
 ]
 
 
+#: The date ranges that the expected SQL covers.
+RANGES = {"daily_slice": ("2026-02-01", "2026-02-28"), "hourly_slice": ("2026-02-01", "2026-02-28"),
+          "network_kpis": ("2026-03-01", "2026-03-31"), "hour_profile": ("2026-01-05", "2026-01-11")}
+
+
 @pytest.mark.parametrize("name,statement,ordered", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_dir, name, statement, ordered):
-    assert_same(getattr(jobs, name)(spark, data_dir), data_dir, statement, ordered=ordered)
+    assert_same(getattr(jobs, name)(spark, data_dir, *RANGES.get(name, ())), data_dir, statement, ordered=ordered)
 

@@ -126,6 +126,7 @@ def test_verify_gold_fails_when_a_date_is_missing(spark):
     vendor = metrics.grain_metrics(silver, "vendor")
     report = checks.verify_gold(silver, daily, hourly, vendor)
     assert report.count() == 11 and checks.verdict(report)
+    assert not checks.verdict(report.limit(0)) and not checks.verdict(report.limit(5))
     damaged = daily.where("pickup_date <> date'2016-01-02'")
     report = checks.verify_gold(silver, damaged, hourly, vendor)
     failed = [(r.check, r.gold_table, r.violations) for r in report.where("not passed").collect()]
