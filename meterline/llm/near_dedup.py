@@ -32,7 +32,8 @@ from .common import by_range, hashed_words, in_chunks, mixed, packed, partitions
 SHINGLE = 5
 #: Bytes of text whose postings a task packs together, and documents at most.
 CHUNK_BYTES = 6 << 20
-#: Hub rounds go on while more pairs than this, for each rare sequence of a document, are left to compare.
+#: Hub rounds go on while more pairs than this, for each rare sequence of a document, are left to
+#: compare and the last round has at least halved them. The rest is compared pair by pair.
 PAIRS_LEFT = 0.25
 #: Groups of hashes whose counts bound how much two sets differ.
 COUNTERS = 16
@@ -171,7 +172,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     prefix = stored(nodes.select("node", "n", own.alias("own"), "counts", F.posexplode(F.slice("tokens", 1, in_prefix)).alias("i", "token"))
                     .withColumn("at", F.col("own") + F.col("i")).drop("i"), "prefixes")
 
-    entries, linked = prefix.count(), True
+    entries, before = prefix.count(), float("inf")
     for turn in count():
         # Left are pairs of different groups. One of the two is outside its sequence's largest group.
         here = prefix.join(groups, "node")
@@ -179,8 +180,9 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
         largest = sizes.groupBy("token").agg(F.max(F.struct("count", "grp")).alias("top"), F.sum("count").alias("all"), F.count("*").alias("parts"))
         largest = stored(largest.where("parts > 1").select("token", F.col("top.grp").alias("top"), F.expr("(all - top.count) * all").alias("pairs")), "divided-sequences")
         left = largest.agg(F.sum("pairs")).first()[0] or 0
-        if turn and (left <= PAIRS_LEFT * entries or not linked):
+        if turn and (left <= PAIRS_LEFT * entries or left > before / 2):
             break
+        before = left if turn else float("inf")
         # Hubs are chosen by sequence and class of length, so that lengths allow a link.
         here = here.select("token", "node", "grp", F.floor(F.log("n") / 0.2).alias("size_class"))
         hub = here.groupBy("token", "size_class").agg(
@@ -189,8 +191,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
         # The hubs that a document shares most of its rare sequences with: one at first, later more.
         best = (near.groupBy("node", F.col("hub.node").alias("b")).count().groupBy(F.col("node").alias("a"))
                 .agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), False), 1, 4 if turn else 1).alias("best")))
-        links = stored(_similar(best.select("a", F.explode("best.b").alias("b")), nodes), "links")
-        groups, linked = _merged(groups, links), not links.isEmpty()
+        groups = _merged(groups, _similar(best.select("a", F.explode("best.b").alias("b")), nodes))
     mixed_rows = stored(here.join(largest.drop("pairs"), "token"), "mixed-sequences")
     a, b = mixed_rows.where("grp != top").alias("a"), mixed_rows.alias("b")
     need = _needed(F.col("a.n"), F.col("b.n"))
