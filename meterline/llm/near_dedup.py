@@ -11,7 +11,9 @@ document with too few of these can't have a near copy and is done.
 
 Large groups of copies don't make all pairs. Equal sets count once. In each round documents are
 compared with one hub per common sequence, and linked groups are merged; at last the remaining
-pairs of different groups are compared, whichever sequence they share.
+pairs of different groups are compared, whichever sequence they share. The first hubs are the
+documents whose sequences are the most frequent ones: of many edited copies, these are the least
+edited, and what resembles any copy mostly resembles them.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. Documents with fewer
 words than a sequence have their whole text as one; those without words are linked with nothing.
@@ -165,11 +167,13 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     names = keyed.groupBy("same").agg(F.min("row").alias("node"))
     members = stored(keyed.join(names, "same").select("row", "node"), "members")
     nodes = stored(sets.join(small_side(members.where("row = node").select("row")), "row").select(F.col("row").alias("node"), "n", "tokens", "counts"), "nodes")
+    # Tokens start with the rank of their frequency; sequences of the document's own count as 0.
+    typical = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, t: s + F.shiftright(t, 48)) / F.col("n")
     groups = stored(nodes.select("node", F.col("node").alias("grp")), "groups")
 
     own = F.col("n") - F.size("tokens")  # sequences that no other document holds come first
     in_prefix = F.greatest(F.col("n") - F.ceil(F.col("n") * 0.75) + 1 - own, F.lit(0)).cast("int")
-    prefix = stored(nodes.select("node", "n", own.alias("own"), "counts", F.posexplode(F.slice("tokens", 1, in_prefix)).alias("i", "token"))
+    prefix = stored(nodes.select("node", "n", own.alias("own"), "counts", typical.alias("typical"), F.posexplode(F.slice("tokens", 1, in_prefix)).alias("i", "token"))
                     .withColumn("at", F.col("own") + F.col("i")).drop("i"), "prefixes")
 
     entries, before = prefix.count(), float("inf")
@@ -184,9 +188,10 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
             break
         before = left if turn else float("inf")
         # Hubs are chosen by sequence and class of length, so that lengths allow a link.
-        here = here.select("token", "node", "grp", F.floor(F.log("n") / 0.2).alias("size_class"))
+        fitness = F.xxhash64("node", F.lit(turn)) if turn else F.col("typical")
+        here = here.select("token", "node", "grp", fitness.alias("fitness"), F.floor(F.log("n") / 0.2).alias("size_class"))
         hub = here.groupBy("token", "size_class").agg(
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "grp")).alias("hub"), F.min("grp").alias("g1"), F.max("grp").alias("g2")).where("g1 < g2")
+            F.max(F.struct("fitness", "node", "grp")).alias("hub"), F.min("grp").alias("g1"), F.max("grp").alias("g2")).where("g1 < g2")
         near = here.join(hub, ["token", "size_class"]).where(F.col("grp") != F.col("hub.grp"))
         # The hubs that a document shares most of its rare sequences with: one at first, later more.
         best = (near.groupBy("node", F.col("hub.node").alias("b")).count().groupBy(F.col("node").alias("a"))
