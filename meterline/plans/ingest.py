@@ -7,26 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import profiling
-from meterline.operators.quarantine import data_lines, parse_lines, split_lines
+from meterline.operators.quarantine import split_lines
 from meterline.plans import layers
-from meterline.sources.csv import read_inferred_csv, read_numbered_lines, read_trip_csv
+from meterline.sources.csv import line_counts, read_inferred_csv, read_numbered_lines, read_trip_csv
 from meterline.sources.tables import overwrite_layer, read_layer
 
 
-def bronze_ingest(spark: SparkSession, csv_path, bronze_path: str, exact_first_line: bool = False
-                  ) -> layers.LayerRun:
+def bronze_ingest(spark: SparkSession, csv_path, bronze_path: str) -> layers.LayerRun:
     """Load CSV exports into Bronze (replacing it) and report the Bronze row count.
 
-    By default this is Spark's CSV reader in one scan; it takes a file's first
-    non-blank line as the header. ``exact_first_line`` instead numbers the
-    lines and drops line 1 of every file whatever it holds (a blank first line
-    included), at the cost of a second scan and a join with the per-split
-    line counts.
+    Line 1 of every file is dropped whatever it holds, a blank one included.
     """
-    if not exact_first_line:
-        return layers.ingest_csv(spark, csv_path, bronze_path)
-    lines = read_numbered_lines(spark, csv_path)
-    return layers.write_bronze(parse_lines(data_lines(lines)), bronze_path)
+    return layers.ingest_csv(spark, csv_path, bronze_path)
 
 
 def ingest_reconciliation(spark: SparkSession, csv_path, file_column: Column | None = None) -> DataFrame:
@@ -36,12 +28,7 @@ def ingest_reconciliation(spark: SparkSession, csv_path, file_column: Column | N
     ``bronze_rows``. For every file bronze_rows = total_lines - header_lines
     - blank_lines, which shows the ingest dropped nothing else.
     """
-    lines = read_numbered_lines(spark, csv_path, file_column)
-    per_file = lines.groupBy("file").agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(F.col("line_no") == 1).cast("bigint").alias("header_lines"),
-        F.count_if((F.col("line_no") > 1) & (F.col("line") == "")).cast("bigint").alias("blank_lines"),
-    )
+    per_file = line_counts(spark, csv_path, file_column)
     bronze = read_trip_csv(spark, csv_path, file_column, with_source=True)
     rows = bronze.groupBy("file").agg(F.count(F.lit(1)).alias("bronze_rows"))
     out = per_file.join(rows, "file", "left")

@@ -2,8 +2,9 @@
 
 Each job takes a SparkSession and the folder holding ``trip_records``,
 ``trip_lines`` and ``trip_requests`` as Parquet, and returns a DataFrame.
-Read-only jobs stay lazy; jobs that store layers write under the
-session's checkpoint folder and return what they stored, read back.
+Read-only jobs stay lazy; jobs that store layers return what they stored,
+read back. They replace the layer at ``out``, or without it write to a new
+folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -81,38 +82,38 @@ def ordered_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Layers.
 
-def bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Landed rows stored as Bronze (eleven raw columns, unfiltered), replacing any earlier copy."""
-    out = new_output_dir(spark, "bronze")
+    out = out or new_output_dir(spark, "bronze")
     run = layers.write_bronze(landed_trips(spark, data_dir), out)
     return read_layer(spark, run.path, RAW_SCHEMA)
 
 
-def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trips(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Strict Silver stored as Parquet; the rows after each cleaning stage are observed and logged."""
-    out = new_output_dir(spark, "silver")
+    out = out or new_output_dir(spark, "silver")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=True)
     return read_layer(spark, run.path, SILVER_SCHEMA)
 
 
-def silver_trips_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trips_lenient(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lenient Silver (no positive-vendor rule) stored as Parquet."""
-    out = new_output_dir(spark, "silver-lenient")
+    out = out or new_output_dir(spark, "silver-lenient")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=False)
     return read_layer(spark, run.path, SILVER_SCHEMA)
 
 
-def silver_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_partitioned_by_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Silver stored with one folder per pickup date; rows per stored partition."""
-    out = new_output_dir(spark, "silver-by-date")
+    out = out or new_output_dir(spark, "silver-by-date")
     run = layers.write_silver(landed_trips(spark, data_dir), out, strict=True, partition_by=["pickup_date"])
     stored = read_layer(spark, run.path)
     return stored.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Daily, date-and-hour, hour-of-day and vendor Gold stored as separate tables, returned as one frame."""
-    out = new_output_dir(spark, "gold")
+    out = out or new_output_dir(spark, "gold")
     paths = layers.write_gold(strict_silver(spark, data_dir), out)
     return layers.gold_union(spark, paths)
 
@@ -142,12 +143,12 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_violation_counts(landed_trips(spark, data_dir))
 
 
-def rejected_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_trip_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rejected rows with their first broken rule, stored beside Silver.
 
     Rows per reject reason are logged from the stored table.
     """
-    out = new_output_dir(spark, "quarantine")
+    out = out or new_output_dir(spark, "quarantine")
     layers.overwrite_layer(rules.reject_reasons(landed_trips(spark, data_dir)), out)
     stored = read_layer(spark, out)
     per_reason = {r["reject_reason"]: r["count"] for r in stored.groupBy("reject_reason").count().collect()}

@@ -47,7 +47,7 @@ def write_bronze(raw: DataFrame, path: str) -> LayerRun:
 
 
 def ingest_csv(spark: SparkSession, csv_path, bronze_path: str) -> LayerRun:
-    """CSV exports to Bronze in one scan; the row count is observed on the write."""
+    """CSV exports to Bronze; the row count is observed on the write."""
     return write_bronze(read_trip_csv(spark, csv_path), bronze_path)
 
 

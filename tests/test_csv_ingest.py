@@ -133,15 +133,24 @@ def test_inferred_scan_takes_names_from_the_header(spark, scratch):
     assert df.count() == 2
 
 
-def test_exact_first_line_keeps_a_trip_after_a_blank_first_line(spark, scratch):
+def test_only_line_one_is_dropped_and_only_empty_lines_are_skipped(spark, scratch):
     folder = os.path.join(scratch, "blank-first")
     os.makedirs(folder)
     _write(folder, "d.csv", ["", GOOD, GOOD.replace("id1", "id2")])
-    exact = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "exact"), exact_first_line=True)
-    assert sorted(r.id for r in spark.read.parquet(exact.path).collect()) == ["id1", "id2"]
-    # The same files through both paths agree whenever no file starts with a blank line.
-    folder = _exports(scratch)
-    fast = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "fast"))
-    exact = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "exact2"), exact_first_line=True)
-    a, b = spark.read.parquet(fast.path), spark.read.parquet(exact.path)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    _write(folder, "e.csv", [HEADER, "  ", "", GOOD.replace("id1", "id3")])
+    bronze = ingest.bronze_ingest(spark, folder, os.path.join(scratch, "bronze"))
+    assert sorted(r.id for r in spark.read.parquet(bronze.path).collect()) == ["  ", "id1", "id2", "id3"]
+    report = {r.file[-5:]: tuple(r)[1:] for r in ingest.ingest_reconciliation(spark, folder).collect()}
+    assert report == {"d.csv": (3, 1, 0, 2), "e.csv": (4, 1, 1, 2)}
+
+
+def test_header_is_dropped_once_from_a_file_read_in_many_splits(spark, scratch):
+    folder = os.path.join(scratch, "long")
+    os.makedirs(folder)
+    _write(folder, "f.csv", [HEADER] + [GOOD.replace("id1", f"id{i}") for i in range(2000)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_trip_csv(spark, folder)
+        assert rows.count() == 2000 and rows.where("id = 'id'").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -70,3 +70,11 @@ def test_date_partitioned_silver_reads_back_whole(spark, data_dir, scratch):
     # A date filter on the store prunes to that day's folder.
     plan = stored.where("pickup_date = date'2026-02-01'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
+
+
+def test_layer_jobs_replace_the_layer_at_their_output_path(spark, data_dir, scratch):
+    for job in (jobs.bronze_snapshot, jobs.silver_trips, jobs.rejected_trip_quarantine):
+        path = f"{scratch}/{job.__name__}"
+        once = job(spark, data_dir, out=path).count()
+        job(spark, data_dir, out=path)
+        assert spark.read.parquet(path).count() == once
