@@ -130,6 +130,11 @@ def test_personal_data(docs):
     assert r.spans == "email:0:7,ip:61:68,card:28:47,phone:9:26"
 
 
+def test_very_long_numbers_are_no_cards(spark):
+    long = spark.createDataFrame([(1, "7 " * 200_000 + "x 4111 1111 1111 1111"), (2, "1" * 300_000), (3, "1." * 100_000)], "doc_id long, text string")
+    assert {r.doc_id: (r.n_card, r.n_phone) for r in personal_data.personal_data(long).collect()} == {1: (1, 0), 2: (0, 0), 3: (0, 0)}
+
+
 def test_fingerprints_estimate_common_sequences(spark):
     words = [f"w{i}" for i in range(600)]
     pairs = [(" ".join(words), " ".join(words[:600 - k] + [f"v{i}" for i in range(k)]), k) for k in (0, 60, 200, 600)]
