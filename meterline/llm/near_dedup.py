@@ -173,7 +173,9 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
 
     own = F.col("n") - F.size("tokens")  # sequences that no other document holds come first
     in_prefix = F.greatest(F.col("n") - F.ceil(F.col("n") * 0.75) + 1 - own, F.lit(0)).cast("int")
-    prefix = stored(nodes.select("node", "n", own.alias("own"), "counts", typical.alias("typical"), F.posexplode(F.slice("tokens", 1, in_prefix)).alias("i", "token"))
+    # Two steps, so that a document's sums are taken once and not again for each of its sequences.
+    rare = nodes.select("node", "n", own.alias("own"), "counts", typical.alias("typical"), F.slice("tokens", 1, in_prefix).alias("rare"))
+    prefix = stored(rare.select("node", "n", "own", "counts", "typical", F.posexplode("rare").alias("i", "token"))
                     .withColumn("at", F.col("own") + F.col("i")).drop("i"), "prefixes")
 
     entries, before = prefix.count(), float("inf")
