@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -110,6 +111,13 @@ def test_packing_leaves_no_gaps(docs, rows):
     assert max(map(sum, places.values())) <= 1024 and len(places) <= sum(p.length for p in pieces) / 1024 + 2
 
 
+def test_pipeline_returns_the_token_ids(spark, docs):
+    import corpus_pipeline
+
+    pieces = corpus_pipeline.packed(spark, docs, "").collect()
+    assert pieces and all(len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in pieces)
+
+
 def test_mixture_meets_targets(docs, rows):
     source, size = {r[0]: r[3] for r in rows}, {r[0]: len(_words(r[1])) for r in rows}
     taken, target = collections.Counter(), {}
