@@ -1,14 +1,16 @@
 """A hierarchical Pitman-Yor model of words, trained and applied where the words are counted.
 
-Every class of the word before has a restaurant whose customers are the words that followed; all
-restaurants share one parent, whose customers are their tables. Gibbs sampling seats the
-customers. All that concerns a word is kept together, in ranges of word hashes, so a sweep needs
-nothing from other ranges but the totals of each restaurant, a short table that is renewed after
-each sweep. The seatings after the first sweeps are averaged into the predictive probabilities.
+Every word has a restaurant whose customers are the words that followed it; all restaurants share
+one parent, whose customers are their tables. Gibbs sampling seats the customers. All that
+concerns a word is kept together, in ranges of word hashes. What ranges need from each other are
+the totals of the restaurants: a table by the word before, which is summed up after each sweep and
+joined to the ranges again. The seatings after the first sweeps are averaged into the predictive
+probabilities.
 
 Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token for
 each text. A word never seen in training has the probability that the parent leaves to one of
-``distinct + 1`` equally likely words. Null texts count as empty: they have only the end token.
+``distinct + 1`` equally likely words, and after such a word the parent alone decides. Null texts
+count as empty: they have only the end token.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import by_range, hashed_words, in_chunks, packed, partitions, stored, unpacked
 
-#: Bits of a token: hash of the word, class of the word before, number of the text in its chunk.
-CLASS_BITS, TEXT_BITS = 4, 14
-CLASSES = 1 << CLASS_BITS
+#: Bits of the hash of the word before, and of the number of a text in its chunk.
+BEFORE_BITS, TEXT_BITS = 40, 14
 CHUNK_CHARS = 6 << 20
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Sweeps whose seatings are dropped, and sweeps that are averaged.
@@ -32,62 +34,82 @@ BURN_IN, SAMPLES = 2, 2
 
 SUMS = ("n_tokens", "n_known", "base_score", "score")
 
-_LOW = np.uint64(CLASS_BITS + TEXT_BITS)
+_BEFORE = np.uint64((1 << BEFORE_BITS) - 1)
 _TEXT = np.uint64((1 << TEXT_BITS) - 1)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
-def tokens(texts: list[bytes]) -> np.ndarray:
-    """Word hash, class of the word before and text number of every token, as one number each."""
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every token, hash of the one before, and the number of its text."""
     found = []
     for part in in_chunks(texts):
         words, lengths = hashed_words([t.lower() for t in texts[part]])
-        ends = np.cumsum(lengths)
-        words = np.insert(words, ends, _END)
-        ends = ends + np.arange(len(lengths))
-        before = np.concatenate(([_END], words[:-1])) >> np.uint64(64 - CLASS_BITS)
-        owner = np.repeat(np.arange(part.start, part.stop, dtype=np.uint64), lengths + 1)
-        found.append((words >> _LOW << _LOW) | (before << np.uint64(TEXT_BITS)) | owner)
-    return np.concatenate(found)
+        words = np.insert(words, np.cumsum(lengths), _END)
+        before = np.concatenate(([_END], words[:-1])) >> np.uint64(64 - BEFORE_BITS)
+        found.append((words, before, np.repeat(np.arange(part.start, part.stop), lengths + 1)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _numbered(at: np.ndarray, low: np.ndarray, bits: int) -> np.ndarray:
+    return (at.astype(np.uint64) << np.uint64(bits)) | low.astype(np.uint64)
+
+
+def _cut(values: np.ndarray, first: int, last: int, bits: int) -> tuple[int, np.ndarray]:
+    """Where the values numbered from ``first`` to before ``last`` start, and these, numbered from 0."""
+    a, b = np.searchsorted(values, np.array([first << bits, last << bits], np.uint64))
+    return int(a), values[a:b] - np.uint64(first << bits)
+
+
+_SENT = "range long, chunk long, words binary, pairs binary, found binary, counts binary, ids array<string>, held_out array<boolean>, totals binary"
 
 
 def _send(ranges: int, by_text: bool):
-    """Counted tokens by range of word hashes; ``by_text`` keeps texts apart and adds their rows."""
+    """Word pairs of each chunk of texts by range of word hashes.
+
+    ``words`` are the distinct words, ``pairs`` their numbers with the word before. Counts are those
+    of the pairs in training or, ``by_text``, of ``found``: the pairs' numbers with those of texts.
+    """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for own in in_chunks(texts, CHUNK_CHARS, (1 << TEXT_BITS) - 1):
-                found = tokens([t.encode("utf-8", "replace") for t in texts[own]])
-                if not by_text:
-                    found = found >> np.uint64(TEXT_BITS) << np.uint64(TEXT_BITS)
-                values, counts = np.unique(found, return_counts=True)
-                rows = batch["row"].iloc[own].to_numpy() if by_text else None
-                out, at = [], 0
-                for r, part in by_range(values, ranges):
-                    dense, text = part, None
-                    if by_text:  # number only the texts that have words in this range
-                        text, number = np.unique(part & _TEXT, return_inverse=True)
-                        dense, text = part - (part & _TEXT) + number.astype(np.uint64), text.astype(int)
-                    out.append((r, packed(dense), counts[at : at + len(part)].astype(np.uint32).tobytes(), int(rows[0]) if by_text else 0, rows[text] if by_text else None))
-                    at += len(part)
-                yield pd.DataFrame(out, columns=["range", "tokens", "counts", "chunk", "rows"])
+            texts, held_out = [t or "" for t in batch["text"]], batch["held_out"].to_numpy(bool)
+            for own in in_chunks(texts, CHUNK_CHARS, 1 << TEXT_BITS):
+                word, before, owner = tokens([t.encode("utf-8", "replace") for t in texts[own]])
+                words, at = np.unique(word, return_inverse=True)
+                pairs, at = np.unique(_numbered(at, before, BEFORE_BITS), return_inverse=True)
+                out, first = [], 0
+                if by_text:
+                    found, counts = np.unique(_numbered(at, owner, TEXT_BITS), return_counts=True)
+                    out.append((-1 - chunk, chunk, None, None, None, None, batch["id"].iloc[own].tolist(), held_out[own], None))
+                else:
+                    counts = np.bincount(at, weights=~held_out[own][owner])
+                for r, some in by_range(words, ranges):
+                    start, part = _cut(pairs, first, first + len(some), BEFORE_BITS)
+                    first, places = first + len(some), None
+                    if by_text:
+                        start, places = _cut(found, start, start + len(part), TEXT_BITS)
+                    n = len(places if by_text else part)
+                    out.append((r, chunk, packed(some), packed(part), packed(places) if by_text else None, counts[start : start + n].astype(np.uint32).tobytes(), None, None, None))
+                yield pd.DataFrame(out, columns=["range", "chunk", "words", "pairs", "found", "counts", "ids", "held_out", "totals"])
+                chunk += 1
 
     return send
 
 
-_SENT = "range int, tokens binary, counts binary, chunk long, rows array<long>"
-
-
 def _summed(group: pd.DataFrame) -> pd.DataFrame:
-    values = np.concatenate([unpacked(t) for t in group["tokens"]])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]]).astype(np.int64)
-    values, at = np.unique(values, return_inverse=True)
+    each = [unpacked(w) for w in group["words"]]
+    words = np.unique(np.concatenate(each))
+    pairs = np.concatenate([_renumbered(unpacked(p), w, words) for p, w in zip(group["pairs"], each)])
+    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
+    pairs, at = np.unique(pairs, return_inverse=True)
     counts = np.bincount(at, weights=counts).astype(np.int64)
-    words = np.unique(values >> _LOW)
-    by_class = np.bincount((values >> np.uint64(TEXT_BITS)).astype(np.int64) & (CLASSES - 1), weights=counts, minlength=CLASSES)
-    return pd.DataFrame({"range": [group["range"].iloc[0]], "tokens": [packed(values)], "counts": [counts.tobytes()],
-                         "distinct": [len(words)], "customers": [by_class]})
+    return pd.DataFrame({"range": [group["range"].iloc[0]], "words": [packed(words)], "pairs": [packed(pairs)], "counts": [counts.tobytes()]})
+
+
+def _renumbered(pairs: np.ndarray, own: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Pairs with the numbers that their words have among ``words``."""
+    return _numbered(np.searchsorted(words, own)[(pairs >> np.uint64(BEFORE_BITS)).astype(np.int64)], pairs & _BEFORE, BEFORE_BITS)
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -107,91 +129,148 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-def _sweep(tokens_: bytes, counts: bytes, totals: dict, seed: int):
-    """Seat one range's customers; mean tables by token and, by word, customers and tables of the parent."""
-    values, c = unpacked(tokens_), np.frombuffer(counts, np.int64)
-    k = (values >> np.uint64(TEXT_BITS)).astype(np.int64) & (CLASSES - 1)
-    words, word = np.unique(values >> _LOW, return_inverse=True)
-    rng = np.random.default_rng([seed, int(values[0] >> _LOW)])
-    base = 1 / (totals["distinct"] + 1)
-    parent = np.bincount(word, minlength=len(words))
-    parent_tables = np.ones(len(words), np.int64)
-    sums = [np.zeros(len(c)), np.zeros(len(words)), np.zeros(len(words))]
-    for turn in range(BURN_IN + SAMPLES):
-        left = STRENGTH + DISCOUNT * totals["parent_tables"]
-        chance = (parent - DISCOUNT * parent_tables + left * base) / (STRENGTH + totals["tables"].sum())
-        t = seat(c, (STRENGTH + DISCOUNT * totals["tables"][k]) * chance[word], rng)
-        parent = np.bincount(word, weights=t).astype(np.int64)
-        parent_tables = seat(parent, np.full(len(words), left * base), rng)
-        if turn >= BURN_IN:
-            for total, now in zip(sums, (t, parent, parent_tables)):
-                total += now / SAMPLES
-    return values, c, k, word, words, *sums
+class _Range:
+    """The counted pairs of one range of words."""
+
+    def __init__(self, row: pd.Series):
+        self.words, self.pairs = unpacked(row["words"]), unpacked(row["pairs"])
+        self.counts = np.frombuffer(row["counts"], np.int64)
+        self.word = (self.pairs >> np.uint64(BEFORE_BITS)).astype(np.int64)
+        self.before, self.k = np.unique(self.pairs & _BEFORE, return_inverse=True)
+
+    def by_word(self, x: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, weights=x, minlength=len(self.words))
 
+    def sweep(self, tables: np.ndarray, totals: dict):
+        """Seat the customers; mean tables by pair and, by word, customers and tables of the parent.
+
+        ``tables`` are those of the restaurants in ``before``.
+        """
+        rng = np.random.default_rng(int(self.words[0]))
+        base = 1 / (totals["distinct"] + 1)
+        left = STRENGTH + DISCOUNT * totals["parent_tables"]
+        pull = STRENGTH + DISCOUNT * tables[self.k]
+        parent = self.by_word(self.counts > 0)
+        parent_tables = np.minimum(parent, 1)
+        sums = [np.zeros(len(self.pairs)), np.zeros(len(self.words)), np.zeros(len(self.words))]
+        for turn in range(BURN_IN + SAMPLES):
+            chance = (parent - DISCOUNT * parent_tables + left * base) / (STRENGTH + totals["tables"])
+            t = seat(self.counts, pull * chance[self.word], rng)
+            parent = self.by_word(t).astype(np.int64)
+            parent_tables = seat(parent, np.full(len(parent), left * base), rng)
+            if turn >= BURN_IN:
+                for total, now in zip(sums, (t, parent, parent_tables)):
+                    total += now / SAMPLES
+        return sums
+
+    def told(self, number: int, ranges: int, tables: np.ndarray, parent_tables: float) -> pd.DataFrame:
+        """This range's share of the restaurants' tables and customers, by range of the words before."""
+        share = np.array([np.bincount(self.k, weights=x) for x in (tables, self.counts)])
+        out, at = [], 0
+        for part, some in by_range(self.before << np.uint64(64 - BEFORE_BITS), ranges):
+            out.append((number, part, packed(some), share[:, at : at + len(some)].tobytes(), 0, 0, 0, 0))
+            at += len(some)
+        out[0] = (*out[0][:4], (self.by_word(self.counts) > 0).sum(), self.counts.sum(), tables.sum(), parent_tables)
+        return pd.DataFrame(out, columns=["range", "chunk", "words", "totals", *_SCALARS])
+
+
+_SCALARS = ("distinct", "customers", "tables", "parent_tables")
+_TOLD = "range long, chunk long, words binary, totals binary, " + ", ".join(f"{c} double" for c in _SCALARS)
+
+
+def _first_told(ranges: int):
+    """Begin with one table for each pair."""
 
-def _totals(totals: dict, seed: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for tokens_, counts in zip(batch["tokens"], batch["counts"]):
-                _, _, k, _, _, t, _, parent_tables = _sweep(tokens_, counts, totals, seed)
-                yield pd.DataFrame({"tables": [np.bincount(k, weights=t, minlength=CLASSES)], "parent_tables": [parent_tables.sum()]})
+            for _, row in batch.iterrows():
+                own = _Range(row)
+                yield own.told(row["range"], ranges, np.minimum(own.counts, 1), (own.by_word(own.counts) > 0).sum())
+
+    return run
+
+
+def _answered(group: pd.DataFrame) -> pd.DataFrame:
+    """Add up the restaurants' totals and give each range those that it told of, in its order."""
+    each = [unpacked(w) for w in group["words"]]
+    before, at = np.unique(np.concatenate(each), return_inverse=True)
+    shares = np.concatenate([np.frombuffer(t).reshape(2, -1) for t in group["totals"]], axis=1)
+    sums = np.array([np.bincount(at, weights=x) for x in shares])
+    ends = np.cumsum([len(w) for w in each])
+    return group[["range", "chunk"]].assign(totals=[sums[:, own].tobytes() for own in np.split(at, ends[:-1])])
+
+
+def _joined(answers: pd.DataFrame) -> np.ndarray:
+    """Tables and customers of the restaurants that a range told of."""
+    return np.concatenate([np.frombuffer(t).reshape(2, -1) for t in answers.sort_values("chunk")["totals"]], axis=1)
+
+
+def _next_told(ranges: int, totals: dict):
+    def run(model: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        own = _Range(model.iloc[0])
+        tables, _, parent_tables = own.sweep(_joined(answers)[0], totals)
+        return own.told(model["range"].iloc[0], ranges, tables, parent_tables.sum())
 
     return run
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> tuple[DataFrame, list[dict]]:
-    """The counted tokens of all texts by range, and the restaurants' totals before and after the last sweeps."""
+def train(docs: DataFrame, rounds: int = 2) -> tuple[DataFrame, list[tuple[DataFrame, dict]]]:
+    """The counted pairs by range, and the restaurants' totals before and after the last sweeps.
+
+    Pairs of held out texts are among them, with no customers.
+    """
     ranges = partitions(docs.sparkSession)
-    sent = docs.select(F.col(text).alias("text")).mapInPandas(_send(ranges, False), _SENT)
-    counted = stored(sent.groupBy("range").applyInPandas(
-        _summed, "range int, tokens binary, counts binary, distinct long, customers array<double>").repartition(ranges, "range"), "token-counts")
-    # One short row for each range.
-    known = counted.select("distinct", "customers").collect()
-    customers = np.sum([r.customers for r in known], axis=0) if known else np.zeros(CLASSES)
-    distinct = sum(r.distinct for r in known)
-    totals = [{"distinct": distinct, "customers": customers, "tables": np.minimum(customers, distinct) / 2, "parent_tables": float(distinct)}]
-    for seed in range(rounds):
-        rows = counted.select("tokens", "counts").mapInPandas(_totals(totals[-1], 0), "tables array<double>, parent_tables double").collect()
-        tables = np.sum([r.tables for r in rows], axis=0) if rows else np.zeros(CLASSES)
-        totals.append(totals[-1] | {"tables": tables, "parent_tables": float(sum(r.parent_tables for r in rows))})
-    return counted, totals[-2:]
+    sent = docs.mapInPandas(_send(ranges, False), _SENT).select("range", "words", "pairs", "counts")
+    counted = stored(sent.groupBy("range").applyInPandas(_summed, "range long, words binary, pairs binary, counts binary"), "pair-counts")
+    told, steps = counted.mapInPandas(_first_told(ranges), _TOLD), []
+    for _ in range(rounds + 1):
+        told = stored(told, "restaurant-shares")
+        totals = {c: x or 0.0 for c, x in told.agg(*(F.sum(c).alias(c) for c in _SCALARS)).first().asDict().items()}
+        answers = told.select("range", "chunk", "words", "totals").groupBy("chunk").applyInPandas(_answered, "range long, chunk long, totals binary")
+        steps.append((answers, totals))
+        told = counted.groupBy("range").cogroup(answers.groupBy("range")).applyInPandas(_next_told(ranges, totals), _TOLD)
+    return counted, steps[-2:]
+
+
+_SCORED = "chunk long, texts array<int>, ids array<string>, held_out array<boolean>, " + ", ".join(f"{c} array<double>" for c in SUMS)
 
 
 def _score(before: dict, totals: dict):
-    """Sums over the tokens of each text in one range of words."""
-    n, v = totals["customers"].sum(), totals["distinct"]
-    back = (STRENGTH + DISCOUNT * totals["tables"]) / (STRENGTH + totals["customers"])
-    parent_all = STRENGTH + totals["tables"].sum()
+    """Sums over the tokens of each text in one range of words; the texts' ids pass through."""
+    n, v = totals["customers"], totals["distinct"]
+    parent_all = STRENGTH + totals["tables"]
     new_word = (STRENGTH + DISCOUNT * totals["parent_tables"]) / (v + 1) / parent_all
 
     def score(model: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        seen = words = np.zeros(1, np.uint64)
-        own, chance, count = np.zeros((3, 1))
-        if len(model):
-            values, c, k, word, words, t, parent, parent_tables = _sweep(model["tokens"].iloc[0], model["counts"].iloc[0], before, 0)
-            seen, own = values >> np.uint64(TEXT_BITS), (c - DISCOUNT * t) / (STRENGTH + totals["customers"][k])
-            chance, count = (parent - DISCOUNT * parent_tables) / parent_all, np.bincount(word, weights=c)
+        if not len(model):
+            return sent[["chunk", "ids", "held_out"]].assign(texts=None, **dict.fromkeys(SUMS))
+        own, last = _Range(model.iloc[0]), sent["chunk"] < 0
+        answers = sent[sent["totals"].notna()]
+        (old, _), (tables, customers) = _joined(answers[~last]), _joined(answers[last].assign(chunk=-answers["chunk"]))
+        t, parent, parent_tables = own.sweep(old, before)
+        count = own.by_word(own.counts)
+        chance = (parent - DISCOUNT * parent_tables) / parent_all + new_word
+        p = (own.counts - DISCOUNT * t + (STRENGTH + DISCOUNT * tables[own.k]) * chance[own.word]) / (STRENGTH + customers[own.k])
+        each = np.array([np.ones(len(p)), (count > 0)[own.word], np.log10((count + 1) / (n + v + 1))[own.word], np.log10(p)])
         out = []
-        for tokens_, counts, chunk, rows in zip(sent["tokens"], sent["counts"], sent["chunk"], sent["rows"]):
-            values, times = unpacked(tokens_), np.frombuffer(counts, np.uint32)
-            text = (values & _TEXT).astype(int)
-            pair, w = values >> np.uint64(TEXT_BITS), values >> _LOW
-            i, j = np.minimum(np.searchsorted(seen, pair), len(seen) - 1), np.minimum(np.searchsorted(words, w), len(words) - 1)
-            known = (words[j] == w) & (count[j] > 0)
-            p = np.where(seen[i] == pair, own[i], 0) + back[(pair & np.uint64(CLASSES - 1)).astype(int)] * (np.where(known, chance[j], 0) + new_word)
-            base = np.log10((np.where(known, count[j], 0) + 1) / (n + v + 1))
-            add = lambda x: np.bincount(text, weights=times * x, minlength=len(rows))
-            out.append((chunk, rows, add(1), add(known), add(base), add(np.log10(p))))
-        return pd.DataFrame(out, columns=["chunk", "rows", *SUMS])
+        for row in sent[sent["totals"].isna()].itertuples():
+            at = np.searchsorted(own.pairs, _renumbered(unpacked(row.pairs), unpacked(row.words), own.words))
+            found, times = unpacked(row.found), np.frombuffer(row.counts, np.uint32)
+            texts, text = np.unique(found & _TEXT, return_inverse=True)
+            at = at[(found >> np.uint64(TEXT_BITS)).astype(np.int64)]
+            out.append((row.chunk, texts.astype(np.int32), None, None, *(np.bincount(text, weights=times * x[at]) for x in each)))
+        return pd.DataFrame(out, columns=["chunk", "texts", "ids", "held_out", *SUMS])
 
     return score
 
 
 def _texts(group: pd.DataFrame) -> pd.DataFrame:
     """Add up what the ranges found for the texts of a chunk."""
-    rows, at = np.unique(np.concatenate(group["rows"].tolist()), return_inverse=True)
-    total = lambda c: np.bincount(at, weights=np.concatenate(group[c].tolist()))
-    return pd.DataFrame({"row": rows} | {c: total(c) for c in SUMS})
+    named = group["ids"].notna()
+    first, rest = group[named].iloc[0], group[~named]
+    at = np.concatenate(rest["texts"].tolist())
+    total = lambda c: np.bincount(at, weights=np.concatenate(rest[c].tolist()), minlength=len(first["ids"]))
+    return pd.DataFrame({"id": first["ids"], "held_out": first["held_out"]} | {c: total(c) for c in SUMS})
 
 
 def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,11 +279,15 @@ def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id",
     ``base_score`` is that of single words counted with one added; ``n_known`` tokens occur in
     training, which has ``train_tokens``.
     """
-    counted, (before, totals) = train(docs.where(~held_out), text)
-    ids = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id), held_out.alias("held_out"), F.col(text).alias("text")), "numbered-documents")
-    sent = ids.select("row", "text").mapInPandas(_send(partitions(docs.sparkSession), True), _SENT)
-    parts = counted.select("range", "tokens", "counts").groupBy("range").cogroup(sent.groupBy("range")).applyInPandas(
-        _score(before, totals), "chunk long, rows array<long>, " + ", ".join(f"{c} array<double>" for c in SUMS))
-    sums = parts.groupBy("chunk").applyInPandas(_texts, "row long, " + ", ".join(f"{c} double" for c in SUMS))
-    return ids.select("row", doc_id, "held_out").join(sums, "row").select(
-        doc_id, "held_out", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(int(totals["customers"].sum())).cast("long").alias("train_tokens"), "base_score", "score")
+    # Ids travel as text, so that ids of any type, null ones too, come back as they were.
+    kind = docs.schema[doc_id].dataType.simpleString()
+    texts = docs.select(F.col(doc_id).cast("string").alias("id"), held_out.alias("held_out"), F.col(text).alias("text"))
+    counted, ((old, before), (new, totals)) = train(texts)
+    sent = texts.mapInPandas(_send(partitions(docs.sparkSession), True), _SENT)
+    # Totals after the last sweep come with negative numbers.
+    for answers in (old, new.withColumn("chunk", -1 - F.col("chunk"))):
+        sent = sent.unionByName(answers, allowMissingColumns=True)
+    parts = counted.groupBy("range").cogroup(sent.groupBy("range")).applyInPandas(_score(before, totals), _SCORED)
+    sums = parts.groupBy("chunk").applyInPandas(_texts, "id string, held_out boolean, " + ", ".join(f"{c} double" for c in SUMS))
+    return sums.select(
+        F.col("id").cast(kind).alias(doc_id), "held_out", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(int(totals["customers"])).cast("long").alias("train_tokens"), "base_score", "score")

@@ -180,6 +180,16 @@ def test_language_model_counts_and_beats_single_words(docs, rows):
     assert sum(r.score for r in out) > sum(r.base_score for r in out)
 
 
+def test_language_model_tells_every_word_before(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts in which each of 200 words has only one successor.
+    cycle = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join((cycle[i:] + cycle[:i]) * 5)) for i in range(40)]
+    out = language_model.scored_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2).collect()
+    assert len(out) == 40 and all(-0.05 < r.score / r.n_tokens < 0 for r in out)
+
+
 def test_empty_tables(spark):
     from pyspark.sql import functions as F
 
