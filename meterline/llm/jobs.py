@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from meterline.sources.tables import read_table
 
-from . import exact_dedup, fingerprints, language_model, languages, mixing, near_dedup, packing, personal_data, substring_dedup, toxicity
+from . import (collocations, exact_dedup, fingerprints, language_model, languages, mixing, near_dedup, nearest_vectors, packing,
+               personal_data, substring_dedup, toxicity)
 
 
 def _ranks_path() -> str:
@@ -72,3 +73,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return substring_dedup.without_repeats(read_table(spark, data_dir, "documents"), keep_text=False)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language, from all texts."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all of the ``embeddings``."""
+    return nearest_vectors.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
