@@ -30,7 +30,7 @@ from .common import by_range, hashed_words, in_chunks, mixed, packed, partitions
 MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 #: Bits of the map of frequent pairs.
 MAP_BITS = 27
-CHUNK_CHARS = 6 << 20
+CHUNK_CHARS = 3 << 20
 WORD_COLUMNS = [f"w{i + 1}" for i in range(MAX_WORDS)]
 
 #: A byte that no text in UTF-8 holds stands for the end of a piece.
