@@ -28,8 +28,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences of 1024 tokens."""
-    return packing.packed_documents(read_table(spark, data_dir, "documents"), _ranks_path(), keep_ids=False)
+    """Every document's tokens and their places in training sequences of 1024 tokens."""
+    return packing.packed_documents(read_table(spark, data_dir, "documents"), _ranks_path())
 
 
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import running_start, stored
+from .common import in_chunks, running_start, stored
 
 MAX_TOKENS = 1024
 #: Id that ends each document.
@@ -60,13 +60,15 @@ def token_pieces(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text:
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoding(ranks_text).encode
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["text"]):
-                ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
-                starts = cut_points(len(ids), max_tokens)
-                for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    rows.append((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b] if keep_ids else None))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
+            texts = [t or "" for t in batch["text"]]
+            for own in in_chunks(texts):  # so that the ids of only so much text are held at a time
+                rows = []
+                for key, text in zip(batch["id"].iloc[own], texts[own]):
+                    ids = np.array([*encode(text, allowed_special="all"), END_ID], "<u4")
+                    starts = cut_points(len(ids), max_tokens)
+                    for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+                        rows.append((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b] if keep_ids else None))
+                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
 
     # Ids travel as text, so that ids of any type, null ones too, come back as they were.
     kind = docs.schema[doc_id].dataType.simpleString()
