@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import by_range, hashed_words, in_chunks, mixed, packed, partitions, shingle_hashes, small_side, stored, unpacked
+from .common import by_range, discard, hashed_words, in_chunks, mixed, packed, partitions, shingle_hashes, small_side, stored, unpacked
 
 SHINGLE = 5
 #: Bytes of text whose postings a task packs together, and documents at most.
@@ -167,6 +167,8 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     names = keyed.groupBy("same").agg(F.min("row").alias("node"))
     members = stored(keyed.join(names, "same").select("row", "node"), "members")
     nodes = stored(sets.join(small_side(members.where("row = node").select("row")), "row").select(F.col("row").alias("node"), "n", "tokens", "counts"), "nodes")
+    sizes = stored(sets.select("row", "id", "n"), "set-sizes")
+    discard(sets, keyed)
     # Tokens start with the rank of their frequency; sequences of the document's own count as 0.
     typical = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, t: s + F.shiftright(t, 48)) / F.col("n")
     groups = stored(nodes.select("node", F.col("node").alias("grp")), "groups")
@@ -182,8 +184,8 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
     for turn in count():
         # Left are pairs of different groups. One of the two is outside its sequence's largest group.
         here = prefix.join(groups, "node")
-        sizes = here.groupBy("token", "grp").count()
-        largest = sizes.groupBy("token").agg(F.max(F.struct("count", "grp")).alias("top"), F.sum("count").alias("all"), F.count("*").alias("parts"))
+        parts = here.groupBy("token", "grp").count()
+        largest = parts.groupBy("token").agg(F.max(F.struct("count", "grp")).alias("top"), F.sum("count").alias("all"), F.count("*").alias("parts"))
         largest = stored(largest.where("parts > 1").select("token", F.col("top.grp").alias("top"), F.expr("(all - top.count) * all").alias("pairs")), "divided-sequences")
         left = largest.agg(F.sum("pairs")).first()[0] or 0
         if turn and (left <= PAIRS_LEFT * entries or left > before / 2):
@@ -211,12 +213,14 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     groups = _merged(groups, _similar(pairs, nodes))
     found = members.join(groups, "node").select("row", "grp")
-    return sets.select("row", "id", "n").join(found, "row", "left").withColumn("grp", F.coalesce("grp", "row"))
+    found = stored(sizes.join(found, "row", "left").withColumn("grp", F.coalesce("grp", "row")), "near-groups")
+    discard(nodes, prefix, mixed_rows, members, sizes)
+    return found
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, the smallest id it is connected with."""
-    rows = stored(near_groups(docs, doc_id, text), "near-groups")
+    rows = near_groups(docs, doc_id, text)
     smallest = rows.groupBy("grp").agg(F.min("id").alias("component_id"))
     return rows.join(smallest, "grp").select(F.col("id").alias(doc_id), F.col("n").cast("long").alias("n_shingles"), "component_id")
 
@@ -224,7 +228,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the document of smallest id of each group of connected near copies, all columns unchanged."""
     numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")), "numbered-documents")
-    rows = stored(near_groups(numbered.select("row", F.col("doc")[doc_id].alias(doc_id), F.col("doc")[text].alias(text)), doc_id, text, "row"), "near-groups")
+    rows = near_groups(numbered.select("row", F.col("doc")[doc_id].alias(doc_id), F.col("doc")[text].alias(text)), doc_id, text, "row")
     place = F.struct(F.col("id").isNull(), "id", "row")
     first = rows.groupBy("grp").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
     dropped = stored(rows.join(first, "grp").where(F.col("row") != F.col("first.row")).select("row"), "near-copies")
