@@ -8,6 +8,8 @@ large the trip history grows.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,8 +50,10 @@ def resolve_date_range(daily: DataFrame, start=None, end=None, single_day: bool
     """
     start, end = _as_date(start), _as_date(end)
     if single_day:
-        day = start if start is not None else end
-        return day, day
+        days = {d for d in (start, end) if d is not None}
+        if len(days) != 1:
+            raise ValueError("a single day needs exactly one date")
+        return min(days), min(days)
     if start is None or end is None:
         lo, hi = date_bounds(daily).first()
         start = lo if start is None else start
@@ -92,11 +96,17 @@ def hourly_slice(hourly: DataFrame, start=None, end=None, single_day: bool = Fal
     return zero_fill(out).orderBy("pickup_date", "pickup_hour")
 
 
+def has_vendor_key(key: str) -> Column:
+    """Whether a row is of the vendor with this text key, as a test of ``vendor_id`` that scans can push down."""
+    key = str(key)
+    return F.col("vendor_id") == int(key) if re.fullmatch(r"0|-?[1-9][0-9]{0,9}", key) else F.lit(False)
+
+
 def vendor_slice(vendor: DataFrame, key: str = ALL_VENDORS) -> DataFrame:
     """Vendor Gold rows for one vendor key, or every row for ``ALL``."""
     out = vendor.select("vendor_id", *MEASURE_COLUMNS)
     if key != ALL_VENDORS:
-        out = out.where(vendor_key("vendor_id") == F.lit(str(key)))
+        out = out.where(has_vendor_key(key))
     return zero_fill(out)
 
 
@@ -184,7 +194,7 @@ def network_kpis(daily: DataFrame, start=None, end=None, single_day: bool = Fals
 
 def vendor_kpis(vendor: DataFrame, key: str) -> DataFrame:
     """One vendor's five KPIs from its Gold row; an unknown key gives zeros."""
-    rows = vendor.where(vendor_key("vendor_id") == F.lit(str(key)))
+    rows = vendor.where(has_vendor_key(key))
     return rows.agg(
         F.coalesce(F.max("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"),
         F.coalesce(F.max("total_passengers"), F.lit(0)).cast("bigint").alias("total_passengers"),
@@ -221,6 +231,28 @@ def hour_profile(hourly: DataFrame, start=None, end=None, single_day: bool = Fal
     return zero_fill(out).select("pickup_hour", *MEASURE_COLUMNS).orderBy("pickup_hour")
 
 
+def dashboard_page(gold: dict[str, DataFrame], start=None, end=None, key: str = ALL_VENDORS, single_day: bool = False) -> DataFrame:
+    """All views of the dashboard for one date range and vendor choice, from the ``daily``,
+    ``date_hour`` and ``vendor`` Gold tables.
+
+    ``view`` is ``daily``, ``date_hour``, ``hour_of_day``, ``vendor`` or ``kpi``; keys that a view does
+    not use are null. The vendor choice changes the ``kpi`` row only, which then covers all dates.
+    """
+    start, end = resolve_date_range(gold["daily"], start, end, single_day)
+    kpis = network_kpis(gold["daily"], start, end) if key == ALL_VENDORS else vendor_kpis(gold["vendor"], key)
+    views = {
+        "daily": zero_fill(_date_filter(gold["daily"], start, end)),
+        "date_hour": zero_fill(_date_filter(gold["date_hour"], start, end)),
+        "hour_of_day": hour_profile(gold["date_hour"], start, end),
+        "vendor": zero_fill(gold["vendor"]),
+        "kpi": kpis.withColumnsRenamed({kpi: measure for measure, kpi in _KPI_NAMES.items()}),
+    }
+    keys = {"pickup_date": "date", "pickup_hour": "int", "vendor_id": "int"}
+    parts = [df.select(F.lit(view).alias("view"), *((F.col(k) if k in df.columns else F.lit(None)).cast(t).alias(k) for k, t in keys.items()), *MEASURE_COLUMNS)
+             for view, df in views.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def demand_heatmap(hourly: DataFrame) -> DataFrame:
     """One row per date with trips summed into 24 zero-filled hour columns ``h00``..``h23``."""
     hours = list(range(24))

@@ -452,3 +452,84 @@ def verify_gold_sql(silver: str) -> str:
 
 
 VERIFY_GOLD_SQL = verify_gold_sql(STRICT_SILVER_SQL)
+
+_VERSIONED_SILVER = silver_sql("vendor_id > 0", ", source_file, received_at")
+_CURRENT_TRIPS = f"""
+SELECT * FROM ({_VERSIONED_SILVER})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC) = 1
+"""
+_MEASURES = """
+count(*) AS total_trips, CAST(coalesce(sum(passenger_count), 0) AS BIGINT) AS total_passengers,
+avg(trip_duration) AS avg_trip_duration_sec, avg(trip_distance_km) AS avg_trip_distance_km, avg(trip_speed_kmh) AS avg_trip_speed_kmh
+"""
+
+CORRECTED_DAILY_METRICS_SQL = f"""
+SELECT pickup_date, published_trips, coalesce(total_trips, 0) AS total_trips, coalesce(total_passengers, 0) AS total_passengers,
+       avg_trip_duration_sec, avg_trip_distance_km, avg_trip_speed_kmh
+FROM (SELECT pickup_date, count(*) AS published_trips FROM ({STRICT_SILVER_SQL}) GROUP BY 1)
+LEFT JOIN (SELECT pickup_date, {_MEASURES} FROM ({_CURRENT_TRIPS}) GROUP BY 1) USING (pickup_date)
+"""
+
+RECALLED_ARRIVALS_SQL = f"""
+WITH silver AS (SELECT *, received_at >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND received_at < TIMESTAMPTZ '2026-03-11 00:00:00+00' AS recalled
+                FROM ({_VERSIONED_SILVER}))
+SELECT pickup_date, removed_trips, coalesce(total_trips, 0) AS total_trips, coalesce(total_passengers, 0) AS total_passengers,
+       avg_trip_duration_sec, avg_trip_distance_km, avg_trip_speed_kmh
+FROM (SELECT pickup_date, count(*) AS removed_trips FROM silver WHERE recalled GROUP BY 1)
+LEFT JOIN (SELECT pickup_date, {_MEASURES} FROM silver WHERE NOT recalled GROUP BY 1) USING (pickup_date)
+"""
+
+# At every pickup of a vendor, and at every midnight, as many trips are under way as span that moment.
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS ({_CURRENT_TRIPS}),
+moments AS (
+  SELECT DISTINCT vendor_id, CAST(pickup_datetime AS DATE) AS service_date, pickup_datetime AS moment FROM trips
+  UNION
+  SELECT vendor_id, CAST(day AS DATE), CAST(day AS TIMESTAMP)
+  FROM (SELECT vendor_id, pickup_datetime, dropoff_datetime,
+               unnest(generate_series(CAST(pickup_datetime AS DATE) + 1, CAST(dropoff_datetime AS DATE), INTERVAL 1 DAY)) AS day FROM trips)
+  WHERE dropoff_datetime > day),
+counted AS (
+  SELECT m.vendor_id, service_date, moment, count(*) AS under_way FROM moments m
+  JOIN trips t ON t.vendor_id = m.vendor_id AND t.pickup_datetime <= moment AND t.dropoff_datetime > moment GROUP BY ALL)
+SELECT vendor_id, service_date, under_way AS peak_trips, moment AS peak_at FROM counted
+QUALIFY row_number() OVER (PARTITION BY vendor_id, service_date ORDER BY under_way DESC, moment) = 1
+"""
+
+VENDOR_VOLUME_ALERTS_SQL = f"""
+WITH daily AS (SELECT vendor_id, pickup_date, count(*) AS n FROM ({STRICT_SILVER_SQL}) GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(min(pickup_date), max(pickup_date), INTERVAL 1 DAY)) AS DATE) AS pickup_date FROM daily),
+grid AS (SELECT vendor_id, pickup_date, coalesce(n, 0) AS trips
+         FROM (SELECT DISTINCT vendor_id FROM daily) CROSS JOIN days LEFT JOIN daily USING (vendor_id, pickup_date)),
+compared AS (SELECT *, (lag(trips, 7) OVER w + lag(trips, 14) OVER w + lag(trips, 21) OVER w + lag(trips, 28) OVER w) / 4e0 AS expected_trips
+             FROM grid WINDOW w AS (PARTITION BY vendor_id ORDER BY pickup_date))
+SELECT vendor_id, pickup_date, trips, expected_trips, CASE WHEN trips < expected_trips THEN 'drop' ELSE 'surge' END AS direction
+FROM compared WHERE abs(trips - expected_trips) > 3 * sqrt(greatest(expected_trips, 1))
+"""
+
+ORIGIN_DESTINATION_FLOWS_SQL = f"""
+SELECT CAST(floor(pickup_latitude * 100) AS INTEGER) AS pickup_cell_lat, CAST(floor(pickup_longitude * 100) AS INTEGER) AS pickup_cell_lon,
+       CAST(floor(dropoff_latitude * 100) AS INTEGER) AS dropoff_cell_lat, CAST(floor(dropoff_longitude * 100) AS INTEGER) AS dropoff_cell_lon,
+       count(*) AS total_trips, avg(trip_duration) AS avg_trip_duration_sec, avg(trip_distance_km) AS avg_trip_distance_km
+FROM ({STRICT_SILVER_SQL}) GROUP BY ALL
+"""
+
+
+def _page_view(view: str, source: str, keys: tuple[str, ...] = ()) -> str:
+    shown = ", ".join(f"{k if k in keys else 'NULL'} AS {k}" for k in ("pickup_date", "pickup_hour", "vendor_id"))
+    return f"""SELECT '{view}' AS view, {shown}, total_trips, total_passengers, avg_trip_duration_sec, avg_trip_distance_km, avg_trip_speed_kmh
+FROM ({source})"""
+
+
+_FEBRUARY = f"SELECT * FROM ({STRICT_SILVER_SQL}) WHERE pickup_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'"
+DASHBOARD_PAGE_SQL = " UNION ALL ".join([
+    _page_view("daily", _measures_over("pickup_date", _FEBRUARY), ("pickup_date",)),
+    _page_view("date_hour", _measures_over("pickup_date, pickup_hour", _FEBRUARY), ("pickup_date", "pickup_hour")),
+    _page_view("hour_of_day", f"""
+SELECT CAST(hour AS INTEGER) AS pickup_hour, coalesce(total_trips, 0) AS total_trips, coalesce(total_passengers, 0) AS total_passengers,
+       coalesce(avg_trip_duration_sec, 0) AS avg_trip_duration_sec, coalesce(avg_trip_distance_km, 0) AS avg_trip_distance_km,
+       coalesce(avg_trip_speed_kmh, 0) AS avg_trip_speed_kmh
+FROM range(24) AS hours(hour) LEFT JOIN ({_measures_over("pickup_hour", _FEBRUARY)}) ON hour = pickup_hour""", ("pickup_hour",)),
+    _page_view("vendor", VENDOR_METRICS_SQL, ("vendor_id",)),
+    _page_view("kpi", f"SELECT {_MEASURES} FROM ({_FEBRUARY})"),
+])

@@ -10,11 +10,12 @@ next attempt of that run replaces, so no row is lost or repeated.
 
 from __future__ import annotations
 
-import time
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from meterline.operators import dedup, rules
+
+from meterline.operators import rules
 from meterline.schema import SILVER_COLUMNS
 from meterline.sources.tables import list_folder
 
@@ -22,7 +23,16 @@ ARRIVAL = "received_at"
 
 
 #: Arrival bounds are microseconds since 1970, which no time zone can shift.
-COMMIT_SCHEMA = "run int, upper long, rows long"
+COMMIT_SCHEMA = "run int, upper long, rows long, live array<struct<run: int, rows: long>>"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The last committed run: how far arrivals were taken, and the run folders that make up the table."""
+
+    run: int = 0
+    upper: int | None = None
+    live: tuple[tuple[int, int], ...] = ()  # (run, rows), oldest first
 
 
 def committed_runs(spark: SparkSession, root: str) -> list[int]:
@@ -31,18 +41,30 @@ def committed_runs(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
 
 
-def last_commit(spark: SparkSession, root: str):
-    """``(run, upper_bound)`` of the last committed run, or ``(0, None)``."""
+def last_commit(spark: SparkSession, root: str) -> Commit:
     runs = committed_runs(spark, root)
     if not runs:
-        return 0, None
+        return Commit()
     row = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits/run={runs[-1]}").first()
-    return runs[-1], row["upper"]
+    return Commit(runs[-1], row["upper"], tuple((r["run"], r["rows"]) for r in row["live"]))
+
+
+def commit_run(spark: SparkSession, root: str, entry: Commit, rows: int) -> None:
+    """Make ``entry`` the state that readers see."""
+    df = spark.createDataFrame([(entry.run, entry.upper, rows, list(entry.live))], COMMIT_SCHEMA)
+    df.coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/run={entry.run}")
+
+
+def write_run(df: DataFrame, root: str, run: int) -> int:
+    """Write a run's folder, replacing what a stopped attempt left there; the number of rows."""
+    counted = Observation(f"run-{run}")
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/data/run={run}")
+    return counted.get["rows"]
 
 
-def _commit(spark: SparkSession, root: str, run: int, upper, rows: int) -> None:
-    entry = spark.createDataFrame([(run, upper, rows)], COMMIT_SCHEMA)
-    entry.coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/run={run}")
+def read_runs(spark: SparkSession, root: str, runs: list[int]) -> DataFrame:
+    """The rows of some run folders, with their number in ``run``."""
+    return spark.read.option("basePath", f"{root}/data").parquet(*(f"{root}/data/run={r}" for r in runs))
 
 
 def _instant(micros: int):
@@ -67,7 +89,8 @@ def run_silver_increment(spark: SparkSession, landed: DataFrame, root: str, uppe
     number of rows appended. ``commit=False`` writes without committing, as
     a run stopped before its commit would.
     """
-    run, lower = last_commit(spark, root)
+    last = last_commit(spark, root)
+    lower = last.upper
     if upper is None:
         pending = landed if lower is None else landed.where(F.col(ARRIVAL) > _instant(lower))
         upper = pending.agg(F.unix_micros(F.max(ARRIVAL))).first()[0]
@@ -79,22 +102,15 @@ def run_silver_increment(spark: SparkSession, landed: DataFrame, root: str, uppe
         at_bound = F.col(ARRIVAL) == _instant(lower)
         stored = read_committed(spark, root, batch.columns).where(at_bound)
         batch = batch.unionByName(clean(landed.where(at_bound)).exceptAll(stored))
-    counted = F.count(F.lit(1)).alias("rows")
-    from pyspark.sql import Observation
-
-    obs = Observation(f"silver-run-{run + 1}")
-    batch.observe(obs, counted).write.mode("overwrite").parquet(f"{root}/data/run={run + 1}")
-    rows = obs.get["rows"]
+    rows = write_run(batch, root, last.run + 1)
     if commit:
-        _commit(spark, root, run + 1, upper, rows)
+        commit_run(spark, root, Commit(last.run + 1, upper, (*last.live, (last.run + 1, rows))), rows)
     return rows
 
 
 def read_committed(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """The stored table as of the last commit; uncommitted run folders are ignored."""
-    runs = committed_runs(spark, root)
-    run = runs[-1] if runs else 0
-    data = spark.read.parquet(f"{root}/data").where(F.col("run") <= run).drop("run")
+    """The stored table as of the last commit; other run folders are ignored."""
+    data = read_runs(spark, root, [run for run, _ in last_commit(spark, root).live]).drop("run")
     return data if columns is None else data.select(*columns)
 
 
@@ -111,33 +127,3 @@ def catch_up(spark: SparkSession, landed: DataFrame, root: str, runs: int = 3) -
     for upper in split_points(landed, runs) or [0]:  # an empty table gives an empty Silver
         run_silver_increment(spark, landed, root, upper)
     return read_committed(spark, root, [*SILVER_COLUMNS, ARRIVAL])
-
-
-def merge_increment(spark: SparkSession, batch: DataFrame, root: str, key: str = "id") -> str:
-    """Merge a batch into the keyed table of latest versions, as a new table version.
-
-    Copy-on-write: the new version is the previous one merged with the batch
-    and written whole; readers keep reading the previous version until the
-    commit log names the new one.
-    """
-    runs = committed_runs(spark, root)
-    run = runs[-1] if runs else 0
-    current = spark.read.schema(batch.schema).parquet(f"{root}/data/run={run}") if run else None
-    merged = dedup.merge_latest(current, batch, key)
-    path = f"{root}/data/run={run + 1}"
-    merged.write.mode("overwrite").parquet(path)
-    _commit(spark, root, run + 1, time.time_ns() // 1000, 0)
-    return path
-
-
-def upsert_in_arrival_runs(spark: SparkSession, landed: DataFrame, root: str, runs: int = 3) -> DataFrame:
-    """Merge landed rows into the keyed table in ``runs`` arrival-time batches; return the final table."""
-    lower = None
-    for upper in split_points(landed, runs):
-        merge_increment(spark, arrivals_after(landed, lower, upper), root)
-        lower = upper
-    runs = committed_runs(spark, root)
-    run = runs[-1] if runs else 0
-    if run == 0:
-        return dedup.latest_per_key(landed)
-    return spark.read.schema(landed.schema).parquet(f"{root}/data/run={run}")

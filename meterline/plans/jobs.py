@@ -9,10 +9,12 @@ folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import checks, dedup, metrics, profiling, rules, serving
+from meterline.operators import checks, dedup, demand, metrics, profiling, rules, serving
 from meterline.plans import layers
 from meterline.schema import LANDING_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from meterline.sources.tables import TRIP_LINES, TRIP_RECORDS, TRIP_REQUESTS, read_layer, read_table
@@ -144,21 +146,38 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trip_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rejected rows with their first broken rule, stored beside Silver.
+    """Strict Silver and, beside it, the rejected rows with their first broken rule.
 
-    Rows per reject reason are logged from the stored table.
+    Both are stored under ``out``. Rows per reject reason are logged from the stored table.
     """
-    out = out or new_output_dir(spark, "quarantine")
-    layers.overwrite_layer(rules.reject_reasons(landed_trips(spark, data_dir)), out)
-    stored = read_layer(spark, out)
+    out = out or new_output_dir(spark, "cleaned")
+    landed = landed_trips(spark, data_dir)
+    layers.write_silver(landed, f"{out}/silver")
+    layers.overwrite_layer(rules.reject_reasons(landed), f"{out}/quarantine")
+    stored = read_layer(spark, f"{out}/quarantine")
     per_reason = {r["reject_reason"]: r["count"] for r in stored.groupBy("reject_reason").count().collect()}
     layers.log.info("quarantine at %s: %s", out, per_reason)
     return stored
 
 
-def quality_threshold_gate(spark: SparkSession, data_dir: str, max_reject_share: float = 0.10) -> DataFrame:
-    """Whether the share of landed rows strict Silver rejects stays within ``max_reject_share``."""
-    return rules.reject_share(landed_trips(spark, data_dir), max_reject_share)
+def quality_threshold_gate(spark: SparkSession, data_dir: str, max_reject_share: float = 0.10, out: str | None = None) -> DataFrame:
+    """Load the landed rows up to Gold, but stop before Gold if Silver rejects too large a share of them.
+
+    Silver is stored under ``out``, and Gold beside it only if the share stays within
+    ``max_reject_share``. The one row returned tells the counts and whether the load passed.
+    """
+    out = out or new_output_dir(spark, "gated-load")
+    silver = layers.write_silver(landed_trips(spark, data_dir), f"{out}/silver")
+    passed = True
+    try:
+        share = layers.check_reject_share(silver, max_reject_share)
+    except layers.QualityGateFailed as failure:
+        share, passed = failure.share, False
+        layers.log.error("no Gold written: %s", failure)
+    if passed:
+        layers.write_gold(read_layer(spark, silver.path, SILVER_SCHEMA), f"{out}/gold")
+    row = (silver.counts["bronze_rows"], silver.counts["removed_rows"], share, float(max_reject_share), passed)
+    return spark.createDataFrame([row], "input_rows long, rejected_rows long, reject_share double, max_reject_share double, passed boolean")
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,10 +190,15 @@ def verify_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven checks of stored Gold against Silver.
 
     Reconciliation, invalid or null measures and nulls on each table, hours
-    on hourly Gold and vendors on vendor Gold.
+    on hourly Gold and vendors on vendor Gold. The report is stored, and the verdict, which takes
+    all checks, is logged.
     """
     silver, gold = _stored_gold(spark, data_dir)
-    return checks.verify_gold(silver, gold["daily"], gold["date_hour"], gold["vendor"])
+    out = new_output_dir(spark, "gold-verification")
+    layers.overwrite_layer(checks.verify_gold(silver, gold["daily"], gold["date_hour"], gold["vendor"]), out)
+    report = read_layer(spark, out)
+    layers.log.log(*((logging.INFO, "Gold passed verification") if checks.verdict(report) else (logging.ERROR, "Gold failed verification: %s", out)))
+    return report
 
 
 def verify_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,10 +294,10 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_trip_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows upserted, in arrival-time batches, into a keyed table of latest versions."""
-    from meterline.plans import incremental
+    from meterline.plans import keyed
 
     out = new_output_dir(spark, "latest-by-id")
-    return incremental.upsert_in_arrival_runs(spark, landed_trips(spark, data_dir), out)
+    return keyed.upsert_in_arrival_runs(spark, landed_trips(spark, data_dir), out)
 
 
 def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,8 +308,71 @@ def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.catch_up(spark, landed_trips(spark, data_dir), out, runs=3)
 
 
+def recall_arrivals(spark: SparkSession, data_dir: str, recall_from="2026-03-10 00:00", recall_to="2026-03-11 00:00") -> DataFrame:
+    """Silver and daily Gold stored from the landed rows, then one arrival window withdrawn from both.
+
+    One row per pickup date that lost trips, with the number removed and the measures of the rest.
+    """
+    from meterline.plans import incremental, recall
+
+    out = new_output_dir(spark, "recall")
+    incremental.catch_up(spark, landed_trips(spark, data_dir), f"{out}/silver")
+    recall.store_daily_gold(spark, f"{out}/silver", f"{out}/daily")
+    return recall.recall_arrivals(spark, f"{out}/silver", f"{out}/daily", recall_from, recall_to, f"{out}/report")
+
+
+def corrected_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily measures with every trip counted once, in its latest valid version, beside the count with repeats."""
+    from meterline.plans import corrections
+
+    silver = rules.clean_trips(landed_trips(spark, data_dir), keep=("source_file", "received_at"))
+    return corrections.corrected_in_arrival_runs(spark, silver, new_output_dir(spark, "corrected-daily"))
+
+
+# Demand.
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips each vendor has under way at once per day: no smaller fleet could have served them."""
+    silver = rules.clean_trips(landed_trips(spark, data_dir), keep=("source_file", "received_at"))
+    return demand.peak_trips_under_way(dedup.latest_per_key(silver.select("id", "vendor_id", "pickup_datetime", "dropoff_datetime", "source_file", "received_at")))
+
+
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between map cells with their usual duration and distance, to see where empty taxis are needed."""
+    return demand.origin_destination_flows(strict_silver(spark, data_dir))
+
+
+def _gold_table(spark, data_dir, grain):
+    paths = layers.write_gold(strict_silver(spark, data_dir), new_output_dir(spark, "gold"), [grain])
+    return layers.read_gold(spark, paths)[grain]
+
+
+def vendor_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors and dates whose trips break from recent weeks: a feed that falls silent or delivers twice."""
+    return demand.volume_alerts(_gold_table(spark, data_dir, "vendor_day"))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Expected trips for each hour of the coming days, to plan how many drivers each hour needs."""
+    return demand.forecast_demand(_gold_table(spark, data_dir, "date_hour"), horizon_days)
+
+
 # Serving views over Gold.
 
+def dashboard_page(spark: SparkSession, data_dir: str, start_date=None, end_date=None, vendor_key: str = "ALL",
+                   gold: str | None = None) -> DataFrame:
+    """Everything the dashboard shows for one date range and vendor choice, read from stored Gold.
+
+    ``gold`` names the folder where an earlier ``gold_tables`` run stored its tables; the trips are
+    not read then. Without it Gold is built first.
+    """
+    if gold is None:
+        gold = new_output_dir(spark, "gold")
+        gold_tables(spark, data_dir, gold)
+    tables = layers.read_gold(spark, {grain: f"{gold}/{grain}" for grain in ("daily", "date_hour", "vendor")})
+    return serving.dashboard_page(tables, start_date, end_date, vendor_key)
+
+
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per date and hour pivoted to 24 zero-filled hour columns."""
     return serving.demand_heatmap(date_hour_metrics(spark, data_dir))

@@ -133,7 +133,11 @@ class VerificationFailed(RuntimeError):
 
 
 class QualityGateFailed(RuntimeError):
-    pass
+    """Silver rejected a larger ``share`` of its input than allowed."""
+
+    def __init__(self, share: float, limit: float):
+        super().__init__(f"rejected share {share:.4f} exceeds {limit}")
+        self.share = share
 
 
 def check_reject_share(silver: LayerRun, max_reject_share: float) -> float:
@@ -144,7 +148,7 @@ def check_reject_share(silver: LayerRun, max_reject_share: float) -> float:
     total = silver.counts["bronze_rows"]
     share = silver.counts["removed_rows"] / total if total else 0.0
     if share > max_reject_share:
-        raise QualityGateFailed(f"rejected share {share:.4f} exceeds {max_reject_share}")
+        raise QualityGateFailed(share, max_reject_share)
     return share
 
 

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from meterline.operators import dedup, rules
-from meterline.plans import incremental
+from meterline.plans import incremental, keyed
 from meterline.schema import LANDING_COLUMNS, SILVER_COLUMNS
 
 from rows import trip
@@ -46,7 +46,7 @@ def test_runs_with_a_stopped_run_lose_and_repeat_nothing(spark, scratch):
 def test_merge_latest_is_split_independent(spark, scratch):
     landed = _landed(spark)
     whole = dedup.latest_per_key(landed)
-    merged = incremental.upsert_in_arrival_runs(spark, landed, scratch, runs=4)
+    merged = keyed.upsert_in_arrival_runs(spark, landed, scratch, runs=4)
     assert _sorted(merged) == _sorted(whole)
     one = dedup.merge_latest(None, landed)
     assert _sorted(one) == _sorted(whole)

@@ -66,12 +66,19 @@ CASES = [
     ("chronology", sql.CHRONOLOGY_SQL, False),
     ("trip_features", sql.TRIP_FEATURES_SQL, False),
     ("plausible_trips", sql.PLAUSIBLE_TRIPS_SQL, False),
+    ("corrected_daily_metrics", sql.CORRECTED_DAILY_METRICS_SQL, False),
+    ("recall_arrivals", sql.RECALLED_ARRIVALS_SQL, False),
+    ("peak_trips_under_way", sql.PEAK_TRIPS_UNDER_WAY_SQL, False),
+    ("vendor_volume_alerts", sql.VENDOR_VOLUME_ALERTS_SQL, False),
+    ("origin_destination_flows", sql.ORIGIN_DESTINATION_FLOWS_SQL, False),
+    ("dashboard_page", sql.DASHBOARD_PAGE_SQL, False),
 ]
 
 
 #: The date ranges that the expected SQL covers.
 RANGES = {"daily_slice": ("2026-02-01", "2026-02-28"), "hourly_slice": ("2026-02-01", "2026-02-28"),
-          "network_kpis": ("2026-03-01", "2026-03-31"), "hour_profile": ("2026-01-05", "2026-01-11")}
+          "network_kpis": ("2026-03-01", "2026-03-31"), "hour_profile": ("2026-01-05", "2026-01-11"),
+          "dashboard_page": ("2026-02-01", "2026-02-28")}
 
 
 @pytest.mark.parametrize("name,statement,ordered", CASES, ids=[c[0] for c in CASES])
