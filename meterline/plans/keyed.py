@@ -24,13 +24,15 @@ BY_RUN = ("run",)
 def upsert(spark: SparkSession, changes: DataFrame, root: str, key: str = "id", order: tuple[str, ...] = BY_ARRIVAL) -> int:
     """Store a batch of changes: keys are replaced when newer and inserted when new, never deleted.
 
-    Rows without a key are dropped. Returns the number of rows written, foldings not counted.
+    Rows without a key are dropped; a batch without rows leaves no commit. Returns the number of rows
+    written, foldings not counted.
     """
     last = last_commit(spark, root)
     within = [c for c in order if c != "run"]
     rows = write_run(dedup.latest_per_key(changes, key, within), root, last.run + 1)
-    commit_run(spark, root, Commit(last.run + 1, last.upper, (*last.live, (last.run + 1, rows))), rows)
-    fold(spark, root, key, order)
+    if rows or not last.live:
+        commit_run(spark, root, Commit(last.run + 1, last.upper, (*last.live, (last.run + 1, rows))), rows)
+        fold(spark, root, key, order)
     return rows
 
 

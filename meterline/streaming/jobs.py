@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterline.operators import metrics, rules
+from meterline.plans import keyed
 from meterline.schema import LANDING_COLUMNS, MEASURE_COLUMNS, RAW_COLUMNS
 from meterline.sources.csv import CSV_OPTIONS, RAW_SCHEMA
 
@@ -70,27 +71,20 @@ def clean_stream(spark: SparkSession, landing: str, silver: str, checkpoint: str
     return _run(writer.outputMode("append"), available_now, processing_time)
 
 
-def _update_log_sink(path: str):
-    """A foreachBatch sink writing each batch's updated rows under its batch id.
+def _table_sink(path: str, key: str):
+    """A foreachBatch sink that takes each batch's updated rows into a keyed table.
 
-    Writing a batch replaces that batch's folder, so a batch replayed after
-    a restart overwrites its own earlier attempt instead of adding to it.
+    Small batches are stored alone and folded together as they grow, so the table stays in few
+    folders while the stream goes on. A batch replayed after a restart brings the same rows again,
+    which then replace themselves.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        keyed.upsert(batch.sparkSession, batch, path, key, keyed.BY_RUN)
 
     return write
 
 
-def latest_from_update_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The served table: each key's row from the last batch that updated it."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def daily_metrics_stream(spark: SparkSession, landing: str, served: str, checkpoint: str, schema: StructType,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
@@ -98,7 +92,7 @@ def daily_metrics_stream(spark: SparkSession, landing: str, served: str, checkpo
 
     A stateful aggregate keeps each date's running measures in the state
     store; every batch emits the dates it changed (update mode) to the
-    served table's update log. There is no watermark: a trip weeks late
+    served table. There is no watermark: a trip weeks late
     still updates its date, and state grows with the number of dates only.
     """
     silver = rules.clean_trips(landed_stream(spark, landing, schema, max_files_per_trigger))
@@ -106,13 +100,13 @@ def daily_metrics_stream(spark: SparkSession, landing: str, served: str, checkpo
     writer = (
         daily.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_update_log_sink(served))
+        .foreachBatch(_table_sink(served, "pickup_date"))
     )
     return _run(writer, available_now, processing_time)
 
 
 def served_daily_metrics(spark: SparkSession, served: str) -> DataFrame:
-    return latest_from_update_log(spark, served, ["pickup_date"]).select("pickup_date", *MEASURE_COLUMNS)
+    return keyed.read_latest(spark, served, "pickup_date", keyed.BY_RUN).select("pickup_date", *MEASURE_COLUMNS)
 
 
 def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint: str, schema: StructType,
@@ -147,13 +141,13 @@ def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint
         .select(*[(F.col("id") if c == "id" else F.col(f"_first.{c}")).alias(c) for c in LANDING_COLUMNS])
     )
     writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _update_log_sink(served)
+        _table_sink(served, "id")
     )
     return _run(writer, available_now, processing_time)
 
 
 def served_first_seen(spark: SparkSession, served: str) -> DataFrame:
-    return latest_from_update_log(spark, served, ["id"]).select(*LANDING_COLUMNS)
+    return keyed.read_latest(spark, served, "id", keyed.BY_RUN).select(*LANDING_COLUMNS)
 
 
 def wall_clock_instant(ts: Column) -> Column:

@@ -100,9 +100,7 @@ def test_first_seen_passes_each_id_downstream_once(spark, scratch):
     for rows in (first, resends, earlier):
         _wave(spark, rows).write.parquet(landing, mode="append")
         streaming.first_seen_stream(spark, landing, served, ckpt, schema)
-    log = spark.read.parquet(served)
-    per_batch = sorted((r.batch_id, r.id) for r in log.select("batch_id", "id").collect())
-    ids = [i for _, i in per_batch]
+    ids = [r.id for r in spark.read.parquet(f"{served}/data").collect()]
     # id0..id2 once from the first wave, nothing for the resends, and id2's
     # replacement (row 7 maps to id2) when the earlier-received row shows up.
     assert sorted(ids) == ["id0", "id1", "id2", "id2"]
