@@ -458,7 +458,7 @@ _CURRENT_TRIPS = f"""
 SELECT * FROM ({_VERSIONED_SILVER})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC) = 1
 """
-_MEASURES = """
+_FIVE_MEASURES = """
 count(*) AS total_trips, CAST(coalesce(sum(passenger_count), 0) AS BIGINT) AS total_passengers,
 avg(trip_duration) AS avg_trip_duration_sec, avg(trip_distance_km) AS avg_trip_distance_km, avg(trip_speed_kmh) AS avg_trip_speed_kmh
 """
@@ -467,7 +467,7 @@ CORRECTED_DAILY_METRICS_SQL = f"""
 SELECT pickup_date, published_trips, coalesce(total_trips, 0) AS total_trips, coalesce(total_passengers, 0) AS total_passengers,
        avg_trip_duration_sec, avg_trip_distance_km, avg_trip_speed_kmh
 FROM (SELECT pickup_date, count(*) AS published_trips FROM ({STRICT_SILVER_SQL}) GROUP BY 1)
-LEFT JOIN (SELECT pickup_date, {_MEASURES} FROM ({_CURRENT_TRIPS}) GROUP BY 1) USING (pickup_date)
+LEFT JOIN (SELECT pickup_date, {_FIVE_MEASURES} FROM ({_CURRENT_TRIPS}) GROUP BY 1) USING (pickup_date)
 """
 
 RECALLED_ARRIVALS_SQL = f"""
@@ -476,7 +476,7 @@ WITH silver AS (SELECT *, received_at >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AN
 SELECT pickup_date, removed_trips, coalesce(total_trips, 0) AS total_trips, coalesce(total_passengers, 0) AS total_passengers,
        avg_trip_duration_sec, avg_trip_distance_km, avg_trip_speed_kmh
 FROM (SELECT pickup_date, count(*) AS removed_trips FROM silver WHERE recalled GROUP BY 1)
-LEFT JOIN (SELECT pickup_date, {_MEASURES} FROM silver WHERE NOT recalled GROUP BY 1) USING (pickup_date)
+LEFT JOIN (SELECT pickup_date, {_FIVE_MEASURES} FROM silver WHERE NOT recalled GROUP BY 1) USING (pickup_date)
 """
 
 # At every pickup of a vendor, and at every midnight, as many trips are under way as span that moment.
@@ -531,5 +531,5 @@ SELECT CAST(hour AS INTEGER) AS pickup_hour, coalesce(total_trips, 0) AS total_t
        coalesce(avg_trip_speed_kmh, 0) AS avg_trip_speed_kmh
 FROM range(24) AS hours(hour) LEFT JOIN ({_measures_over("pickup_hour", _FEBRUARY)}) ON hour = pickup_hour""", ("pickup_hour",)),
     _page_view("vendor", VENDOR_METRICS_SQL, ("vendor_id",)),
-    _page_view("kpi", f"SELECT {_MEASURES} FROM ({_FEBRUARY})"),
+    _page_view("kpi", f"SELECT {_FIVE_MEASURES} FROM ({_FEBRUARY})"),
 ])
