@@ -191,6 +191,12 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row
         if turn and (left <= PAIRS_LEFT * entries or left > before / 2):
             break
         before = left if turn else float("inf")
+        if turn:
+            # Groups only grow, so a sequence that lies in one of them never has anything left to compare.
+            divided = stored(prefix.join(small_side(largest.select("token")), "token", "left_semi"), "prefixes")
+            discard(prefix)
+            prefix = divided
+            here = prefix.join(groups, "node")
         # Hubs are chosen by sequence and class of length, so that lengths allow a link.
         fitness = F.xxhash64("node", F.lit(turn)) if turn else F.col("typical")
         here = here.select("token", "node", "grp", fitness.alias("fitness"), F.floor(F.log("n") / 0.2).alias("size_class"))
