@@ -26,7 +26,7 @@ END_OF_TEXT = "<|endoftext|>"
 #: How byte-level BPE cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = "piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 _encodings: dict = {}
 
@@ -43,6 +43,11 @@ def _encoding(ranks_text: bytes):
     return _encodings[key]
 
 
+def id_type(ranks_text: bytes) -> str:
+    """The numpy type of packed ids: 16 bits each where the vocabulary allows it."""
+    return "<u2" if ranks_text.count(b"\n") < 65_000 else "<u4"
+
+
 def cut_points(n: int, max_tokens: int) -> list[int]:
     """Where the pieces of ``n`` tokens start: full pieces after a first one that may be shorter."""
     return [0, *range(n % max_tokens or max_tokens, n, max_tokens)]
@@ -52,10 +57,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text:
                  max_tokens: int = MAX_TOKENS, keep_ids: bool = True) -> DataFrame:
     """Tokenize whole texts (null: empty), end each with ``END_ID`` and cut the long ones.
 
-    ``ranks_path`` names a byte-level BPE rank file, read on the driver and sent along.
+    ``ranks_path`` names a byte-level BPE rank file, read on the driver and sent along. ``ids`` holds
+    the ids of a piece as the bytes of numbers of ``id_type``.
     """
     with open(ranks_path, "rb") as f:
         ranks_text = f.read()
+    kind = id_type(ranks_text)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoding(ranks_text).encode
@@ -67,14 +74,14 @@ def token_pieces(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text:
                     ids = np.array([*encode(text, allowed_special="all"), END_ID], "<u4")
                     starts = cut_points(len(ids), max_tokens)
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                        rows.append((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b] if keep_ids else None))
+                        rows.append((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b].astype(kind).tobytes() if keep_ids else None))
                 yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    # Ids travel as text, so that ids of any type, null ones too, come back as they were.
-    kind = docs.schema[doc_id].dataType.simpleString()
+    # Document ids travel as text, so that ids of any type, null ones too, come back as they were.
+    id_kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text"))
             .mapInPandas(pieces, f"id string, {PIECES}")
-            .withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", doc_id))
+            .withColumn("id", F.col("id").cast(id_kind)).withColumnRenamed("id", doc_id))
 
 
 def plan_packing(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> list[tuple[int, ...]]:
@@ -131,6 +138,12 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, ranks_path: str, keep_ids: bool = True, **names: str) -> DataFrame:
-    """Tokenize, cut and pack ``docs``."""
+    """Tokenize, cut and pack ``docs``; ``ids`` are the token ids of each piece."""
     pieces = token_pieces(docs, ranks_path, keep_ids=keep_ids, **names)
-    return pack(stored(pieces if keep_ids else pieces.drop("ids"), "token-pieces"))
+    placed = pack(stored(pieces if keep_ids else pieces.drop("ids"), "token-pieces"))
+    if not keep_ids:
+        return placed
+    with open(ranks_path, "rb") as f:
+        kind = id_type(f.read())
+    unpacked = F.pandas_udf(lambda packed: packed.map(lambda b: np.frombuffer(b, kind).astype("i4")), "array<int>")
+    return placed.withColumn("ids", unpacked("ids"))
