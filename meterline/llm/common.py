@@ -40,14 +40,15 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def running_start(df: DataFrame, group: str, size: Column, order: list[str], name: str) -> DataFrame:
+def running_start(df: DataFrame, group: str, size: Column, order: list[str], name: str, sections: int | None = None) -> DataFrame:
     """Add the sum of ``size`` over the rows of the same group that come before each row.
 
     Rows of a group are dealt to sections by a hash of ``order``; sections follow each other,
     and only their sums pass through one window per group. With ``size`` 1 the result is the
-    row's rank from 0. ``df`` must be stored, and ``group`` not null.
+    row's rank from 0. ``df`` must be stored, and ``group`` not null. With a fixed number of
+    ``sections`` the order of the rows doesn't depend on the session's partitions.
     """
-    sections = 4 * partitions(df.sparkSession)
+    sections = sections or 4 * partitions(df.sparkSession)
     marked = df.withColumns({"_section": F.pmod(F.xxhash64(*order), F.lit(sections)), "_size": size.cast("long")})
     ahead = Window.partitionBy(group).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
     before = (marked.groupBy(group, "_section").agg(F.sum("_size").alias("_sum"))

@@ -26,6 +26,8 @@ WEIGHTS = (5, 2, 1)
 #: Words of the mixture as a share of all words, and passes over one source at most.
 SHARE = 1.5
 MOST_PASSES = 2
+#: Parts of a source that are put in order on their own.
+SECTIONS = 8192
 
 
 def target_sizes(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -86,13 +88,14 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     First table: ``row`` (number of the input row), id, ``size``, ``source_size``, ``target``.
     Second: ``row``, ``first_word``, ``words``, ``pass`` (0 for a source's first), ``shard``,
     ``slot``. ``row`` names a column that numbers the rows; without it they are numbered here.
-    Reruns on the same rows give the same mixture.
+    Documents follow each other by a hash of id and text, so the same documents give the same mixture
+    however they are partitioned.
     """
     spark = docs.sparkSession
     key = F.struct(F.col(source).isNull().alias("unknown"), F.col(source).cast("string").alias("name"))
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORDS)), F.lit(0)).cast("long")
     number = F.col(row) if row else F.monotonically_increasing_id()
-    sizes = stored(docs.select(number.alias("row"), F.col(doc_id), key.alias("key"), size.alias("size")), "document-sizes")
+    sizes = stored(docs.select(number.alias("row"), F.col(doc_id), key.alias("key"), size.alias("size"), F.xxhash64(text).alias("digest")), "document-sizes")
     # One row per source goes to the driver.
     found = sorted(sizes.groupBy("key").agg(F.sum("size").alias("n")).collect(), key=lambda r: (r.key[0], r.key[1] or ""))
     totals = [r.n for r in found]
@@ -103,7 +106,7 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
         "key struct<unknown: boolean, name: string>, source_no int, source_size long, target double, "
         "full_blocks long, factor long, all_slots long, last_words long")
     placed = running_start(sizes.join(F.broadcast(sources.select("key", "source_no", "source_size", "target")), "key").drop("key"),
-                           "source_no", F.col("size"), [doc_id, "row"], "start")
+                           "source_no", F.col("size"), [doc_id, "digest"], "start", SECTIONS)
     # The words of a document lie in blocks start // block to (start + size - 1) // block.
     parts = placed.where("size > 0").select(
         "row", "source_no", "start", "size",
@@ -117,7 +120,7 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     # Full blocks are permuted; a shorter last block keeps its place, so only the last slot is cut.
     slots = slots.select(
         "source_no", "shard", "slot", "pass",
-        F.expr("if(index < full_blocks, (index * factor + pass) % greatest(full_blocks, 1), index)").alias("block"),
+        F.expr("if(index < full_blocks, cast((cast(index as decimal(19,0)) * factor + pass) % greatest(full_blocks, 1) as long), index)").alias("block"),
         F.expr(f"if(slot = all_slots - 1 and last_words > 0, last_words, {block})").alias("block_words"))
     first = F.greatest("start", F.col("block") * block)
     last = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("block_words"))

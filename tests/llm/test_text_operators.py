@@ -111,6 +111,16 @@ def test_packing_leaves_no_gaps(docs, rows):
     assert max(map(sum, places.values())) <= 1024 and len(places) <= sum(p.length for p in pieces) / 1024 + 2
 
 
+def test_mixture_does_not_depend_on_partitions(spark, docs):
+    taken = lambda: sorted((str(r.doc_id), r.size, r.taken) for r in mixing.words_taken(docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))).collect())
+    first, before = taken(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        assert taken() == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_pipeline_returns_the_token_ids(spark, docs):
     import corpus_pipeline
 
