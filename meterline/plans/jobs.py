@@ -145,16 +145,17 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_violation_counts(landed_trips(spark, data_dir))
 
 
-def rejected_trip_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Strict Silver and, beside it, the rejected rows with their first broken rule.
+def rejected_trip_quarantine(spark: SparkSession, data_dir: str, out: str | None = None, silver: str | None = None) -> DataFrame:
+    """Rejected rows with their first broken rule, stored at ``out``, and strict Silver beside them.
 
-    Both are stored under ``out``. Rows per reject reason are logged from the stored table.
+    Silver goes to ``silver``, by default ``out`` with ``-silver`` added. Rows per reject reason are
+    logged from the stored table.
     """
-    out = out or new_output_dir(spark, "cleaned")
+    out = (out or new_output_dir(spark, "quarantine")).rstrip("/")
     landed = landed_trips(spark, data_dir)
-    layers.write_silver(landed, f"{out}/silver")
-    layers.overwrite_layer(rules.reject_reasons(landed), f"{out}/quarantine")
-    stored = read_layer(spark, f"{out}/quarantine")
+    layers.write_silver(landed, silver or f"{out}-silver")
+    layers.overwrite_layer(rules.reject_reasons(landed), out)
+    stored = read_layer(spark, out)
     per_reason = {r["reject_reason"]: r["count"] for r in stored.groupBy("reject_reason").count().collect()}
     layers.log.info("quarantine at %s: %s", out, per_reason)
     return stored
