@@ -1,21 +1,28 @@
-"""A hierarchical Pitman-Yor model of words, trained and applied where the words are counted.
+"""A hierarchical Pitman-Yor model of words, trained and applied where pairs of words are counted.
 
 Every word has a restaurant whose customers are the words that followed it; all restaurants share
-one parent, whose customers are their tables. Gibbs sampling seats the customers. All that
-concerns a word is kept together, in ranges of word hashes. What ranges need from each other are
-the totals of the restaurants: a table by the word before, which is summed up after each sweep and
-joined to the ranges again. The seatings after the first sweeps are averaged into the predictive
-probabilities.
+one parent, whose customers are their tables. Gibbs sampling seats the customers. Pairs of words
+lie in cells of a square grid: the word's hash tells the row, that of the word before the column,
+so neither a frequent word nor its followers pile up in one task. What cells need from each other
+are totals by word, summed up after each sweep and joined to the cells again. The predictive
+probabilities are averaged over the last sweeps.
+
+To score texts, each chunk of them asks every cell once for each of its pairs, and adds up the
+answers where the texts lie.
 
 Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token for
 each text. A word never seen in training has the probability that the parent leaves to one of
-``distinct + 1`` equally likely words, and after such a word the parent alone decides. Null texts
-count as empty: they have only the end token.
+``distinct + 1`` equally likely words, and after such a word the parent alone decides.
+
+Null texts count as empty: they have only the end token. Repeated rows are scored, and learnt from,
+each on its own; null ids stay null. An empty table gives an empty result. Columns other than the
+id and the text are not read, whatever their names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -23,19 +30,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import by_range, hashed_words, in_chunks, packed, partitions, stored, unpacked
+from .common import by_range, discard, hashed_words, in_chunks, packed, partitions, stored, unpacked
 
-#: Bits of the hash of the word before, and of the number of a text in its chunk.
-BEFORE_BITS, TEXT_BITS = 40, 14
+#: Bits of the hash of the word before.
+BEFORE_BITS = 40
+#: Characters of the texts that are counted or scored together.
 CHUNK_CHARS = 6 << 20
 DISCOUNT, STRENGTH = 0.8, 1.0
-#: Sweeps whose seatings are dropped, and sweeps that are averaged.
-BURN_IN, SAMPLES = 2, 2
-
-SUMS = ("n_tokens", "n_known", "base_score", "score")
+#: Sweeps that are dropped, and sweeps after them whose probabilities are averaged.
+BURN_IN, SAMPLES = 1, 2
 
 _BEFORE = np.uint64((1 << BEFORE_BITS) - 1)
-_TEXT = np.uint64((1 << TEXT_BITS) - 1)
+_SHIFT = np.uint64(BEFORE_BITS)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -50,53 +56,69 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _numbered(at: np.ndarray, low: np.ndarray, bits: int) -> np.ndarray:
-    return (at.astype(np.uint64) << np.uint64(bits)) | low.astype(np.uint64)
+def _numbered(number: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return (number.astype(np.uint64) << _SHIFT) | before
+
 
+class _Chunk:
+    """The distinct pairs of some texts, cell by cell, and in each by word and word before.
 
-def _cut(values: np.ndarray, first: int, last: int, bits: int) -> tuple[int, np.ndarray]:
-    """Where the values numbered from ``first`` to before ``last`` start, and these, numbered from 0."""
-    a, b = np.searchsorted(values, np.array([first << bits, last << bits], np.uint64))
-    return int(a), values[a:b] - np.uint64(first << bits)
+    ``words`` are those of each cell in turn; ``word`` tells a pair's place among them.
+    """
 
+    def __init__(self, texts: list[str | None], side: int):
+        word, before, self.owner = tokens([(t or "").encode("utf-8", "replace") for t in texts])
+        distinct, at = np.unique(word, return_inverse=True)
+        pairs, at = np.unique(_numbered(at, before), return_inverse=True)
+        number, side = (pairs >> _SHIFT).astype(np.int64), np.uint64(side)
+        cell = ((distinct >> np.uint64(32)) * side >> np.uint64(32))[number] * side + ((pairs & _BEFORE) * side >> _SHIFT)
+        order = np.argsort(cell.astype(np.int32), kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.at, self.cell, number = place[at], cell[order].astype(np.int64), number[order]
+        first = np.diff(number, prepend=-1).astype(bool) | np.diff(self.cell, prepend=-1).astype(bool)
+        self.word, self.words, self.before = np.cumsum(first) - 1, distinct[number[first]], pairs[order] & _BEFORE
 
-_SENT = "range long, chunk long, words binary, pairs binary, found binary, counts binary, ids array<string>, held_out array<boolean>, totals binary"
+    def cells(self) -> Iterator[tuple[int, slice, bytes, bytes]]:
+        """Each cell's number, the places of its pairs, its packed words and its packed pairs."""
+        edges = np.append(np.flatnonzero(np.diff(self.cell, prepend=-1)), len(self.cell))
+        for a, b in zip(edges[:-1], edges[1:]):
+            first, last = self.word[a], self.word[b - 1] + 1
+            yield int(self.cell[a]), slice(a, b), packed(self.words[first:last]), packed(_numbered(self.word[a:b] - first, self.before[a:b]))
 
 
-def _send(ranges: int, by_text: bool):
-    """Word pairs of each chunk of texts by range of word hashes.
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Numbered chunks of a partition's rows: the same ones whenever the same rows come in."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for rows in in_chunks([t or "" for t in batch["text"]], CHUNK_CHARS):
+            yield number, batch.iloc[rows]
+            number += 1
+
+
+_SENT = "cell long, chunk long, words binary, pairs binary, counts binary"
 
-    ``words`` are the distinct words, ``pairs`` their numbers with the word before. Counts are those
-    of the pairs in training or, ``by_text``, of ``found``: the pairs' numbers with those of texts.
-    """
+
+def _send(side: int, counted: bool):
+    """The pairs of each chunk of texts by cell, with their counts in training if ``counted``."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            texts, held_out = [t or "" for t in batch["text"]], batch["held_out"].to_numpy(bool)
-            for own in in_chunks(texts, CHUNK_CHARS, 1 << TEXT_BITS):
-                word, before, owner = tokens([t.encode("utf-8", "replace") for t in texts[own]])
-                words, at = np.unique(word, return_inverse=True)
-                pairs, at = np.unique(_numbered(at, before, BEFORE_BITS), return_inverse=True)
-                out, first = [], 0
-                if by_text:
-                    found, counts = np.unique(_numbered(at, owner, TEXT_BITS), return_counts=True)
-                    out.append((-1 - chunk, chunk, None, None, None, None, batch["id"].iloc[own].tolist(), held_out[own], None))
-                else:
-                    counts = np.bincount(at, weights=~held_out[own][owner])
-                for r, some in by_range(words, ranges):
-                    start, part = _cut(pairs, first, first + len(some), BEFORE_BITS)
-                    first, places = first + len(some), None
-                    if by_text:
-                        start, places = _cut(found, start, start + len(part), TEXT_BITS)
-                    n = len(places if by_text else part)
-                    out.append((r, chunk, packed(some), packed(part), packed(places) if by_text else None, counts[start : start + n].astype(np.uint32).tobytes(), None, None, None))
-                yield pd.DataFrame(out, columns=["range", "chunk", "words", "pairs", "found", "counts", "ids", "held_out", "totals"])
-                chunk += 1
+        for number, rows in _chunks(batches):
+            own = _Chunk(rows["text"].tolist(), side)
+            if counted:
+                counts = np.bincount(own.at, weights=~rows["held_out"].to_numpy(bool)[own.owner]).astype(np.uint32)
+            out = [(cell, number, words, pairs, counts[at].tobytes() if counted else None) for cell, at, words, pairs in own.cells()]
+            yield pd.DataFrame(out, columns=["cell", "chunk", "words", "pairs", "counts"])
 
     return send
 
 
+def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts with the number of their chunk and their place in it."""
+    for number, rows in _chunks(batches):
+        yield rows.assign(chunk=number, place=np.arange(len(rows)))
+
+
 def _summed(group: pd.DataFrame) -> pd.DataFrame:
     each = [unpacked(w) for w in group["words"]]
     words = np.unique(np.concatenate(each))
@@ -104,12 +126,12 @@ def _summed(group: pd.DataFrame) -> pd.DataFrame:
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
     pairs, at = np.unique(pairs, return_inverse=True)
     counts = np.bincount(at, weights=counts).astype(np.int64)
-    return pd.DataFrame({"range": [group["range"].iloc[0]], "words": [packed(words)], "pairs": [packed(pairs)], "counts": [counts.tobytes()]})
+    return pd.DataFrame({"cell": [group["cell"].iloc[0]], "words": [packed(words)], "pairs": [packed(pairs)], "counts": [counts.tobytes()]})
 
 
 def _renumbered(pairs: np.ndarray, own: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Pairs with the numbers that their words have among ``words``."""
-    return _numbered(np.searchsorted(words, own)[(pairs >> np.uint64(BEFORE_BITS)).astype(np.int64)], pairs & _BEFORE, BEFORE_BITS)
+    return _numbered(np.searchsorted(words, own)[(pairs >> _SHIFT).astype(np.int64)], pairs & _BEFORE)
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -129,53 +151,55 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-class _Range:
-    """The counted pairs of one range of words."""
+class _Cell:
+    """The counted pairs of one cell.
+
+    Totals are arrays of customers, tables and the parent's tables, for the cell's words as the
+    parent's dishes and then for its words before as restaurants.
+    """
 
     def __init__(self, row: pd.Series):
+        self.number = int(row["cell"])
         self.words, self.pairs = unpacked(row["words"]), unpacked(row["pairs"])
         self.counts = np.frombuffer(row["counts"], np.int64)
-        self.word = (self.pairs >> np.uint64(BEFORE_BITS)).astype(np.int64)
+        self.word = (self.pairs >> _SHIFT).astype(np.int64)
         self.before, self.k = np.unique(self.pairs & _BEFORE, return_inverse=True)
 
-    def by_word(self, x: np.ndarray) -> np.ndarray:
-        return np.bincount(self.word, weights=x, minlength=len(self.words))
-
-    def sweep(self, tables: np.ndarray, totals: dict):
-        """Seat the customers; mean tables by pair and, by word, customers and tables of the parent.
-
-        ``tables`` are those of the restaurants in ``before``.
-        """
-        rng = np.random.default_rng(int(self.words[0]))
-        base = 1 / (totals["distinct"] + 1)
-        left = STRENGTH + DISCOUNT * totals["parent_tables"]
-        pull = STRENGTH + DISCOUNT * tables[self.k]
-        parent = self.by_word(self.counts > 0)
-        parent_tables = np.minimum(parent, 1)
-        sums = [np.zeros(len(self.pairs)), np.zeros(len(self.words)), np.zeros(len(self.words))]
-        for turn in range(BURN_IN + SAMPLES):
-            chance = (parent - DISCOUNT * parent_tables + left * base) / (STRENGTH + totals["tables"])
-            t = seat(self.counts, pull * chance[self.word], rng)
-            parent = self.by_word(t).astype(np.int64)
-            parent_tables = seat(parent, np.full(len(parent), left * base), rng)
-            if turn >= BURN_IN:
-                for total, now in zip(sums, (t, parent, parent_tables)):
-                    total += now / SAMPLES
-        return sums
-
-    def told(self, number: int, ranges: int, tables: np.ndarray, parent_tables: float) -> pd.DataFrame:
-        """This range's share of the restaurants' tables and customers, by range of the words before."""
-        share = np.array([np.bincount(self.k, weights=x) for x in (tables, self.counts)])
-        out, at = [], 0
-        for part, some in by_range(self.before << np.uint64(64 - BEFORE_BITS), ranges):
-            out.append((number, part, packed(some), share[:, at : at + len(some)].tobytes(), 0, 0, 0, 0))
-            at += len(some)
-        out[0] = (*out[0][:4], (self.by_word(self.counts) > 0).sum(), self.counts.sum(), tables.sum(), parent_tables)
-        return pd.DataFrame(out, columns=["range", "chunk", "words", "totals", *_SCALARS])
-
-
-_SCALARS = ("distinct", "customers", "tables", "parent_tables")
-_TOLD = "range long, chunk long, words binary, totals binary, " + ", ".join(f"{c} double" for c in _SCALARS)
+    def chance(self, totals: np.ndarray, sums: dict) -> np.ndarray:
+        """The parent's probability of each word."""
+        _, customers, tables = totals[:, : len(self.words)]
+        return (customers - DISCOUNT * tables + _new_dish(sums)) / (STRENGTH + sums["tables"])
+
+    def sweep(self, turn: int, totals: np.ndarray, sums: dict) -> np.ndarray:
+        """Seat the customers of all pairs: their tables, the same ones for the same turn and totals."""
+        pull = STRENGTH + DISCOUNT * totals[1, len(self.words) :]
+        return seat(self.counts, pull[self.k] * self.chance(totals, sums)[self.word], np.random.default_rng([turn, self.number]))
+
+    def predictive(self, tables: np.ndarray, totals: np.ndarray, sums: dict) -> np.ndarray:
+        """Each pair's probability of the word after the word before."""
+        customers, all_tables, _ = totals[:, len(self.words) :]
+        known = self.counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * all_tables)[self.k] * self.chance(totals, sums)[self.word]
+        return known / (STRENGTH + customers[self.k])
+
+    def told(self, ranges: int, tables: np.ndarray) -> pd.DataFrame:
+        """This cell's share of the customers and tables of its words, by range of these."""
+        out = []
+        for kind, (keys, at) in enumerate(((self.words, self.word), (self.before << np.uint64(64 - BEFORE_BITS), self.k))):
+            share, done = np.array([np.bincount(at, weights=x, minlength=len(keys)) for x in (self.counts, tables)]), 0
+            for part, some in by_range(keys, ranges):
+                out.append((self.number, kind * ranges + part, packed(some), share[:, done : done + len(some)].tobytes()))
+                done += len(some)
+        return pd.DataFrame(out, columns=["cell", "part", "words", "totals"])
+
+
+def _new_dish(sums: dict) -> float:
+    """Weight of a new table in the parent for any one word."""
+    return (STRENGTH + DISCOUNT * sums["parent_tables"]) / (sums["distinct"] + 1)
+
+
+_SUMS = ("distinct", "customers", "tables", "parent_tables")
+_TOLD = "cell long, part long, words binary, totals binary"
+_TOTALS = "cell long, part long, totals binary, " + ", ".join(f"{c} double" for c in _SUMS)
 
 
 def _first_told(ranges: int):
@@ -184,110 +208,132 @@ def _first_told(ranges: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
-                own = _Range(row)
-                yield own.told(row["range"], ranges, np.minimum(own.counts, 1), (own.by_word(own.counts) > 0).sum())
+                own = _Cell(row)
+                yield own.told(ranges, np.minimum(own.counts, 1))
 
     return run
 
 
-def _answered(group: pd.DataFrame) -> pd.DataFrame:
-    """Add up the restaurants' totals and give each range those that it told of, in its order."""
-    each = [unpacked(w) for w in group["words"]]
-    before, at = np.unique(np.concatenate(each), return_inverse=True)
-    shares = np.concatenate([np.frombuffer(t).reshape(2, -1) for t in group["totals"]], axis=1)
-    sums = np.array([np.bincount(at, weights=x) for x in shares])
-    ends = np.cumsum([len(w) for w in each])
-    return group[["range", "chunk"]].assign(totals=[sums[:, own].tobytes() for own in np.split(at, ends[:-1])])
+def _next_told(ranges: int, turn: int, sums: dict):
+    def run(model: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        own = _Cell(model.iloc[0])
+        return own.told(ranges, own.sweep(turn, _joined(totals), sums))
 
+    return run
 
-def _joined(answers: pd.DataFrame) -> np.ndarray:
-    """Tables and customers of the restaurants that a range told of."""
-    return np.concatenate([np.frombuffer(t).reshape(2, -1) for t in answers.sort_values("chunk")["totals"]], axis=1)
 
+def _answer(ranges: int, turn: int, new_dish: float):
+    """Add up what the cells told of a range of words, seat the parent's customers, and tell each cell."""
 
-def _next_told(ranges: int, totals: dict):
-    def run(model: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = _Range(model.iloc[0])
-        tables, _, parent_tables = own.sweep(_joined(answers)[0], totals)
-        return own.told(model["range"].iloc[0], ranges, tables, parent_tables.sum())
+    def answer(group: pd.DataFrame) -> pd.DataFrame:
+        group, part = group.sort_values("cell"), int(group["part"].iloc[0])
+        each = [unpacked(w) for w in group["words"]]
+        words, at = np.unique(np.concatenate(each), return_inverse=True)
+        shares = np.concatenate([np.frombuffer(t).reshape(2, -1) for t in group["totals"]], axis=1)
+        customers, tables = (np.bincount(at, weights=x) for x in shares)
+        parent = np.zeros(len(words))
+        if part < ranges:
+            parent = seat(tables.astype(np.int64), np.full(len(words), new_dish), np.random.default_rng([turn, part])).astype(float)
+        totals, ends = np.array([customers, tables, parent]), np.cumsum([len(w) for w in each])
+        out = group[["cell", "part"]].assign(totals=[totals[:, own].tobytes() for own in np.split(at, ends[:-1])], **dict.fromkeys(_SUMS, 0.0))
+        if part < ranges:
+            out.iloc[0, 3:] = [float((customers > 0).sum()), customers.sum(), tables.sum(), parent.sum()]
+        return out
 
-    return run
+    return answer
 
 
-def train(docs: DataFrame, rounds: int = 2) -> tuple[DataFrame, list[tuple[DataFrame, dict]]]:
-    """The counted pairs by range, and the restaurants' totals before and after the last sweeps.
+def _joined(totals: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.frombuffer(t).reshape(3, -1) for t in totals.sort_values("part")["totals"]], axis=1)
 
-    Pairs of held out texts are among them, with no customers.
-    """
-    ranges = partitions(docs.sparkSession)
-    sent = docs.mapInPandas(_send(ranges, False), _SENT).select("range", "words", "pairs", "counts")
-    counted = stored(sent.groupBy("range").applyInPandas(_summed, "range long, words binary, pairs binary, counts binary"), "pair-counts")
-    told, steps = counted.mapInPandas(_first_told(ranges), _TOLD), []
-    for _ in range(rounds + 1):
-        told = stored(told, "restaurant-shares")
-        totals = {c: x or 0.0 for c, x in told.agg(*(F.sum(c).alias(c) for c in _SCALARS)).first().asDict().items()}
-        answers = told.select("range", "chunk", "words", "totals").groupBy("chunk").applyInPandas(_answered, "range long, chunk long, totals binary")
-        steps.append((answers, totals))
-        told = counted.groupBy("range").cogroup(answers.groupBy("range")).applyInPandas(_next_told(ranges, totals), _TOLD)
-    return counted, steps[-2:]
-
-
-_SCORED = "chunk long, texts array<int>, ids array<string>, held_out array<boolean>, " + ", ".join(f"{c} array<double>" for c in SUMS)
-
-
-def _score(before: dict, totals: dict):
-    """Sums over the tokens of each text in one range of words; the texts' ids pass through."""
-    n, v = totals["customers"], totals["distinct"]
-    parent_all = STRENGTH + totals["tables"]
-    new_word = (STRENGTH + DISCOUNT * totals["parent_tables"]) / (v + 1) / parent_all
-
-    def score(model: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        if not len(model):
-            return sent[["chunk", "ids", "held_out"]].assign(texts=None, **dict.fromkeys(SUMS))
-        own, last = _Range(model.iloc[0]), sent["chunk"] < 0
-        answers = sent[sent["totals"].notna()]
-        (old, _), (tables, customers) = _joined(answers[~last]), _joined(answers[last].assign(chunk=-answers["chunk"]))
-        t, parent, parent_tables = own.sweep(old, before)
-        count = own.by_word(own.counts)
-        chance = (parent - DISCOUNT * parent_tables) / parent_all + new_word
-        p = (own.counts - DISCOUNT * t + (STRENGTH + DISCOUNT * tables[own.k]) * chance[own.word]) / (STRENGTH + customers[own.k])
-        each = np.array([np.ones(len(p)), (count > 0)[own.word], np.log10((count + 1) / (n + v + 1))[own.word], np.log10(p)])
-        out = []
-        for row in sent[sent["totals"].isna()].itertuples():
-            at = np.searchsorted(own.pairs, _renumbered(unpacked(row.pairs), unpacked(row.words), own.words))
-            found, times = unpacked(row.found), np.frombuffer(row.counts, np.uint32)
-            texts, text = np.unique(found & _TEXT, return_inverse=True)
-            at = at[(found >> np.uint64(TEXT_BITS)).astype(np.int64)]
-            out.append((row.chunk, texts.astype(np.int32), None, None, *(np.bincount(text, weights=times * x[at]) for x in each)))
-        return pd.DataFrame(out, columns=["chunk", "texts", "ids", "held_out", *SUMS])
 
-    return score
+def _grid_side(docs: DataFrame) -> int:
+    return ceil(sqrt(2 * partitions(docs.sparkSession)))
 
 
-def _texts(group: pd.DataFrame) -> pd.DataFrame:
-    """Add up what the ranges found for the texts of a chunk."""
-    named = group["ids"].notna()
-    first, rest = group[named].iloc[0], group[~named]
-    at = np.concatenate(rest["texts"].tolist())
-    total = lambda c: np.bincount(at, weights=np.concatenate(rest[c].tolist()), minlength=len(first["ids"]))
-    return pd.DataFrame({"id": first["ids"], "held_out": first["held_out"]} | {c: total(c) for c in SUMS})
+def train(docs: DataFrame) -> tuple[DataFrame, list[tuple[DataFrame, dict]]]:
+    """The counted pairs by cell, and the totals by word that each of the last sweeps began or ended with.
+
+    Pairs of held out texts are among them, with no customers.
+    """
+    ranges, side = partitions(docs.sparkSession), _grid_side(docs)
+    sent = docs.mapInPandas(_send(side, True), _SENT)
+    counted = stored(sent.groupBy("cell").applyInPandas(_summed, "cell long, words binary, pairs binary, counts binary"), "pair-counts")
+    told, steps, new_dish = counted.mapInPandas(_first_told(ranges), _TOLD), [], DISCOUNT
+    for turn in range(BURN_IN + SAMPLES + 1):
+        totals = stored(told.groupBy("part").applyInPandas(_answer(ranges, turn, new_dish), _TOTALS), "word-totals")
+        sums = {c: x or 0.0 for c, x in totals.agg(*(F.sum(c).alias(c) for c in _SUMS)).first().asDict().items()}
+        steps.append((totals, sums))
+        new_dish = _new_dish(sums)
+        told = counted.groupBy("cell").cogroup(totals.groupBy("cell")).applyInPandas(_next_told(ranges, turn + 1, sums), _TOLD)
+    discard(*(totals for totals, _ in steps[:BURN_IN]))
+    return counted, steps[BURN_IN:]
+
+
+def _reply(sums: list[dict]):
+    """Each asked pair's probability, and how often each asked word occurs in training."""
+
+    def reply(model: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        own, steps = _Cell(model.iloc[0]), asked[asked["turn"].notna()]
+        totals = [_joined(steps[steps["turn"] == turn]) for turn in range(len(sums))]
+        p = np.zeros(len(own.pairs))
+        for i in range(SAMPLES):
+            tables = own.sweep(BURN_IN + i + 1, totals[i], sums[i])
+            p += own.predictive(tables, totals[i + 1], sums[i + 1]) / SAMPLES
+        p, out = np.log10(p).astype(np.float32), []
+        for row in asked[asked["turn"].isna()].itertuples():
+            words = unpacked(row.words)
+            pairs = np.searchsorted(own.pairs, _renumbered(unpacked(row.pairs), words, own.words))
+            out.append((row.chunk, own.number, p[pairs].tobytes(), totals[0][0, np.searchsorted(own.words, words)].astype(np.int64).tobytes()))
+        return pd.DataFrame(out, columns=["chunk", "cell", "scores", "counts"])
+
+    return reply
+
+
+def _added(side: int, sums: dict):
+    """Add up the cells' answers for the texts of a chunk."""
+
+    def add(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        texts, replies = texts.sort_values("place"), replies.sort_values("cell")
+        own = _Chunk(texts["text"].tolist(), side)
+        score = np.frombuffer(b"".join(replies["scores"]), np.float32)
+        count = np.frombuffer(b"".join(replies["counts"]), np.int64)[own.word]
+        if len(score) != len(own.word):
+            raise ValueError("the documents changed while they were scored; store them first")
+        base = np.log10((count + 1) / (sums["customers"] + sums["distinct"] + 1))
+        by_text = {"n_tokens": np.ones(len(score)), "n_known": count > 0, "base_score": base, "score": score}
+        return texts[["id", "held_out"]].assign(**{c: np.bincount(own.owner, weights=x[own.at], minlength=len(texts)) for c, x in by_text.items()})
+
+    return add
 
 
 def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the log10 probability of its text, learnt from those not held out.
 
     ``base_score`` is that of single words counted with one added; ``n_known`` tokens occur in
-    training, which has ``train_tokens``.
+    training, which has ``train_tokens``. ``perplexity`` is that of the text alone. The documents are
+    read several times, so they must come from files, not from a shuffle.
     """
     # Ids travel as text, so that ids of any type, null ones too, come back as they were.
-    kind = docs.schema[doc_id].dataType.simpleString()
+    kind, side = docs.schema[doc_id].dataType.simpleString(), _grid_side(docs)
     texts = docs.select(F.col(doc_id).cast("string").alias("id"), held_out.alias("held_out"), F.col(text).alias("text"))
-    counted, ((old, before), (new, totals)) = train(texts)
-    sent = texts.mapInPandas(_send(partitions(docs.sparkSession), True), _SENT)
-    # Totals after the last sweep come with negative numbers.
-    for answers in (old, new.withColumn("chunk", -1 - F.col("chunk"))):
-        sent = sent.unionByName(answers, allowMissingColumns=True)
-    parts = counted.groupBy("range").cogroup(sent.groupBy("range")).applyInPandas(_score(before, totals), _SCORED)
-    sums = parts.groupBy("chunk").applyInPandas(_texts, "id string, held_out boolean, " + ", ".join(f"{c} double" for c in SUMS))
-    return sums.select(
-        F.col("id").cast(kind).alias(doc_id), "held_out", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(int(totals["customers"])).cast("long").alias("train_tokens"), "base_score", "score")
+    counted, steps = train(texts)
+    asked = texts.mapInPandas(_send(side, False), _SENT).drop("counts")
+    for turn, (totals, _) in enumerate(steps):
+        asked = asked.unionByName(totals.drop(*_SUMS).withColumn("turn", F.lit(turn)), allowMissingColumns=True)
+    sums = [s for _, s in steps]
+    replies = stored(counted.groupBy("cell").cogroup(asked.groupBy("cell")).applyInPandas(
+        _reply(sums), "chunk long, cell long, scores binary, counts binary"), "pair-scores")
+    discard(counted, *(totals for totals, _ in steps))
+    numbered = texts.mapInPandas(_texts, "id string, held_out boolean, text string, chunk long, place long")
+    added = numbered.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInPandas(
+        _added(side, sums[-1]), "id string, held_out boolean, n_tokens double, n_known double, base_score double, score double")
+    return added.select(
+        F.col("id").cast(kind).alias(doc_id), "held_out", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
+        F.lit(int(sums[-1]["customers"])).cast("long").alias("train_tokens"), "base_score", "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
+
+
+def perplexity(scored: DataFrame) -> DataFrame:
+    """Perplexity of all training texts together and of all held out ones, from ``scored_documents``."""
+    return scored.groupBy("held_out").agg(F.pow(F.lit(10.0), -F.sum("score") / F.sum("n_tokens")).alias("perplexity"))

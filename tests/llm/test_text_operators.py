@@ -200,6 +200,45 @@ def test_language_model_tells_every_word_before(spark):
     assert len(out) == 40 and all(-0.05 < r.score / r.n_tokens < 0 for r in out)
 
 
+def test_language_model_on_texts_not_learnt_from(spark, docs, rows):
+    from pyspark.sql import functions as F
+
+    held_out = lambda i: i is not None and i % 3 == 2
+    extra = [(1000 + 3 * i + 2, "never seen before") for i in range(2)]
+    all_rows = [(r[0], r[1]) for r in rows] + extra
+    df = docs.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
+    tokens = lambda t: [w.lower() for w in _words(t)] + [None]
+    counts = collections.Counter(w for i, t in all_rows if not held_out(i) for w in tokens(t))
+    total = sum(counts.values())
+    scored = language_model.scored_documents(df, F.coalesce(F.col("doc_id") % 3 == 2, F.lit(False)))
+    got = {r.doc_id: r for r in scored.collect()}
+    assert len(got) == len(all_rows)
+    for i, t in all_rows:
+        r, own = got[i], tokens(t)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out(i), len(own), sum(counts[w] > 0 for w in own), total)
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own))
+        assert r.perplexity == pytest.approx(10 ** (-r.score / r.n_tokens))
+    assert any(r.n_known < r.n_tokens for r in got.values())
+    both = {r.held_out: r.perplexity for r in language_model.perplexity(scored).collect()}
+    assert 1 < both[False] < both[True]
+
+
+def test_language_model_gives_probabilities(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts of few words. Scores of texts of up to two words tell the chances of every word
+    # after every other one, up to factors by word. These leave the largest eigenvalue as it is,
+    # and that is 1 if the chances after each word add up to 1.
+    words, rng = ["", *"abcdefg", "unseen"], random.Random(3)
+    learnt = [(7 * i, " ".join(rng.choices(words[1:-1], [40, 20, 10, 5, 5, 2, 1], k=200))) for i in range(20)]
+    asked = [(7 * (9 * i + j) + 2, f"{u} {w}") for i, u in enumerate(words) for j, w in enumerate(words)]
+    df = spark.createDataFrame(learnt + asked, "doc_id long, text string")
+    out = {r.doc_id: r.score for r in language_model.scored_documents(df, F.col("doc_id") % 7 == 2).collect()}
+    score = np.array([[out[7 * (9 * i + j) + 2] for j in range(9)] for i in range(9)])
+    chances = 10 ** np.vstack([score[:1], np.column_stack([np.zeros(8), score[1:, 1:] - score[1:, :1]])])
+    assert max(abs(np.linalg.eigvals(chances))) == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_tables(spark):
     from pyspark.sql import functions as F
 
