@@ -27,6 +27,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def stored_alone(df: DataFrame, label: str) -> DataFrame:
+    """As ``stored``, and the shuffle files behind the table go as soon as it is written."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return stored(df, label)
+    finally:
+        conf.set(name, before)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that ``stored`` returned and nothing reads any more."""
     for table in tables:

@@ -30,12 +30,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import by_range, discard, hashed_words, in_chunks, packed, partitions, stored, unpacked
+from .common import by_range, discard, hashed_words, in_chunks, packed, partitions, stored_alone, unpacked
 
 #: Bits of the hash of the word before.
 BEFORE_BITS = 40
 #: Characters of the texts that are counted or scored together.
-CHUNK_CHARS = 6 << 20
+CHUNK_CHARS = 3 << 20
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Sweeps that are dropped, and sweeps after them whose probabilities are averaged.
 BURN_IN, SAMPLES = 1, 2
@@ -248,7 +248,7 @@ def _joined(totals: pd.DataFrame) -> np.ndarray:
 
 
 def _grid_side(docs: DataFrame) -> int:
-    return ceil(sqrt(2 * partitions(docs.sparkSession)))
+    return ceil(sqrt(6 * partitions(docs.sparkSession)))
 
 
 def train(docs: DataFrame) -> tuple[DataFrame, list[tuple[DataFrame, dict]]]:
@@ -258,10 +258,10 @@ def train(docs: DataFrame) -> tuple[DataFrame, list[tuple[DataFrame, dict]]]:
     """
     ranges, side = partitions(docs.sparkSession), _grid_side(docs)
     sent = docs.mapInPandas(_send(side, True), _SENT)
-    counted = stored(sent.groupBy("cell").applyInPandas(_summed, "cell long, words binary, pairs binary, counts binary"), "pair-counts")
+    counted = stored_alone(sent.groupBy("cell").applyInPandas(_summed, "cell long, words binary, pairs binary, counts binary"), "pair-counts")
     told, steps, new_dish = counted.mapInPandas(_first_told(ranges), _TOLD), [], DISCOUNT
     for turn in range(BURN_IN + SAMPLES + 1):
-        totals = stored(told.groupBy("part").applyInPandas(_answer(ranges, turn, new_dish), _TOTALS), "word-totals")
+        totals = stored_alone(told.groupBy("part").applyInPandas(_answer(ranges, turn, new_dish), _TOTALS), "word-totals")
         sums = {c: x or 0.0 for c, x in totals.agg(*(F.sum(c).alias(c) for c in _SUMS)).first().asDict().items()}
         steps.append((totals, sums))
         new_dish = _new_dish(sums)
@@ -322,7 +322,7 @@ def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id",
     for turn, (totals, _) in enumerate(steps):
         asked = asked.unionByName(totals.drop(*_SUMS).withColumn("turn", F.lit(turn)), allowMissingColumns=True)
     sums = [s for _, s in steps]
-    replies = stored(counted.groupBy("cell").cogroup(asked.groupBy("cell")).applyInPandas(
+    replies = stored_alone(counted.groupBy("cell").cogroup(asked.groupBy("cell")).applyInPandas(
         _reply(sums), "chunk long, cell long, scores binary, counts binary"), "pair-scores")
     discard(counted, *(totals for totals, _ in steps))
     numbered = texts.mapInPandas(_texts, "id string, held_out boolean, text string, chunk long, place long")
