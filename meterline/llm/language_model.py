@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import by_range, discard, hashed_words, in_chunks, packed, partitions, stored_alone, unpacked
+from .common import by_range, discard, hashed_words, in_chunks, mixed, packed, partitions, stored_alone, unpacked
 
 #: Bits of the hash of the word before.
 BEFORE_BITS = 40
@@ -43,6 +43,8 @@ BURN_IN, SAMPLES = 1, 2
 _BEFORE = np.uint64((1 << BEFORE_BITS) - 1)
 _SHIFT = np.uint64(BEFORE_BITS)
 _END = np.uint64(0x5851F42D4C957F2D)
+#: Bits of the hash that asks for a pair in its cell, and the steps of a unit in the answered logarithms.
+ASKED_BITS, STEPS = 48, 1 << 16
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,35 +58,57 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, equal places together, so that they compress."""
+    return np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _asked_as(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A hash of pairs that is only looked up among those of one cell."""
+    return mixed(words ^ mixed(before)) >> np.uint64(64 - ASKED_BITS)
+
+
+def _by_first(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in the order in which they first occur, and each value's place among them."""
+    distinct, first, at = np.unique(words, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[at]
+
+
 def _numbered(number: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (number.astype(np.uint64) << _SHIFT) | before
 
 
 class _Chunk:
-    """The distinct pairs of some texts, cell by cell, and in each by word and word before.
+    """The distinct pairs of some texts, cell by cell.
 
-    ``words`` are those of each cell in turn; ``word`` tells a pair's place among them.
+    In each cell they go by word and word before or, if ``asked``, by the hash that asks for them.
     """
 
-    def __init__(self, texts: list[str | None], side: int):
+    def __init__(self, texts: list[str | None], side: int, asked: bool = False):
         word, before, self.owner = tokens([(t or "").encode("utf-8", "replace") for t in texts])
-        distinct, at = np.unique(word, return_inverse=True)
+        self.words, at = np.unique(word, return_inverse=True)
         pairs, at = np.unique(_numbered(at, before), return_inverse=True)
-        number, side = (pairs >> _SHIFT).astype(np.int64), np.uint64(side)
-        cell = ((distinct >> np.uint64(32)) * side >> np.uint64(32))[number] * side + ((pairs & _BEFORE) * side >> _SHIFT)
-        order = np.argsort(cell.astype(np.int32), kind="stable")
+        number, before, side = (pairs >> _SHIFT).astype(np.int64), pairs & _BEFORE, np.uint64(side)
+        cell = (((self.words >> np.uint64(32)) * side >> np.uint64(32))[number] * side + (before * side >> _SHIFT)).astype(np.int32)
+        self.hashes = _asked_as(self.words[number], before) if asked else None
+        order = np.lexsort((self.hashes, cell)) if asked else np.argsort(cell, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        self.at, self.cell, number = place[at], cell[order].astype(np.int64), number[order]
-        first = np.diff(number, prepend=-1).astype(bool) | np.diff(self.cell, prepend=-1).astype(bool)
-        self.word, self.words, self.before = np.cumsum(first) - 1, distinct[number[first]], pairs[order] & _BEFORE
+        self.at, self.cell, self.number, self.before = place[at], cell[order].astype(np.int64), number[order], before[order]
+        if asked:
+            self.hashes = self.hashes[order]
 
-    def cells(self) -> Iterator[tuple[int, slice, bytes, bytes]]:
-        """Each cell's number, the places of its pairs, its packed words and its packed pairs."""
+    def cells(self) -> Iterator[tuple[int, slice]]:
+        """Each cell's number and the places of its pairs."""
         edges = np.append(np.flatnonzero(np.diff(self.cell, prepend=-1)), len(self.cell))
-        for a, b in zip(edges[:-1], edges[1:]):
-            first, last = self.word[a], self.word[b - 1] + 1
-            yield int(self.cell[a]), slice(a, b), packed(self.words[first:last]), packed(_numbered(self.word[a:b] - first, self.before[a:b]))
+        return ((int(self.cell[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:]))
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -96,21 +120,30 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame
             number += 1
 
 
-_SENT = "cell long, chunk long, words binary, pairs binary, counts binary"
+def _send(side: int):
+    """The pairs of each chunk of texts by cell, with their counts in training."""
 
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, rows in _chunks(batches):
+            own, out = _Chunk(rows["text"].tolist(), side), []
+            counts = np.bincount(own.at, weights=~rows["held_out"].to_numpy(bool)[own.owner]).astype(np.uint32)
+            for cell, at in own.cells():
+                words, number = np.unique(own.number[at], return_inverse=True)
+                out.append((cell, packed(own.words[words]), packed(_numbered(number, own.before[at])), counts[at].tobytes()))
+            yield pd.DataFrame(out, columns=["cell", "words", "pairs", "counts"])
 
-def _send(side: int, counted: bool):
-    """The pairs of each chunk of texts by cell, with their counts in training if ``counted``."""
+    return send
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _ask(side: int):
+    """Hashes of the pairs of each chunk of texts by cell."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, rows in _chunks(batches):
-            own = _Chunk(rows["text"].tolist(), side)
-            if counted:
-                counts = np.bincount(own.at, weights=~rows["held_out"].to_numpy(bool)[own.owner]).astype(np.uint32)
-            out = [(cell, number, words, pairs, counts[at].tobytes() if counted else None) for cell, at, words, pairs in own.cells()]
-            yield pd.DataFrame(out, columns=["cell", "chunk", "words", "pairs", "counts"])
+            own = _Chunk(rows["text"].tolist(), side, asked=True)
+            yield pd.DataFrame([(cell, number, packed(own.hashes[at])) for cell, at in own.cells()], columns=["cell", "chunk", "pairs"])
 
-    return send
+    return ask
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,7 +220,7 @@ class _Cell:
         for kind, (keys, at) in enumerate(((self.words, self.word), (self.before << np.uint64(64 - BEFORE_BITS), self.k))):
             share, done = np.array([np.bincount(at, weights=x, minlength=len(keys)) for x in (self.counts, tables)]), 0
             for part, some in by_range(keys, ranges):
-                out.append((self.number, kind * ranges + part, packed(some), share[:, done : done + len(some)].tobytes()))
+                out.append((self.number, kind * ranges + part, packed(some), _planes(share[:, done : done + len(some)])))
                 done += len(some)
         return pd.DataFrame(out, columns=["cell", "part", "words", "totals"])
 
@@ -229,13 +262,13 @@ def _answer(ranges: int, turn: int, new_dish: float):
         group, part = group.sort_values("cell"), int(group["part"].iloc[0])
         each = [unpacked(w) for w in group["words"]]
         words, at = np.unique(np.concatenate(each), return_inverse=True)
-        shares = np.concatenate([np.frombuffer(t).reshape(2, -1) for t in group["totals"]], axis=1)
+        shares = np.concatenate([_from_planes(t).reshape(2, -1) for t in group["totals"]], axis=1)
         customers, tables = (np.bincount(at, weights=x) for x in shares)
         parent = np.zeros(len(words))
         if part < ranges:
             parent = seat(tables.astype(np.int64), np.full(len(words), new_dish), np.random.default_rng([turn, part])).astype(float)
         totals, ends = np.array([customers, tables, parent]), np.cumsum([len(w) for w in each])
-        out = group[["cell", "part"]].assign(totals=[totals[:, own].tobytes() for own in np.split(at, ends[:-1])], **dict.fromkeys(_SUMS, 0.0))
+        out = group[["cell", "part"]].assign(totals=[_planes(totals[:, own]) for own in np.split(at, ends[:-1])], **dict.fromkeys(_SUMS, 0.0))
         if part < ranges:
             out.iloc[0, 3:] = [float((customers > 0).sum()), customers.sum(), tables.sum(), parent.sum()]
         return out
@@ -244,7 +277,7 @@ def _answer(ranges: int, turn: int, new_dish: float):
 
 
 def _joined(totals: pd.DataFrame) -> np.ndarray:
-    return np.concatenate([np.frombuffer(t).reshape(3, -1) for t in totals.sort_values("part")["totals"]], axis=1)
+    return np.concatenate([_from_planes(t).reshape(3, -1) for t in totals.sort_values("part")["totals"]], axis=1)
 
 
 def _grid_side(docs: DataFrame) -> int:
@@ -257,7 +290,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, list[tuple[DataFrame, dict]]]:
     Pairs of held out texts are among them, with no customers.
     """
     ranges, side = partitions(docs.sparkSession), _grid_side(docs)
-    sent = docs.mapInPandas(_send(side, True), _SENT)
+    sent = docs.mapInPandas(_send(side), "cell long, words binary, pairs binary, counts binary")
     counted = stored_alone(sent.groupBy("cell").applyInPandas(_summed, "cell long, words binary, pairs binary, counts binary"), "pair-counts")
     told, steps, new_dish = counted.mapInPandas(_first_told(ranges), _TOLD), [], DISCOUNT
     for turn in range(BURN_IN + SAMPLES + 1):
@@ -280,11 +313,12 @@ def _reply(sums: list[dict]):
         for i in range(SAMPLES):
             tables = own.sweep(BURN_IN + i + 1, totals[i], sums[i])
             p += own.predictive(tables, totals[i + 1], sums[i + 1]) / SAMPLES
-        p, out = np.log10(p).astype(np.float32), []
+        p, hashes = np.rint(-STEPS * np.log10(p)), _asked_as(own.words[own.word], own.before[own.k])
+        order, out = np.argsort(hashes), []
+        hashes = hashes[order]
         for row in asked[asked["turn"].isna()].itertuples():
-            words = unpacked(row.words)
-            pairs = np.searchsorted(own.pairs, _renumbered(unpacked(row.pairs), words, own.words))
-            out.append((row.chunk, own.number, p[pairs].tobytes(), totals[0][0, np.searchsorted(own.words, words)].astype(np.int64).tobytes()))
+            pairs = order[np.searchsorted(hashes, unpacked(row.pairs))]
+            out.append((row.chunk, own.number, _planes(p[pairs]), _planes(totals[0][0, _by_first(own.word[pairs])[0]])))
         return pd.DataFrame(out, columns=["chunk", "cell", "scores", "counts"])
 
     return reply
@@ -295,13 +329,13 @@ def _added(side: int, sums: dict):
 
     def add(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         texts, replies = texts.sort_values("place"), replies.sort_values("cell")
-        own = _Chunk(texts["text"].tolist(), side)
-        score = np.frombuffer(b"".join(replies["scores"]), np.float32)
-        count = np.frombuffer(b"".join(replies["counts"]), np.int64)[own.word]
-        if len(score) != len(own.word):
+        own = _Chunk(texts["text"].tolist(), side, asked=True)
+        score, counts = (np.concatenate([_from_planes(x) for x in replies[c]]) for c in ("scores", "counts"))
+        if len(score) != len(own.cell):
             raise ValueError("the documents changed while they were scored; store them first")
+        count = counts[_by_first(own.cell * len(own.words) + own.number)[1]]
         base = np.log10((count + 1) / (sums["customers"] + sums["distinct"] + 1))
-        by_text = {"n_tokens": np.ones(len(score)), "n_known": count > 0, "base_score": base, "score": score}
+        by_text = {"n_tokens": np.ones(len(score)), "n_known": count > 0, "base_score": base, "score": score / -STEPS}
         return texts[["id", "held_out"]].assign(**{c: np.bincount(own.owner, weights=x[own.at], minlength=len(texts)) for c, x in by_text.items()})
 
     return add
@@ -318,7 +352,7 @@ def scored_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id",
     kind, side = docs.schema[doc_id].dataType.simpleString(), _grid_side(docs)
     texts = docs.select(F.col(doc_id).cast("string").alias("id"), held_out.alias("held_out"), F.col(text).alias("text"))
     counted, steps = train(texts)
-    asked = texts.mapInPandas(_send(side, False), _SENT).drop("counts")
+    asked = texts.mapInPandas(_ask(side), "cell long, chunk long, pairs binary")
     for turn, (totals, _) in enumerate(steps):
         asked = asked.unionByName(totals.drop(*_SUMS).withColumn("turn", F.lit(turn)), allowMissingColumns=True)
     sums = [s for _, s in steps]
