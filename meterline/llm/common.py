@@ -14,26 +14,26 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps start from the files, so a lost executor never makes them repeat the work
     before, and generated row numbers stay what they were.
     """
     path = new_output_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
     return table
 
 
 def stored_alone(df: DataFrame, label: str) -> DataFrame:
-    """As ``stored``, and the shuffle files behind the table go as soon as it is written."""
+    """As ``stored``, in less space: packed tightly, and the shuffle files behind the table go at once."""
     conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(name)
     conf.set(name, "true")
     try:
-        return stored(df, label)
+        return stored(df, label, compression="zstd")
     finally:
         conf.set(name, before)
 

@@ -67,9 +67,20 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _asked_as(words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """A hash of pairs that is only looked up among those of one cell."""
-    return mixed(words ^ mixed(before)) >> np.uint64(64 - ASKED_BITS)
+def _pair_hash(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mixed(words ^ mixed(before))
+
+
+def _cell(words: np.ndarray, before: np.ndarray, side: int) -> np.ndarray:
+    side = np.uint64(side)
+    return (((words >> np.uint64(32)) * side >> np.uint64(32)) * side + (before * side >> _SHIFT)).astype(np.int32)
+
+
+def _by_cell(cell: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that puts pairs of a cell together, and each cell with its places in that order."""
+    order = np.argsort(cell, kind="stable")
+    edges = np.append(np.flatnonzero(np.diff(cell[order], prepend=-1)), len(cell))
+    return order, [(int(cell[order[a]]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])]
 
 
 def _by_first(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,30 +96,22 @@ def _numbered(number: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (number.astype(np.uint64) << _SHIFT) | before
 
 
-class _Chunk:
-    """The distinct pairs of some texts, cell by cell.
+class _Asked:
+    """The distinct pairs of some texts by cell, and in each by the hash that asks for them."""
 
-    In each cell they go by word and word before or, if ``asked``, by the hash that asks for them.
-    """
-
-    def __init__(self, texts: list[str | None], side: int, asked: bool = False):
-        word, before, self.owner = tokens([(t or "").encode("utf-8", "replace") for t in texts])
-        self.words, at = np.unique(word, return_inverse=True)
-        pairs, at = np.unique(_numbered(at, before), return_inverse=True)
-        number, before, side = (pairs >> _SHIFT).astype(np.int64), pairs & _BEFORE, np.uint64(side)
-        cell = (((self.words >> np.uint64(32)) * side >> np.uint64(32))[number] * side + (before * side >> _SHIFT)).astype(np.int32)
-        self.hashes = _asked_as(self.words[number], before) if asked else None
-        order = np.lexsort((self.hashes, cell)) if asked else np.argsort(cell, kind="stable")
+    def __init__(self, texts: list[str | None], side: int):
+        word, before, self.owner = tokens(_encoded(texts))
+        hashes, first, at = np.unique(_pair_hash(word, before), return_index=True, return_inverse=True)
+        cell = _cell(word[first], before[first], side)
+        order, self.cells = _by_cell(cell)
+        self.hashes, self.words, self.cell = (hashes >> np.uint64(64 - ASKED_BITS))[order], word[first][order], cell[order]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        self.at, self.cell, self.number, self.before = place[at], cell[order].astype(np.int64), number[order], before[order]
-        if asked:
-            self.hashes = self.hashes[order]
+        self.at = place[at]
+
 
-    def cells(self) -> Iterator[tuple[int, slice]]:
-        """Each cell's number and the places of its pairs."""
-        edges = np.append(np.flatnonzero(np.diff(self.cell, prepend=-1)), len(self.cell))
-        return ((int(self.cell[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:]))
+def _encoded(texts: list[str | None]) -> list[bytes]:
+    return [(t or "").encode("utf-8", "replace") for t in texts]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -125,11 +128,16 @@ def _send(side: int):
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, rows in _chunks(batches):
-            own, out = _Chunk(rows["text"].tolist(), side), []
-            counts = np.bincount(own.at, weights=~rows["held_out"].to_numpy(bool)[own.owner]).astype(np.uint32)
-            for cell, at in own.cells():
-                words, number = np.unique(own.number[at], return_inverse=True)
-                out.append((cell, packed(own.words[words]), packed(_numbered(number, own.before[at])), counts[at].tobytes()))
+            word, before, owner = tokens(_encoded(rows["text"].tolist()))
+            distinct, at = np.unique(word, return_inverse=True)
+            pairs, at = np.unique(_numbered(at, before), return_inverse=True)
+            counts = np.bincount(at, weights=~rows["held_out"].to_numpy(bool)[owner]).astype(np.int64)
+            number, before = (pairs >> _SHIFT).astype(np.int64), pairs & _BEFORE
+            order, cells = _by_cell(_cell(distinct[number], before, side))
+            number, before, counts, out = number[order], before[order], counts[order], []
+            for cell, own in cells:
+                words, place = np.unique(number[own], return_inverse=True)
+                out.append((cell, packed(distinct[words]), packed(_numbered(place, before[own])), _planes(counts[own])))
             yield pd.DataFrame(out, columns=["cell", "words", "pairs", "counts"])
 
     return send
@@ -140,8 +148,8 @@ def _ask(side: int):
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, rows in _chunks(batches):
-            own = _Chunk(rows["text"].tolist(), side, asked=True)
-            yield pd.DataFrame([(cell, number, packed(own.hashes[at])) for cell, at in own.cells()], columns=["cell", "chunk", "pairs"])
+            own = _Asked(rows["text"].tolist(), side)
+            yield pd.DataFrame([(cell, number, packed(own.hashes[at])) for cell, at in own.cells], columns=["cell", "chunk", "pairs"])
 
     return ask
 
@@ -156,10 +164,10 @@ def _summed(group: pd.DataFrame) -> pd.DataFrame:
     each = [unpacked(w) for w in group["words"]]
     words = np.unique(np.concatenate(each))
     pairs = np.concatenate([_renumbered(unpacked(p), w, words) for p, w in zip(group["pairs"], each)])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
+    counts = np.concatenate([_from_planes(c) for c in group["counts"]])
     pairs, at = np.unique(pairs, return_inverse=True)
     counts = np.bincount(at, weights=counts).astype(np.int64)
-    return pd.DataFrame({"cell": [group["cell"].iloc[0]], "words": [packed(words)], "pairs": [packed(pairs)], "counts": [counts.tobytes()]})
+    return pd.DataFrame({"cell": [group["cell"].iloc[0]], "words": [packed(words)], "pairs": [packed(pairs)], "counts": [_planes(counts)]})
 
 
 def _renumbered(pairs: np.ndarray, own: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -194,7 +202,7 @@ class _Cell:
     def __init__(self, row: pd.Series):
         self.number = int(row["cell"])
         self.words, self.pairs = unpacked(row["words"]), unpacked(row["pairs"])
-        self.counts = np.frombuffer(row["counts"], np.int64)
+        self.counts = _from_planes(row["counts"])
         self.word = (self.pairs >> _SHIFT).astype(np.int64)
         self.before, self.k = np.unique(self.pairs & _BEFORE, return_inverse=True)
 
@@ -313,7 +321,7 @@ def _reply(sums: list[dict]):
         for i in range(SAMPLES):
             tables = own.sweep(BURN_IN + i + 1, totals[i], sums[i])
             p += own.predictive(tables, totals[i + 1], sums[i + 1]) / SAMPLES
-        p, hashes = np.rint(-STEPS * np.log10(p)), _asked_as(own.words[own.word], own.before[own.k])
+        p, hashes = np.rint(-STEPS * np.log10(p)), _pair_hash(own.words[own.word], own.before[own.k]) >> np.uint64(64 - ASKED_BITS)
         order, out = np.argsort(hashes), []
         hashes = hashes[order]
         for row in asked[asked["turn"].isna()].itertuples():
@@ -329,11 +337,11 @@ def _added(side: int, sums: dict):
 
     def add(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         texts, replies = texts.sort_values("place"), replies.sort_values("cell")
-        own = _Chunk(texts["text"].tolist(), side, asked=True)
+        own = _Asked(texts["text"].tolist(), side)
         score, counts = (np.concatenate([_from_planes(x) for x in replies[c]]) for c in ("scores", "counts"))
         if len(score) != len(own.cell):
             raise ValueError("the documents changed while they were scored; store them first")
-        count = counts[_by_first(own.cell * len(own.words) + own.number)[1]]
+        count = counts[_by_first(own.words ^ mixed(own.cell.astype(np.uint64)))[1]]
         base = np.log10((count + 1) / (sums["customers"] + sums["distinct"] + 1))
         by_text = {"n_tokens": np.ones(len(score)), "n_known": count > 0, "base_score": base, "score": score / -STEPS}
         return texts[["id", "held_out"]].assign(**{c: np.bincount(own.owner, weights=x[own.at], minlength=len(texts)) for c, x in by_text.items()})
