@@ -78,14 +78,17 @@ def _cell(words: np.ndarray, before: np.ndarray, side: int) -> np.ndarray:
 
 def _by_cell(cell: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     """The order that puts pairs of a cell together, and each cell with its places in that order."""
-    order = np.argsort(cell, kind="stable")
+    # Sorting is much faster while the numbers fit into 16 bits.
+    order = np.argsort(cell.astype(np.min_scalar_type(cell.max())), kind="stable")
     edges = np.append(np.flatnonzero(np.diff(cell[order], prepend=-1)), len(cell))
     return order, [(int(cell[order[a]]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])]
 
 
 def _by_first(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in the order in which they first occur, and each value's place among them."""
-    distinct, first, at = np.unique(words, return_index=True, return_inverse=True)
+    distinct, at = np.unique(words, return_inverse=True)
+    first = np.empty(len(distinct), np.int64)
+    first[at[::-1]] = np.arange(len(at))[::-1]
     order = np.argsort(first)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
@@ -101,10 +104,12 @@ class _Asked:
 
     def __init__(self, texts: list[str | None], side: int):
         word, before, self.owner = tokens(_encoded(texts))
-        hashes, first, at = np.unique(_pair_hash(word, before), return_index=True, return_inverse=True)
-        cell = _cell(word[first], before[first], side)
+        hashes, at = np.unique(_pair_hash(word, before), return_inverse=True)
+        one = np.empty(len(hashes), np.int64)
+        one[at] = np.arange(len(at))
+        cell = _cell(word[one], before[one], side)
         order, self.cells = _by_cell(cell)
-        self.hashes, self.words, self.cell = (hashes >> np.uint64(64 - ASKED_BITS))[order], word[first][order], cell[order]
+        self.hashes, self.words, self.cell = (hashes >> np.uint64(64 - ASKED_BITS))[order], word[one][order], cell[order]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         self.at = place[at]
