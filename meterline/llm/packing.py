@@ -13,7 +13,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ END_OF_TEXT = "<|endoftext|>"
 #: How byte-level BPE cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
+PIECE_TYPES = {"id": pa.string(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
 
 _encodings: dict = {}
 
@@ -64,23 +65,23 @@ def token_pieces(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text:
         ranks_text = f.read()
     kind = id_type(ranks_text)
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(ranks_text).encode
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = _encoding(ranks_text).encode_to_numpy, np.array([END_ID], "<u4")
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
+            keys, texts = batch["id"].to_pylist(), [t or "" for t in batch["text"].to_pylist()]
             for own in in_chunks(texts):  # so that the ids of only so much text are held at a time
                 rows = []
-                for key, text in zip(batch["id"].iloc[own], texts[own]):
-                    ids = np.array([*encode(text, allowed_special="all"), END_ID], "<u4")
+                for key, text in zip(keys[own], texts[own]):
+                    ids = np.concatenate((encode(text, allowed_special="all"), end))
                     starts = cut_points(len(ids), max_tokens)
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                        rows.append((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b].astype(kind).tobytes() if keep_ids else None))
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
+                        rows.append((key, k, a, b - a, zlib.crc32(ids[a:b]), ids[a:b].astype(kind).tobytes() if keep_ids else None))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES.values())], [*PIECE_TYPES])
 
     # Document ids travel as text, so that ids of any type, null ones too, come back as they were.
     id_kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text"))
-            .mapInPandas(pieces, f"id string, {PIECES}")
+            .mapInArrow(pieces, "id string, piece int, start long, length long, ids_crc32 long, ids binary")
             .withColumn("id", F.col("id").cast(id_kind)).withColumnRenamed("id", doc_id))
 
 
@@ -137,6 +138,13 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
                          (F.col("place") + since % F.col("each") * F.col("length")).alias("offset"))
 
 
+def unpacked_ids(packed: pa.Array, kind: str) -> pa.Array:
+    """Lists of ids from their packed bytes, a whole batch at once; no list is made for a single piece."""
+    ends = np.cumsum([0, *pc.binary_length(packed).to_numpy(zero_copy_only=False)]) // np.dtype(kind).itemsize
+    ids = np.frombuffer(b"".join(packed.to_pylist()), kind)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype("i4")))
+
+
 def packed_documents(docs: DataFrame, ranks_path: str, keep_ids: bool = True, **names: str) -> DataFrame:
     """Tokenize, cut and pack ``docs``; ``ids`` are the token ids of each piece."""
     pieces = token_pieces(docs, ranks_path, keep_ids=keep_ids, **names)
@@ -145,5 +153,8 @@ def packed_documents(docs: DataFrame, ranks_path: str, keep_ids: bool = True, **
         return placed
     with open(ranks_path, "rb") as f:
         kind = id_type(f.read())
-    unpacked = F.pandas_udf(lambda packed: packed.map(lambda b: np.frombuffer(b, kind).astype("i4")), "array<int>")
-    return placed.withColumn("ids", unpacked("ids"))
+
+    def unpacked(packed: pa.Array) -> pa.Array:
+        return unpacked_ids(packed, kind)
+
+    return placed.withColumn("ids", F.arrow_udf(unpacked, "array<int>")("ids"))

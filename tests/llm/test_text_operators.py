@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterline.llm import (exact_dedup, fingerprints, language_model, languages, mixing, near_dedup, packing,
@@ -111,6 +112,14 @@ def test_packing_leaves_no_gaps(docs, rows):
     assert max(map(sum, places.values())) <= 1024 and len(places) <= sum(p.length for p in pieces) / 1024 + 2
 
 
+def test_packed_ids_are_unpacked_a_batch_at_once():
+    made = [[1, 65_000, 2], [], [7], list(range(1024))]
+    for kind in ("<u2", "<u4"):
+        packed = pa.array([np.array(ids, kind).tobytes() for ids in [[9, 9], *made]])
+        assert packing.unpacked_ids(packed[1:], kind).to_pylist() == made
+        assert packing.unpacked_ids(packed[:0], kind).to_pylist() == []
+
+
 def test_mixture_does_not_depend_on_partitions(spark, docs):
     taken = lambda: sorted((str(r.doc_id), r.size, r.taken) for r in mixing.words_taken(docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))).collect())
     first, before = taken(), spark.conf.get("spark.sql.shuffle.partitions")
