@@ -9,6 +9,8 @@ continuously instead.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,28 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
     return query
 
 
+#: Keeps state in RocksDB on the executors' disks with bounded memory, not as objects in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Settings for the streams started within; a stream keeps those it was started with."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def csv_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed raw trips from CSV exports as they land, parsed as the batch reader does."""
     reader = spark.readStream.options(**CSV_OPTIONS).schema(RAW_SCHEMA)
@@ -115,7 +139,8 @@ def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint
     """Keep each trip id's first arrival: smallest ``received_at``, then ``source_file``
     (then the whole row, so ties resolve the same way on every run).
 
-    The state store holds one row per seen id across batches and restarts.
+    The state store holds one row per seen id across batches and restarts, on disk, as
+    there may be more ids than memory holds; a checkpoint made with another store keeps that.
     The minimum is an aggregate that Spark pre-reduces before the shuffle,
     so an id repeated across a large share of a batch stays cheap, and the
     result does not depend on how rows were split into batches. Repeats and
@@ -143,7 +168,8 @@ def first_seen_stream(spark: SparkSession, landing: str, served: str, checkpoint
     writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _table_sink(served, "id")
     )
-    return _run(writer, available_now, processing_time)
+    with _settings(spark, STATE_ON_DISK):
+        return _run(writer, available_now, processing_time)
 
 
 def served_first_seen(spark: SparkSession, served: str) -> DataFrame:

@@ -106,3 +106,14 @@ def test_first_seen_passes_each_id_downstream_once(spark, scratch):
     assert sorted(ids) == ["id0", "id1", "id2", "id2"]
     final = {r.id: r.source_file for r in streaming.served_first_seen(spark, served).collect()}
     assert final == {"id0": "a", "id1": "a", "id2": "z"}
+
+
+def test_seen_ids_are_kept_on_disk(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    rows = _wave(spark, [_row(1, 1, dt.datetime(2026, 1, 2, 1), "a")])
+    rows.write.parquet(landing)
+    before = {name: spark.conf.get(name, None) for name in streaming.STATE_ON_DISK}
+    streaming.first_seen_stream(spark, landing, os.path.join(scratch, "served"), ckpt, rows.schema)
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert {name: spark.conf.get(name, None) for name in streaming.STATE_ON_DISK} == before
