@@ -16,6 +16,15 @@ def test_duration_model_beats_median_on_held_out_month(spark, data_dir):
     assert duration_model.rmsle(scored) <= 0.85 * baseline
 
 
+def test_training_rows_of_a_task_are_bounded(spark):
+    rows = spark.range(1000).withColumn("label", F.col("id") % 7).coalesce(1)
+    dealt = duration_model.bounded_tasks(rows, most=100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert sorted(dealt.collect()) == sorted(rows.collect())
+    assert duration_model.bounded_tasks(rows, most=1000) is rows
+
+
 def test_predictions_null_only_when_unscorable(spark, data_dir):
     out = jobs.trip_duration_model(spark, data_dir)
     requests = jobs.read_table(spark, data_dir, "trip_requests")
